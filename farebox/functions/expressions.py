@@ -25,7 +25,9 @@ PAYMENT_TYPES = {
     6: "Voided trip",
 }
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -134,7 +136,7 @@ def calendar_columns(ts) -> dict[str, Column]:
 
 def epoch_micros(ts) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
 
 
 def elapsed_micros(start, end) -> Column:
