@@ -87,3 +87,17 @@ def run_issue_comments_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     issues, cursor, comments = _issue_tables(spark)
     parents = incremental_issue_load(read_table(spark, base_dir, "api_issues"), issues, cursor, AS_OF)
     return child_load(read_table(spark, base_dir, "api_comments"), parents, comments)
+
+
+# Reference SQL (DuckDB dialect) stating what the merged tables hold.
+ISSUES_INCREMENTAL_MERGE_SQL = """
+SELECT id, number, title, state, user_login, labels, comments, created_at, updated_at, closed_at, body
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+      FROM api_issues WHERE state = 'open' AND updated_at >= TIMESTAMP '2020-12-02 00:00:00') t
+WHERE rn = 1"""
+
+ISSUE_COMMENTS_MERGE_SQL = f"""
+SELECT id, _issues_id, issue_number, user_login, body, created_at, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+      FROM api_comments WHERE _issues_id IN (SELECT id FROM ({ISSUES_INCREMENTAL_MERGE_SQL}) i)) t
+WHERE rn = 1"""

@@ -35,6 +35,7 @@ from farebox.operators.relational import (
     top_n_per_group,
 )
 from farebox.operators.storage import materialize
+from farebox.functions.expressions import SURROGATE_NULL as SURROGATE_NULL_SQL
 from farebox.session import read_table, work_dir
 
 MONEY = "decimal(18,2)"
@@ -384,3 +385,149 @@ def build_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
     counts = [(name, kind, df.count()) for name, kind, df in built]
     return spark.createDataFrame(counts, "model string, kind string, rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, stating what each model
+# returns; the tests compare the Spark jobs with it.
+# ---------------------------------------------------------------------------
+
+def _sql_whole(x: str) -> str:
+    d = f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,9))"
+    return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END)"
+
+
+def _sql_payment(x: str) -> str:
+    whens = " ".join(f"WHEN {code} THEN '{text}'" for code, text in
+                     [(1, "Credit card"), (2, "Cash"), (3, "No charge"), (4, "Dispute"),
+                      (5, "Unknown"), (6, "Voided trip")])
+    return f"(CASE {x} {whens} ELSE 'EMPTY' END)"
+
+
+def _sql_stage(table: str, pickup: str, dropoff: str, trip_type: str, ehail: str, cols: str) -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in cols.split(", "))
+    money = {c: f"CAST({c} AS DECIMAL(18,2))" for c in _AMOUNTS + ["trip_distance"]}
+    return f"""
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime({pickup}, '%Y-%m-%d %H:%M:%S')) AS tripid,
+       {_sql_whole('VendorID')} AS vendorid, {_sql_whole('RatecodeID')} AS ratecodeid,
+       {_sql_whole('PULocationID')} AS pickup_locationid, {_sql_whole('DOLocationID')} AS dropoff_locationid,
+       {pickup} AS pickup_datetime, {dropoff} AS dropoff_datetime, store_and_fwd_flag,
+       {_sql_whole('passenger_count')} AS passenger_count, {money['trip_distance']} AS trip_distance,
+       {trip_type} AS trip_type, {money['fare_amount']} AS fare_amount, {money['extra']} AS extra,
+       {money['mta_tax']} AS mta_tax, {money['tip_amount']} AS tip_amount,
+       {money['tolls_amount']} AS tolls_amount, {ehail} AS ehail_fee,
+       {money['improvement_surcharge']} AS improvement_surcharge, {money['total_amount']} AS total_amount,
+       coalesce({_sql_whole('payment_type')}, 0) AS payment_type,
+       {_sql_payment(f"coalesce({_sql_whole('payment_type')}, 0)")} AS payment_type_description
+FROM (SELECT *, row_number() OVER (PARTITION BY VendorID, {pickup} ORDER BY {order}) AS rn
+      FROM {table} WHERE VendorID IS NOT NULL) t
+WHERE rn = 1"""
+
+
+_GREEN_RAW_COLUMNS = ("VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, "
+                      "RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, "
+                      "fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, "
+                      "improvement_surcharge, total_amount, payment_type, trip_type, "
+                      "congestion_surcharge, filename")
+_YELLOW_RAW_COLUMNS = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, "
+                       "trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, "
+                       "payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
+                       "improvement_surcharge, total_amount, congestion_surcharge, filename")
+
+STAGE_GREEN_SQL = _sql_stage("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+                             _sql_whole("trip_type"), "CAST(ehail_fee AS DECIMAL(18,2))",
+                             _GREEN_RAW_COLUMNS)
+STAGE_YELLOW_SQL = _sql_stage("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                              "1", "CAST(0 AS DECIMAL(18,2))", _YELLOW_RAW_COLUMNS)
+
+STAGE_FHV_SQL = f"""
+SELECT md5(coalesce(dispatching_base_num, '{SURROGATE_NULL_SQL}') || '-' ||
+           coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '{SURROGATE_NULL_SQL}') || '-' ||
+           coalesce(strftime(dropOff_datetime, '%Y-%m-%d %H:%M:%S'), '{SURROGATE_NULL_SQL}')) AS tripid,
+       {_sql_whole('PUlocationID')} AS pickup_locationid, {_sql_whole('DOlocationID')} AS dropoff_locationid,
+       pickup_datetime, dropOff_datetime AS dropoff_datetime, dispatching_base_num,
+       SR_Flag AS sr_flag, Affiliated_base_number AS affiliated_base_number
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL"""
+
+DIM_ZONES_SQL = """
+SELECT CAST(locationid AS INTEGER) AS locationid, borough, zone,
+       replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM taxi_zones"""
+
+FACT_TRIPS_SQL = f"""
+WITH trips AS (
+  SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_SQL}) g
+  UNION ALL
+  SELECT *, 'Yellow' AS service_type FROM ({STAGE_YELLOW_SQL}) y),
+z AS (SELECT * FROM ({DIM_ZONES_SQL}) d WHERE borough <> 'Unknown')
+SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid,
+       pz.borough AS pickup_borough, pz.zone AS pickup_zone, t.dropoff_locationid,
+       dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, t.pickup_datetime, t.dropoff_datetime,
+       t.store_and_fwd_flag, t.passenger_count, t.trip_distance, t.trip_type, t.fare_amount, t.extra,
+       t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee, t.improvement_surcharge, t.total_amount,
+       t.payment_type, t.payment_type_description,
+       CAST(year(t.pickup_datetime) AS INTEGER) AS trip_year,
+       CAST(quarter(t.pickup_datetime) AS INTEGER) AS trip_quarter,
+       CAST(month(t.pickup_datetime) AS INTEGER) AS trip_month,
+       CAST(year(t.pickup_datetime) AS VARCHAR) || '/Q' || CAST(quarter(t.pickup_datetime) AS VARCHAR) AS year_quarter
+FROM trips t
+JOIN z pz ON t.pickup_locationid = pz.locationid
+JOIN z dz ON t.dropoff_locationid = dz.locationid"""
+
+DIM_FHV_TRIPS_SQL = f"""
+WITH z AS (SELECT * FROM ({DIM_ZONES_SQL}) d WHERE borough <> 'Unknown')
+SELECT f.tripid, f.pickup_locationid, f.dropoff_locationid, pz.borough AS pickup_borough,
+       pz.zone AS pickup_zone, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+       f.pickup_datetime, f.dropoff_datetime, f.dispatching_base_num, f.sr_flag,
+       f.affiliated_base_number, CAST(year(f.pickup_datetime) AS INTEGER) AS trip_year,
+       CAST(month(f.pickup_datetime) AS INTEGER) AS trip_month
+FROM ({STAGE_FHV_SQL}) f
+JOIN z pz ON f.pickup_locationid = pz.locationid
+JOIN z dz ON f.dropoff_locationid = dz.locationid"""
+
+QUARTERLY_REVENUE_SQL = f"""
+WITH q AS (
+  SELECT service_type, year_quarter, trip_year, sum(total_amount) AS quarterly_revenue
+  FROM ({FACT_TRIPS_SQL}) f GROUP BY 1, 2, 3),
+l AS (
+  SELECT *, lag(quarterly_revenue, 4) OVER (PARTITION BY service_type ORDER BY year_quarter)
+            AS previous_year_revenue
+  FROM q)
+SELECT year_quarter, service_type, CAST(quarterly_revenue AS DECIMAL(28,2)) AS quarterly_revenue,
+       CAST(previous_year_revenue AS DECIMAL(28,2)) AS previous_year_revenue,
+       CASE WHEN previous_year_revenue <> 0 THEN
+         CAST(quarterly_revenue - previous_year_revenue AS DOUBLE)
+         / CAST(previous_year_revenue AS DOUBLE) * 100 END AS yoy_growth,
+       CAST(trip_year AS INTEGER) AS trip_year
+FROM l WHERE trip_year = 2020"""
+
+_PRICED_SQL = f"""
+SELECT * FROM ({FACT_TRIPS_SQL}) f
+WHERE fare_amount > 0 AND trip_distance > 0 AND payment_type_description IN ('Cash', 'Credit card')"""
+
+MONTHLY_FARE_PERCENTILES_SQL = f"""
+SELECT service_type, trip_year, trip_month,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.90) AS p90_fare,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.95) AS p95_fare,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.97) AS p97_fare
+FROM ({_PRICED_SQL}) p WHERE trip_year = 2020 AND trip_month = 4
+GROUP BY 1, 2, 3"""
+
+FHV_ROUTE_P90_SQL = f"""
+SELECT trip_year, trip_month, pickup_locationid, dropoff_locationid, pickup_zone, dropoff_zone,
+       count(*) AS trips,
+       quantile_cont(CAST(date_diff('second', pickup_datetime, dropoff_datetime) AS DOUBLE), 0.9)
+         AS p90_trip_duration
+FROM ({DIM_FHV_TRIPS_SQL}) d
+GROUP BY 1, 2, 3, 4, 5, 6"""
+
+FHV_ROUTE_P90_TOP2_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT pickup_zone, dropoff_zone, p90_trip_duration
+  FROM ({FHV_ROUTE_P90_SQL}) p
+  WHERE trip_year = 2019 AND trip_month = 11
+    AND pickup_zone IN ('Liberty Airfield', 'Orchard Row', 'Upper Eastbrook South'))
+SELECT pickup_zone, dropoff_zone, p90_trip_duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_zone
+                               ORDER BY p90_trip_duration DESC NULLS LAST, dropoff_zone) AS rn
+  FROM r) t WHERE rn <= 2"""

@@ -314,3 +314,52 @@ def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
     if again.count():
         raise RuntimeError("manifest did not record the landed files")
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the loads leave in the target.
+# ---------------------------------------------------------------------------
+
+def _sql_fingerprinted(table: str, service: str) -> str:
+    fields = ", ".join(f"CAST({c} AS VARCHAR)" for c in fingerprint_fields(service))
+    cols = ", ".join(SERVICES[service]["columns"])
+    return f"SELECT md5(concat_ws('', {fields})) AS unique_row_id, filename, {cols} FROM {table}"
+
+
+def _sql_month_load(service: str, initial: str, month: str) -> str:
+    return f"""
+WITH t AS ({_sql_fingerprinted(f'{service}_trips', service)}),
+init AS (SELECT * FROM t WHERE filename = '{month_file(service, initial)}')
+SELECT * FROM init
+UNION ALL
+SELECT * FROM t WHERE filename = '{month_file(service, month)}'
+  AND unique_row_id NOT IN (SELECT unique_row_id FROM init)"""
+
+
+LOAD_GREEN_MONTH_SQL = _sql_month_load("green", "2019-09", "2019-10")
+LOAD_YELLOW_MONTH_SQL = _sql_month_load("yellow", "2019-12", "2020-01")
+
+BACKFILL_YELLOW_SQL = f"""
+WITH t AS ({_sql_fingerprinted('yellow_trips', 'yellow')}
+           WHERE filename BETWEEN 'yellow_tripdata_2019-01.csv' AND 'yellow_tripdata_2020-12.csv')
+SELECT * EXCLUDE (first_file) FROM (
+  SELECT *, min(filename) OVER (PARTITION BY unique_row_id) AS first_file FROM t) x
+WHERE filename = first_file"""
+
+RECONCILE_FILE_COUNTS_SQL = f"""
+WITH s AS (SELECT filename, count(*) AS source_rows FROM yellow_trips GROUP BY 1),
+l AS (SELECT filename, count(*) AS loaded_rows FROM ({BACKFILL_YELLOW_SQL}) b GROUP BY 1)
+SELECT s.filename, s.source_rows, coalesce(l.loaded_rows, 0) AS loaded_rows,
+       s.source_rows - coalesce(l.loaded_rows, 0) AS skipped_rows
+FROM s LEFT JOIN l USING (filename)"""
+
+PENDING_RELEASE_FILES_SQL = """
+SELECT name, min(browser_download_url) AS browser_download_url FROM release_assets
+WHERE release_tag = 'fhv' AND contains(name, '2019')
+  AND name NOT IN (SELECT name FROM loaded_files)
+GROUP BY name"""
+
+FHV_RELEASE_LOAD_SQL = f"""
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+       Affiliated_base_number, filename
+FROM fhv_trips WHERE filename || '.gz' IN (SELECT name FROM ({PENDING_RELEASE_FILES_SQL}) p)"""

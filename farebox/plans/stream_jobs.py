@@ -171,3 +171,10 @@ def run_publish_trip_messages(spark: SparkSession, base_dir: str,
     return spark.read.text(f"{out_dir}/{TRIP_TOPIC}")
 
 
+
+
+# Reference SQL (DuckDB dialect) for the quarantine of undecodable messages.
+STREAM_MESSAGE_QUARANTINE_SQL = """
+SELECT msg_id, topic, value FROM trip_messages
+WHERE value IS NOT NULL
+  AND NOT (CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)"""

@@ -386,3 +386,119 @@ def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020
                           days_back: int | None = None) -> DataFrame:
     return recent_trips(fact_trips_from(spark, base_dir), as_of, days_back)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the reports return; the tests
+# compare the Spark jobs with it.
+# ---------------------------------------------------------------------------
+
+def _sql_id(x: str) -> str:
+    d = f"TRY_CAST({x} AS DECIMAL(38,9))"
+    return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END)"
+
+
+TRIPS_WITH_ZONE_LABELS_SQL = f"""
+SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
+       concat_ws('', pz.borough, '/', pz.zone) AS pickup_loc,
+       concat_ws('', dz.borough, '/', dz.zone) AS dropoff_loc
+FROM yellow_trips t
+JOIN taxi_zones pz ON {_sql_id('t.PULocationID')} = pz.locationid
+JOIN taxi_zones dz ON {_sql_id('t.DOLocationID')} = dz.locationid"""
+
+TRIPS_UNKNOWN_PICKUP_ZONE_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, PULocationID, DOLocationID
+FROM yellow_trips
+WHERE {_sql_id('PULocationID')} NOT IN (SELECT locationid FROM taxi_zones)"""
+
+GREEN_REVENUE_BY_ZONE_ON_DAY_SQL = f"""
+SELECT z.zone AS pickup_location, sum(t.total_amount) AS added_amount
+FROM green_trips t JOIN taxi_zones z ON {_sql_id('t.PULocationID')} = z.locationid
+WHERE t.lpep_pickup_datetime >= TIMESTAMP '2019-10-18' AND t.lpep_pickup_datetime < TIMESTAMP '2019-10-19'
+GROUP BY 1 HAVING sum(t.total_amount) > 13000"""
+
+YELLOW_TRIPS_ON_DAY_SQL = """
+SELECT count(*) AS trips FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2019-10-15' AND tpep_pickup_datetime < TIMESTAMP '2019-10-16'"""
+
+LONGEST_TRIP_HOURS_SQL = """
+WITH m AS (SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2019-10.csv')
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 3600000000.0 AS trip_duration_hours,
+       (SELECT max(CAST(trunc(epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 3600000000.0) AS BIGINT))
+          FROM m) AS whole_hours
+FROM m
+ORDER BY epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) DESC, tpep_pickup_datetime, tpep_dropoff_datetime
+LIMIT 1"""
+
+LEAST_FREQUENT_PICKUP_ZONES_SQL = f"""
+WITH c AS (
+  SELECT PULocationID, count(PULocationID) AS qty FROM yellow_trips
+  WHERE filename = 'yellow_tripdata_2019-10.csv' GROUP BY 1
+  ORDER BY qty, PULocationID NULLS FIRST LIMIT 10)
+SELECT c.PULocationID, c.qty, z.borough, z.zone, z.service_zone
+FROM c JOIN taxi_zones z ON {_sql_id('c.PULocationID')} = z.locationid"""
+
+DISTINCT_PICKUP_LOCATIONS_SQL = "SELECT count(DISTINCT PULocationID) AS distinct_pickups FROM yellow_trips"
+
+ZERO_FARE_TRIP_COUNT_SQL = "SELECT count(*) FILTER (WHERE fare_amount = 0) AS trips FROM yellow_trips"
+
+VENDOR_TRIP_COUNTS_SQL = "SELECT VendorID, count(*) AS trips FROM yellow_trips GROUP BY 1"
+
+VENDORS_IN_DROPOFF_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE tpep_dropoff_datetime >= TIMESTAMP '2020-03-01' AND tpep_dropoff_datetime < TIMESTAMP '2020-03-16'"""
+
+REWRITE_MONTH_PARQUET_SQL = "SELECT * FROM yellow_trips WHERE filename = 'yellow_tripdata_2019-10.csv'"
+
+TRIP_DURATION_MEASURES_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(trunc(epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 1000000.0) AS BIGINT) AS whole_seconds,
+       epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 3600000000.0 AS hours,
+       date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS minutes_crossed
+FROM yellow_trips WHERE filename = 'yellow_tripdata_2019-10.csv'"""
+
+MEAN_TRIP_MINUTES_CROSSED_SQL = """
+SELECT avg(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime)) AS avg_minutes FROM yellow_trips"""
+
+FILE_ROWS_BY_YEAR_SQL = """
+WITH f AS (SELECT filename FROM yellow_trips UNION ALL SELECT filename FROM green_trips
+           UNION ALL SELECT filename FROM fhv_trips)
+SELECT regexp_extract(filename, '^(yellow|green|fhv)_tripdata_', 1) AS service,
+       CAST(regexp_extract(filename, '_tripdata_([0-9]{4})-', 1) AS INTEGER) AS file_year,
+       count(*) AS rows
+FROM f GROUP BY 1, 2"""
+
+YELLOW_NULL_COUNTS_SQL = """
+UNPIVOT (
+  SELECT count(*) FILTER (WHERE VendorID IS NULL) AS VendorID,
+         count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS tpep_pickup_datetime,
+         count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS tpep_dropoff_datetime,
+         count(*) FILTER (WHERE passenger_count IS NULL) AS passenger_count,
+         count(*) FILTER (WHERE trip_distance IS NULL OR isnan(trip_distance)) AS trip_distance,
+         count(*) FILTER (WHERE RatecodeID IS NULL) AS RatecodeID,
+         count(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS store_and_fwd_flag,
+         count(*) FILTER (WHERE PULocationID IS NULL) AS PULocationID,
+         count(*) FILTER (WHERE DOLocationID IS NULL) AS DOLocationID,
+         count(*) FILTER (WHERE payment_type IS NULL) AS payment_type,
+         count(*) FILTER (WHERE fare_amount IS NULL OR isnan(fare_amount)) AS fare_amount,
+         count(*) FILTER (WHERE extra IS NULL OR isnan(extra)) AS extra,
+         count(*) FILTER (WHERE mta_tax IS NULL OR isnan(mta_tax)) AS mta_tax,
+         count(*) FILTER (WHERE tip_amount IS NULL OR isnan(tip_amount)) AS tip_amount,
+         count(*) FILTER (WHERE tolls_amount IS NULL OR isnan(tolls_amount)) AS tolls_amount,
+         count(*) FILTER (WHERE improvement_surcharge IS NULL OR isnan(improvement_surcharge)) AS improvement_surcharge,
+         count(*) FILTER (WHERE total_amount IS NULL OR isnan(total_amount)) AS total_amount,
+         count(*) FILTER (WHERE congestion_surcharge IS NULL OR isnan(congestion_surcharge)) AS congestion_surcharge,
+         count(*) FILTER (WHERE filename IS NULL) AS filename
+  FROM yellow_trips)
+ON COLUMNS(*) INTO NAME column_name VALUE null_count"""
+
+FHV_DUPLICATE_KEY_REPORT_SQL = """
+WITH f AS (SELECT * FROM fhv_trips WHERE dispatching_base_num IS NOT NULL)
+SELECT 'dispatching_base_num,pickup_datetime' AS candidate_key,
+       (SELECT count(*) FROM f) - (SELECT count(*) FROM (SELECT DISTINCT dispatching_base_num, pickup_datetime FROM f))
+         AS duplicate_rows
+UNION ALL
+SELECT 'dispatching_base_num,pickup_datetime,dropOff_datetime',
+       (SELECT count(*) FROM f) - (SELECT count(*) FROM (SELECT DISTINCT dispatching_base_num, pickup_datetime,
+                                                          dropOff_datetime FROM f))"""
