@@ -35,7 +35,7 @@ def earliest_source_rows(df: DataFrame, key: str, source_col: str) -> DataFrame:
     skew-join handling rather than gathered in one task.
     """
     firsts = df.groupBy(key).agg(F.min(source_col).alias(source_col))
-    return df.join(firsts, [key, source_col], "left_semi")
+    return df.join(firsts, [key, source_col], "left_semi").select(*df.columns)
 
 
 def upsert_latest(

@@ -308,6 +308,23 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return materialize(df, name, "table", f"{work_dir(spark, name)}/{name}")
 
 
+def load_zone_seed(zones: DataFrame, path: str) -> DataFrame:
+    """Replace the zone table at ``path`` with the lookup and return the stored table.
+
+    Loading twice leaves the same rows, since the table is replaced.
+    """
+    typed = zones.select(F.col("locationid").cast("int").alias("locationid"), "borough", "zone",
+                         "service_zone")
+    return materialize(typed, "taxi_zone_lookup", "table", path)
+
+
+def run_load_zone_seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'zone_seed')}/taxi_zone_lookup"
+    zones = read_table(spark, base_dir, "taxi_zones")
+    load_zone_seed(zones, path)
+    return load_zone_seed(zones, path)
+
+
 def run_stage_green(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(staged_green(spark, base_dir), "stage_green", "view")
 
@@ -449,6 +466,9 @@ SELECT md5(coalesce(dispatching_base_num, '{SURROGATE_NULL_SQL}') || '-' ||
        SR_Flag AS sr_flag, Affiliated_base_number AS affiliated_base_number
 FROM fhv_trips WHERE dispatching_base_num IS NOT NULL"""
 
+LOAD_ZONE_SEED_SQL = """
+SELECT CAST(locationid AS INTEGER) AS locationid, borough, zone, service_zone FROM taxi_zones"""
+
 DIM_ZONES_SQL = """
 SELECT CAST(locationid AS INTEGER) AS locationid, borough, zone,
        replace(service_zone, 'Boro', 'Green') AS service_zone

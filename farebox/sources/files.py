@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 
+# Null marker for CSV reads.  No field spells null, so only an unquoted empty
+# field is null, while a quoted empty field ("") stays empty text.
+NO_NULL_TEXT = "\u0000"
+
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], infer: bool = True) -> DataFrame:
     """Headered CSV with inferred types (``infer``) or all columns as text."""
@@ -39,7 +43,7 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
     Loaded plus quarantined equals the lines read.
     """
     parsed = (spark.read.schema(f"{schema}, {CORRUPT} string").option("header", "true")
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+              .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
     parsed.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     columns = [c for c in staged.columns if c != CORRUPT]
@@ -56,7 +60,8 @@ def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str]
     ignored).  The view adds ``source_file``, the name of the file each row
     came from.
     """
-    df = spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(glob)
+    df = (spark.read.schema(schema).option("header", "true").option("nullValue", NO_NULL_TEXT)
+          .option("mode", "PERMISSIVE").csv(glob))
     df.select("*", F.col("_metadata.file_name").alias("source_file")).createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -65,3 +70,16 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One or many Parquet files or folders as one table."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     return spark.read.parquet(*paths)
+
+
+ZONE_SEED_SCHEMA = "locationid int, borough string, zone string, service_zone string"
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: str = ZONE_SEED_SCHEMA) -> DataFrame:
+    """A small headered lookup CSV with declared types.
+
+    Only an empty field is null: texts such as ``NA``, ``N/A`` or ``Unknown``
+    stay text.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", "")
+            .option("mode", "FAILFAST").csv(path))
