@@ -38,7 +38,10 @@ def least_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     cols = df.columns
     packed = F.min(F.struct(*[F.col(c) for c in cols])).alias("_least")
-    return df.groupBy(*keys).agg(packed).select(*[F.col(f"_least.{c}").alias(c) for c in cols])
+    # Key columns come from the grouping itself, so filters on them can be
+    # pushed below the aggregation (and into the scan).
+    out = [F.col(c) if c in keys else F.col(f"_least.{c}").alias(c) for c in cols]
+    return df.groupBy(*keys).agg(packed).select(*out)
 
 
 def latest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

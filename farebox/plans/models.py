@@ -218,6 +218,23 @@ def priced_trips(fact: DataFrame) -> DataFrame:
         & F.col("payment_type_description").isin("Cash", "Credit card"))
 
 
+def pickup_within(year: int, month: int | None = None) -> F.Column:
+    """``pickup_datetime`` inside a year or month, as a range on the raw column.
+
+    Equivalent to filtering on ``trip_year``/``trip_month``, but a plain range
+    on the timestamp is pushed through the zone joins and the staging dedup
+    down to the Parquet scan, where row groups outside it are skipped.
+    """
+    if month is None:
+        first, nxt = f"{year:04d}-01-01", f"{year + 1:04d}-01-01"
+    else:
+        first = f"{year:04d}-{month:02d}-01"
+        nxt = f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01"
+    ts = F.col("pickup_datetime")
+    return (ts >= F.lit(f"{first} 00:00:00").cast("timestamp_ntz")) & \
+        (ts < F.lit(f"{nxt} 00:00:00").cast("timestamp_ntz"))
+
+
 FARE_PROBS = (0.90, 0.95, 0.97)
 FARE_NAMES = ("p90_fare", "p95_fare", "p97_fare")
 
@@ -230,7 +247,7 @@ def fare_percentiles(fact: DataFrame, year: int | None = 2020, month: int | None
     """
     rows = priced_trips(fact)
     if year is not None:
-        rows = rows.filter(F.col("trip_year") == year)
+        rows = rows.filter((F.col("trip_year") == year) & pickup_within(year, month))
     if month is not None:
         rows = rows.filter(F.col("trip_month") == month)
     return exact_percentiles(rows, ["service_type", "trip_year", "trip_month"], "fare_amount",
@@ -267,7 +284,7 @@ def slowest_routes(dim_fhv: DataFrame, year: int, month: int, pickup_zones: Sequ
     aggregation.
     """
     rows = dim_fhv.filter((F.col("trip_year") == year) & (F.col("trip_month") == month)
-                          & F.col("pickup_zone").isin(list(pickup_zones)))
+                          & pickup_within(year, month) & F.col("pickup_zone").isin(list(pickup_zones)))
     p90 = fhv_route_p90(rows).select("pickup_zone", "dropoff_zone", "p90_trip_duration").distinct()
     order = [F.col("p90_trip_duration").desc_nulls_last(), F.col("dropoff_zone").asc_nulls_last()]
     return top_n_per_group(p90, ["pickup_zone"], order, n)
