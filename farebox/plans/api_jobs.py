@@ -89,7 +89,7 @@ def run_issue_comments_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return child_load(read_table(spark, base_dir, "api_comments"), parents, comments)
 
 
-# Reference SQL (DuckDB dialect) stating what the merged tables hold.
+# Expected-result SQL (DuckDB dialect) stating what the merged tables hold.
 ISSUES_INCREMENTAL_MERGE_SQL = """
 SELECT id, number, title, state, user_login, labels, comments, created_at, updated_at, closed_at, body
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn

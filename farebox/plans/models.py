@@ -422,7 +422,7 @@ def build_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each model
+# Expected-result SQL (DuckDB dialect) over the raw tables, stating what each model
 # returns; the tests compare the Spark jobs with it.
 # ---------------------------------------------------------------------------
 

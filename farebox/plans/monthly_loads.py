@@ -317,7 +317,7 @@ def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the loads leave in the target.
+# Expected-result SQL (DuckDB dialect) stating what the loads leave in the target.
 # ---------------------------------------------------------------------------
 
 def _sql_fingerprinted(table: str, service: str) -> str:

@@ -173,7 +173,7 @@ def run_publish_trip_messages(spark: SparkSession, base_dir: str,
 
 
 
-# Reference SQL (DuckDB dialect) for the quarantine of undecodable messages.
+# Expected-result SQL (DuckDB dialect) for the quarantine of undecodable messages.
 STREAM_MESSAGE_QUARANTINE_SQL = """
 SELECT msg_id, topic, value FROM trip_messages
 WHERE value IS NOT NULL

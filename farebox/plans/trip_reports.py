@@ -389,7 +389,7 @@ def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the reports return; the tests
+# Expected-result SQL (DuckDB dialect) stating what the reports return; the tests
 # compare the Spark jobs with it.
 # ---------------------------------------------------------------------------
 

@@ -3,7 +3,7 @@
 ``PagedJsonSource`` (format ``paged_json``) reads a paged HTTP resource:
 
 * ``paginator=page_number``: pages 1, 2, ... with no known total.  The
-  driver finds the last page with O(log n) probes (doubling, then bisection);
+  Spark driver finds the last page with O(log n) probes (doubling, then bisection);
   executors then fetch page ranges in parallel.
 * ``paginator=next_link``: each page names the next; the chain is followed
   serially in one task.

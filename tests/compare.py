@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query as multisets."""
+"""Comparison of a Spark result with a DuckDB query as multisets."""
 
 from __future__ import annotations
 
