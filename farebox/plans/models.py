@@ -374,6 +374,12 @@ def run_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, fare_percentiles(fact_trips_from(spark, base_dir)), "monthly_fare_percentiles")
 
 
+def run_fare_percentiles_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole fare-percentile mart: exact p90/p95/p97 for every service and month."""
+    mart = fare_percentiles(fact_trips_from(spark, base_dir), year=None, month=None)
+    return _stored(spark, mart, "monthly_fare_percentiles_all")
+
+
 def run_fhv_route_p90(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, fhv_route_p90(dim_fhv_trips_from(spark, base_dir)), "fhv_route_p90_monthly")
 
@@ -550,6 +556,14 @@ SELECT service_type, trip_year, trip_month,
 FROM ({_PRICED_SQL}) p WHERE trip_year = 2020 AND trip_month = 4
 GROUP BY 1, 2, 3"""
 
+MONTHLY_FARE_PERCENTILES_ALL_SQL = f"""
+SELECT service_type, trip_year, trip_month,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.90) AS p90_fare,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.95) AS p95_fare,
+       quantile_cont(CAST(fare_amount AS DOUBLE), 0.97) AS p97_fare
+FROM ({_PRICED_SQL}) p
+GROUP BY 1, 2, 3"""
+
 FHV_ROUTE_P90_SQL = f"""
 SELECT trip_year, trip_month, pickup_locationid, dropoff_locationid, pickup_zone, dropoff_zone,
        count(*) AS trips,

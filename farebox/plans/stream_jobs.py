@@ -24,6 +24,7 @@ from farebox.streaming.jobs import (
     TUMBLING_SCHEMA,
     dropoff_sessions,
     full_trips,
+    longest_by_duration,
     longest_streak,
     short_trips,
     test_events,
@@ -145,6 +146,10 @@ def run_longest_session_streak(spark: SparkSession, base_dir: str) -> DataFrame:
     return longest_streak(session_table(spark, base_dir))
 
 
+def run_longest_session_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return longest_by_duration(session_table(spark, base_dir))
+
+
 def run_stream_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'quarantine')}/quarantine"
     undecodable(read_table(spark, base_dir, "trip_messages")).write.mode("overwrite").parquet(path)
