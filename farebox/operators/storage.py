@@ -88,14 +88,17 @@ def write_by_date(
 ) -> None:
     """Write ``df`` partitioned by the date of ``ts_col``, clustered within dates.
 
-    Rows are range-partitioned on (date, cluster columns, timestamp), so a date
-    holding a large share of the rows is split across several tasks instead of
-    one, and each task writes few, sorted files.  Sorting on the cluster
-    columns inside each date gives tight Parquet min/max statistics for them.
+    Rows are rebalanced on the date: hash-partitioned so each date's rows meet
+    in few tasks (few files per date), while adaptive execution splits a
+    partition that grows too large, so a date holding a large share of the
+    rows is written by several tasks instead of one.  Unlike range
+    partitioning this needs no sampling pass over the input.  Sorting on the
+    cluster columns inside each date gives tight Parquet min/max statistics
+    for them.
     """
     dated = df.withColumn(date_col, F.to_date(F.col(ts_col)))
-    order: list[Column] = [F.col(date_col), *[F.col(c) for c in cluster_by], F.col(ts_col)]
-    laid_out = dated.repartitionByRange(*order).sortWithinPartitions(date_col, *cluster_by)
+    order: list[Column] = [F.col(date_col), *[F.col(c) for c in cluster_by]]
+    laid_out = dated.hint("rebalance", date_col).sortWithinPartitions(*order)
     laid_out.write.mode(mode).partitionBy(date_col).parquet(path)
 
 

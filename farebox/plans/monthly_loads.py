@@ -143,6 +143,9 @@ class MonthlyLoader:
                 target = target.filter(F.col(self.partition_col).isin(dates)
                                        | F.col(self.partition_col).isNull())
         new = insert_new(target, batch, keys)
+        if self.partition_col:
+            # Few files per date, and a hot date still split across tasks.
+            new = new.hint("rebalance", self.partition_col)
         new = new.persist()
         inserted = new.count()
         writer = new.write.mode("append")
