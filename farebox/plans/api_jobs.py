@@ -79,11 +79,13 @@ def _issue_tables(spark: SparkSession):
 
 
 def run_issues_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load open issues updated in the last 30 days before 2021-01-01, merged by id."""
     issues, cursor, _ = _issue_tables(spark)
     return incremental_issue_load(read_table(spark, base_dir, "api_issues"), issues, cursor, AS_OF)
 
 
 def run_issue_comments_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the comments of the merged issues, merged by comment id."""
     issues, cursor, comments = _issue_tables(spark)
     parents = incremental_issue_load(read_table(spark, base_dir, "api_issues"), issues, cursor, AS_OF)
     return child_load(read_table(spark, base_dir, "api_comments"), parents, comments)

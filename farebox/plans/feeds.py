@@ -124,6 +124,7 @@ def run_station_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_station_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest report of every station across all status feeds."""
     return latest_station_status(run_station_status_rows(spark, base_dir))
 
 
@@ -141,4 +142,5 @@ def run_products_keep_columns(spark: SparkSession, base_dir: str,
 
 
 def run_mean_price_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean numeric product price per brand text, rounded to cents, largest first."""
     return mean_price(run_products_keep_columns(spark, base_dir))

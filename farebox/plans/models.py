@@ -58,10 +58,16 @@ def _money(c) -> F.Column:
     return col.try_cast(MONEY)
 
 
-def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee) -> DataFrame:
+def _preview(df: DataFrame, preview_rows: int | None) -> DataFrame:
+    """Any ``preview_rows`` rows, for a quick development run; all rows by default."""
+    return df.limit(preview_rows) if preview_rows else df
+
+
+def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
+                preview_rows: int | None = None) -> DataFrame:
     kept = least_row_per_key(raw.filter(F.col("VendorID").isNotNull()), ["VendorID", pickup])
     payment = F.coalesce(whole_number("payment_type"), F.lit(0))
-    return kept.select(
+    return _preview(kept, preview_rows).select(
         surrogate_key("VendorID", seconds_text(pickup)).alias("tripid"),
         whole_number("VendorID").alias("vendorid"),
         whole_number("RatecodeID").alias("ratecodeid"),
@@ -86,28 +92,30 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee)
     )
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
     """Staged green trips: vendor present, one row per vendor and pickup time.
 
     Of rows sharing a vendor and pickup time, the least full row is kept.
+    ``preview_rows`` caps the output for development runs; it is off by
+    default and no stored model uses it.
     """
     return _stage_taxi(
         raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
-        whole_number("trip_type"), _money("ehail_fee"),
+        whole_number("trip_type"), _money("ehail_fee"), preview_rows,
     )
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
     """Staged yellow trips in the green shape, trip type 1 and no e-hail fee."""
     return _stage_taxi(
         raw, "tpep_pickup_datetime", "tpep_dropoff_datetime",
-        F.lit(1).cast("int"), F.lit(0).cast(MONEY),
+        F.lit(1).cast("int"), F.lit(0).cast(MONEY), preview_rows,
     )
 
 
-def stage_fhv(raw: DataFrame) -> DataFrame:
+def stage_fhv(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
     """Staged for-hire trips: base present; duplicates are kept on purpose."""
-    kept = raw.filter(F.col("dispatching_base_num").isNotNull())
+    kept = _preview(raw.filter(F.col("dispatching_base_num").isNotNull()), preview_rows)
     return kept.select(
         surrogate_key("dispatching_base_num", seconds_text("pickup_datetime"),
                       seconds_text("dropoff_datetime")).alias("tripid"),
@@ -336,6 +344,7 @@ def load_zone_seed(zones: DataFrame, path: str) -> DataFrame:
 
 
 def run_load_zone_seed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the zone lookup as a replaced table (twice, leaving one copy)."""
     path = f"{work_dir(spark, 'zone_seed')}/taxi_zone_lookup"
     zones = read_table(spark, base_dir, "taxi_zones")
     load_zone_seed(zones, path)
@@ -343,34 +352,42 @@ def run_load_zone_seed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_stage_green(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged green trips as a view."""
     return materialize(staged_green(spark, base_dir), "stage_green", "view")
 
 
 def run_stage_yellow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged yellow trips as a view, in the green shape."""
     return materialize(staged_yellow(spark, base_dir), "stage_yellow", "view")
 
 
 def run_stage_fhv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged for-hire trips as a view, duplicates kept."""
     return materialize(staged_fhv(spark, base_dir), "stage_fhv", "view")
 
 
 def run_dim_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The zone dimension, stored as a table."""
     return _stored(spark, zone_dimension(spark, base_dir), "dim_zones")
 
 
 def run_fact_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Green and yellow trips between known zones, stored as a table."""
     return _stored(spark, fact_trips_from(spark, base_dir), "fact_trips")
 
 
 def run_dim_fhv_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For-hire trips between known zones, stored as a table."""
     return _stored(spark, dim_fhv_trips_from(spark, base_dir), "dim_fhv_trips")
 
 
 def run_quarterly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly revenue and year-over-year growth for 2020, stored as a table."""
     return _stored(spark, quarterly_revenue(fact_trips_from(spark, base_dir)), "quarterly_revenue_yoy")
 
 
 def run_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact p90/p95/p97 fares per service for April 2020, stored as a table."""
     return _stored(spark, fare_percentiles(fact_trips_from(spark, base_dir)), "monthly_fare_percentiles")
 
 
@@ -381,6 +398,7 @@ def run_fare_percentiles_all_months(spark: SparkSession, base_dir: str) -> DataF
 
 
 def run_fhv_route_p90(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact p90 for-hire duration per month and location pair, stored as a table."""
     return _stored(spark, fhv_route_p90(dim_fhv_trips_from(spark, base_dir)), "fhv_route_p90_monthly")
 
 
@@ -389,6 +407,7 @@ REPORT_PICKUP_ZONES = ("Liberty Airfield", "Orchard Row", "Upper Eastbrook South
 
 
 def run_slowest_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two slowest dropoff zones of three pickup zones in November 2019, stored."""
     top = slowest_routes(dim_fhv_trips_from(spark, base_dir), 2019, 11, REPORT_PICKUP_ZONES)
     return _stored(spark, top, "fhv_route_p90_top2")
 

@@ -196,14 +196,17 @@ def load_month_twice(spark: SparkSession, base_dir: str, service: str, initial:
 
 
 def run_load_green_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start from the 2019-09 green file, then load 2019-10 twice; returns the target."""
     return load_month_twice(spark, base_dir, "green", "2019-09", "2019-10")
 
 
 def run_load_yellow_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start from the 2019-12 yellow file, then load 2020-01 twice; returns the target."""
     return load_month_twice(spark, base_dir, "yellow", "2019-12", "2020-01")
 
 
 def run_load_yellow_month_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yellow monthly load with binary fingerprints into a date-partitioned target."""
     return load_month_twice(spark, base_dir, "yellow", "2019-12", "2020-01", binary=True)
 
 
@@ -217,10 +220,12 @@ def backfill(spark: SparkSession, base_dir: str, service: str, first: str, last:
 
 
 def run_backfill_yellow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill the yellow files of 2019-01 to 2020-12 into an empty target."""
     return backfill(spark, base_dir, "yellow", "2019-01", "2020-12").read()
 
 
 def run_reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per yellow file: source rows, rows the backfill stored, and rows skipped."""
     loader = backfill(spark, base_dir, "yellow", "2019-01", "2020-12")
     return reconcile_counts(_raw(spark, base_dir, "yellow").select("filename"),
                             loader.read().select("filename"), "filename")
@@ -289,6 +294,7 @@ def _fresh_manifest(spark: SparkSession, base_dir: str, root: str) -> FileManife
 
 
 def run_pending_release_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pick the 2019 for-hire release files the manifest lacks, and record them."""
     root = work_dir(spark, "releases")
     return select_pending(spark, base_dir, _fresh_manifest(spark, base_dir, root), root)
 
@@ -308,6 +314,7 @@ def land_release_rows(spark: SparkSession, rows: DataFrame, pending: DataFrame,
 
 
 def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the rows of the pending for-hire files and record the files in the manifest."""
     root = work_dir(spark, "fhv_release")
     manifest = _fresh_manifest(spark, base_dir, root)
     target = f"{root}/fhv_tripdata"

@@ -84,10 +84,12 @@ def _append_job(spark: SparkSession, base_dir: str, job: str, topic: str, transf
 
 
 def run_stream_test_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream test events into a table, restarting between two deliveries."""
     return _append_job(spark, base_dir, "test_events", TEST_TOPIC, test_events)
 
 
 def run_stream_full_green_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream full green trip messages into a raw table of twenty fields."""
     return _append_job(spark, base_dir, "raw_green_trips", TRIP_TOPIC, full_trips)
 
 
@@ -109,6 +111,7 @@ def run_stream_short_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_tumbling_test_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-minute test-event counts, upserted as windows close."""
     root = work_dir(spark, "tumbling")
     sink = UpsertSink(spark, f"{root}/test_counts", ["window_start", "test_data"], TUMBLING_SCHEMA)
 
@@ -135,22 +138,27 @@ def session_table(spark: SparkSession, base_dir: str, split_at: Sequence[str] =
 
 
 def run_dropoff_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dropoff sessions per location pair from one uninterrupted run."""
     return session_table(spark, base_dir)
 
 
 def run_sessions_after_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dropoff sessions from a run stopped at 2019-10-15 and resumed from its checkpoint."""
     return session_table(spark, base_dir, split_at=(RESTART_AT,))
 
 
 def run_longest_session_streak(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session with the most trips."""
     return longest_streak(session_table(spark, base_dir))
 
 
 def run_longest_session_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session spanning the longest time."""
     return longest_by_duration(session_table(spark, base_dir))
 
 
 def run_stream_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that are not JSON objects, written to a quarantine table."""
     path = f"{work_dir(spark, 'quarantine')}/quarantine"
     undecodable(read_table(spark, base_dir, "trip_messages")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -170,6 +178,7 @@ def publish(values: DataFrame, topic: str, out_dir: str | None = None,
 
 def run_publish_trip_messages(spark: SparkSession, base_dir: str,
                               filename: str = "green_tripdata_2019-10.csv") -> DataFrame:
+    """Publish the 2019-10 green trips as seven-field JSON messages."""
     green = read_table(spark, base_dir, "green_trips").filter(F.col("filename") == filename)
     out_dir = f"{work_dir(spark, 'publish')}/topics"
     publish(trip_values(green), TRIP_TOPIC, out_dir)

@@ -176,20 +176,24 @@ def _yellow_file(spark: SparkSession, base_dir: str, filename: str) -> DataFrame
 
 
 def run_trips_with_zone_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yellow trips with Borough/Zone labels at both ends."""
     return with_zone_labels(_yellow(spark, base_dir), _zones(spark, base_dir))
 
 
 def run_trips_unknown_pickup_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yellow trips whose whole-number pickup id is in no zone."""
     return unknown_pickup_zone(_yellow(spark, base_dir), _zones(spark, base_dir))
 
 
 def run_green_revenue_by_zone_on_day(spark: SparkSession, base_dir: str,
                                      day: str = "2019-10-18", minimum: float = 13000) -> DataFrame:
+    """Green revenue by pickup zone name on one day, above a minimum."""
     green = read_table(spark, base_dir, "green_trips")
     return revenue_by_pickup_zone(green, _zones(spark, base_dir), "lpep_pickup_datetime", day, minimum)
 
 
 def run_yellow_trips_on_day(spark: SparkSession, base_dir: str, day: str = "2019-10-15") -> DataFrame:
+    """Yellow trips that started on one day."""
     trips = _yellow(spark, base_dir).filter(on_day("tpep_pickup_datetime", day))
     return trips.agg(F.count(F.lit(1)).alias("trips"))
 
@@ -198,25 +202,30 @@ MONTH_FILE = "yellow_tripdata_2019-10.csv"
 
 
 def run_longest_trip_hours(spark: SparkSession, base_dir: str, filename: str = MONTH_FILE) -> DataFrame:
+    """The longest trip of a month file in hours, and the largest whole hours."""
     return longest_trip(_yellow_file(spark, base_dir, filename), "tpep_pickup_datetime",
                         "tpep_dropoff_datetime")
 
 
 def run_least_frequent_pickup_zones(spark: SparkSession, base_dir: str,
                                     filename: str = MONTH_FILE) -> DataFrame:
+    """The ten least frequent pickup ids of a month file, with zone names."""
     return least_frequent_pickups(_yellow_file(spark, base_dir, filename), _zones(spark, base_dir))
 
 
 def run_distinct_pickup_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct pickup location texts over all yellow trips."""
     return _yellow(spark, base_dir).agg(F.count_distinct("PULocationID").alias("distinct_pickups"))
 
 
 def run_zero_fare_trip_count(spark: SparkSession, base_dir: str) -> DataFrame:
     # -0.0 compares equal to 0.0; null never equals anything.
+    """Yellow trips with a fare of exactly zero."""
     return _yellow(spark, base_dir).agg(F.count_if(F.col("fare_amount") == 0.0).alias("trips"))
 
 
 def run_vendor_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yellow trips per vendor text."""
     return _yellow(spark, base_dir).groupBy("VendorID").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -238,6 +247,7 @@ def run_vendors_in_dropoff_range(spark: SparkSession, base_dir: str, first: str
 
 def run_rewrite_month_parquet(spark: SparkSession, base_dir: str, filename: str = MONTH_FILE,
                               files: int = 4) -> DataFrame:
+    """Rewrite a month file as four balanced Parquet files and read them back."""
     path = f"{work_dir(spark, 'yellow_month')}/yellow_month"
     month = _yellow_file(spark, base_dir, filename)
     rewrite_as_files(month, path, files)
@@ -248,11 +258,13 @@ def run_rewrite_month_parquet(spark: SparkSession, base_dir: str, filename: str
 
 
 def run_trip_duration_measures(spark: SparkSession, base_dir: str, filename: str = MONTH_FILE) -> DataFrame:
+    """Per trip of a month file: whole seconds, hours and minutes crossed."""
     return duration_measures(_yellow_file(spark, base_dir, filename), "tpep_pickup_datetime",
                              "tpep_dropoff_datetime")
 
 
 def run_mean_trip_minutes_crossed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean minute boundaries crossed over all yellow trips."""
     minutes = minutes_crossed("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return _yellow(spark, base_dir).agg(F.avg(minutes.cast("double")).alias("avg_minutes"))
 
@@ -273,6 +285,7 @@ def run_file_rows_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_yellow_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per column of the raw yellow trips (NaN counts as missing)."""
     return null_counts(_yellow(spark, base_dir))
 
 
@@ -284,6 +297,7 @@ FHV_CANDIDATE_KEYS = {
 
 
 def run_fhv_duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows each candidate key would mark as duplicates in the for-hire trips."""
     fhv = read_table(spark, base_dir, "fhv_trips").filter(F.col("dispatching_base_num").isNotNull())
     return duplicate_report(fhv, FHV_CANDIDATE_KEYS)
 
@@ -305,12 +319,14 @@ def run_approx_distinct_trips_by_file(spark: SparkSession, base_dir: str) -> Dat
 
 
 def run_approx_distinct_pickups_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct pickup ids per pickup date."""
     trips = _yellow(spark, base_dir)
     return trips.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
         F.approx_count_distinct("PULocationID", APPROX_RSD).alias("approx_pickups"))
 
 
 def run_approx_monthly_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p90/p95/p97 fares for every service and month."""
     rows = priced_trips(fact_trips_from(spark, base_dir))
     return approx_percentiles(rows, ["service_type", "trip_year", "trip_month"], "fare_amount",
                               FARE_PROBS, FARE_NAMES, accuracy=10_000)
@@ -369,21 +385,25 @@ def recent_trips(fact: DataFrame, as_of: str, days_back: int | None = None) -> D
 
 
 def run_payment_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and revenue per service, month and payment description."""
     return payment_type_summary(fact_trips_from(spark, base_dir))
 
 
 def run_monthly_zone_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue mart per pickup zone and service, stored as a table."""
     mart = monthly_zone_revenue(fact_trips_from(spark, base_dir))
     return materialize(mart, "monthly_zone_revenue", "table",
                        f"{work_dir(spark, 'monthly_zone_revenue')}/monthly_zone_revenue")
 
 
 def run_monthly_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips per month for green, yellow and for-hire services after staging."""
     return monthly_trip_counts(fact_trips_from(spark, base_dir), dim_fhv_trips_from(spark, base_dir))
 
 
 def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020-12-31",
                           days_back: int | None = None) -> DataFrame:
+    """Trips picked up in the last N days before 2020-12-31 (N: argument, environment, 30)."""
     return recent_trips(fact_trips_from(spark, base_dir), as_of, days_back)
 
 
