@@ -67,6 +67,28 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
+# Most distinct pickup days a batch may have for the target scan to be limited
+# to them; beyond this the merge scans the whole target (still exact).
+MAX_PRUNED_DAYS = 10_000
+
+
+def on_days(ts: str, days) -> F.Column:
+    """Rows whose timestamp falls on one of ``days`` (a null day matches nulls).
+
+    Written as an OR of half-open ranges on the raw column, which the Parquet
+    reader uses to skip row groups.
+    """
+    cond = F.lit(False)
+    for d in days:
+        if d is None:
+            cond = cond | F.col(ts).isNull()
+            continue
+        start = F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{d + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
+        cond = cond | ((F.col(ts) >= start) & (F.col(ts) < end))
+    return cond
+
+
 class MonthlyLoader:
     """Insert-only monthly loads into a trip table.
 
@@ -135,12 +157,17 @@ class MonthlyLoader:
         batch = self.spark.read.parquet(self.staging)
         target = self._target()
         keys = ["unique_row_id"]
-        if self.partition_col:
-            keys = [self.partition_col, "unique_row_id"]
-            dates = [r[0] for r in batch.select(self.partition_col).distinct().limit(10_001).collect()]
-            if len(dates) <= 10_000:
-                # Static partition filter: only the batch's dates are scanned.
-                target = target.filter(F.col(self.partition_col).isin(dates)
+        # A stored row can only share a fingerprint with a batch row that has
+        # the same pickup time, hence the same pickup day: the target scan is
+        # limited to the batch's days (few, so collected with a bound).
+        days = [r[0] for r in batch.select(F.to_date(self.pickup).alias("d")).distinct()
+                .limit(MAX_PRUNED_DAYS + 1).collect()]
+        if len(days) <= MAX_PRUNED_DAYS:
+            target = target.filter(on_days(self.pickup, days))
+            if self.partition_col:
+                keys = [self.partition_col, "unique_row_id"]
+                known = [d for d in days if d is not None]
+                target = target.filter(F.col(self.partition_col).isin(known)
                                        | F.col(self.partition_col).isNull())
         new = insert_new(target, batch, keys)
         if self.partition_col:

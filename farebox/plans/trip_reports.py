@@ -273,15 +273,19 @@ FILE_NAME_PATTERN = r"^(yellow|green|fhv)_tripdata_(\d{4})-(\d{2})\.csv$"
 
 
 def run_file_rows_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per service and file year, from the file name, not the pickup time."""
-    names = None
+    """Rows per service and file year, from the file name, not the pickup time.
+
+    Rows are counted per file name first (combined map-side), so the name is
+    parsed once per file rather than once per row.
+    """
+    per_file = None
     for table in ("yellow_trips", "green_trips", "fhv_trips"):
-        part = read_table(spark, base_dir, table).select("filename")
-        names = part if names is None else names.unionByName(part)
-    parsed = names.select(
+        part = read_table(spark, base_dir, table).groupBy("filename").agg(F.count(F.lit(1)).alias("n"))
+        per_file = part if per_file is None else per_file.unionByName(part)
+    parsed = per_file.select(
         F.regexp_extract("filename", FILE_NAME_PATTERN, 1).alias("service"),
-        F.regexp_extract("filename", FILE_NAME_PATTERN, 2).cast("int").alias("file_year"))
-    return parsed.groupBy("service", "file_year").agg(F.count(F.lit(1)).alias("rows"))
+        F.regexp_extract("filename", FILE_NAME_PATTERN, 2).cast("int").alias("file_year"), "n")
+    return parsed.groupBy("service", "file_year").agg(F.sum("n").cast("bigint").alias("rows"))
 
 
 def run_yellow_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
