@@ -21,6 +21,7 @@ from farebox.operators.quality import reconcile_counts
 from farebox.operators.relational import bounded_broadcast
 from farebox.operators.storage import append_table, ensure_table, path_exists, replace_table
 from farebox.session import read_table, work_dir
+from farebox.sources.files import read_typed_csv
 
 GREEN_COLUMNS = [
     "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
@@ -199,6 +200,38 @@ class MonthlyLoader:
         return inserted
 
 
+SERVICE_SCHEMAS = {
+    "green": (
+        "VendorID string, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+        "store_and_fwd_flag string, RatecodeID string, PULocationID string, DOLocationID string, "
+        "passenger_count int, trip_distance double, fare_amount double, extra double, mta_tax double, "
+        "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+        "total_amount double, payment_type int, trip_type int, congestion_surcharge double"),
+    "yellow": (
+        "VendorID string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count int, trip_distance double, RatecodeID string, store_and_fwd_flag string, "
+        "PULocationID string, DOLocationID string, payment_type int, fare_amount double, extra double, "
+        "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+        "total_amount double, congestion_surcharge double"),
+}
+
+
+def load_month_file(spark: SparkSession, csv_path: str, service: str, root: str,
+                    binary: bool = False) -> tuple[int, DataFrame]:
+    """Load one delivered monthly CSV (plain or gzip) end to end.
+
+    The file is read by position into the service's declared types; lines
+    that do not parse go to a quarantine table of the run.  Each loaded row
+    is stamped with its file's name (without ``.gz``), fingerprinted and
+    merged insert-only into the trip table under ``root``.  Returns (rows
+    inserted, quarantined lines).
+    """
+    run = f"{root}/_runs/{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    good, bad = read_typed_csv(spark, csv_path, SERVICE_SCHEMAS[service], f"{run}/parsed",
+                               f"{run}/quarantine", file_name_col="filename")
+    return MonthlyLoader(spark, root, service, binary).load(good), bad
+
+
 def _raw(spark: SparkSession, base_dir: str, service: str) -> DataFrame:
     return read_table(spark, base_dir, f"{service}_trips")
 

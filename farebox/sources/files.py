@@ -32,7 +32,7 @@ def source_file_name(strip_suffix: str = ".gz", column: str = "_metadata.file_na
 
 
 def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str, staging_path: str,
-                   quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+                   quarantine_path: str, file_name_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load headered CSV by position into declared types, quarantining bad lines.
 
     A line with too few or too many fields, or a value that does not parse as
@@ -40,10 +40,14 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
     table.  The parse is written once to ``staging_path`` (cutting the lineage,
     and because Spark refuses a query that reads only the corrupt-record
     column of a CSV scan), then split into (loaded rows, quarantined lines).
-    Loaded plus quarantined equals the lines read.
+    Loaded plus quarantined equals the lines read.  With ``file_name_col``
+    the loaded rows carry the name of their source file (without ``.gz``).
     """
     parsed = (spark.read.schema(f"{schema}, {CORRUPT} string").option("header", "true")
-              .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+              .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    if file_name_col:
+        parsed = parsed.select("*", source_file_name(".gz").alias(file_name_col))
     parsed.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     columns = [c for c in staged.columns if c != CORRUPT]

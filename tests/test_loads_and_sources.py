@@ -126,3 +126,22 @@ def test_paged_source_reads_every_page(spark):
                         token="test-token", pages_per_task=2)
         got = sorted(r["id"] for r in df.select(F.get_json_object("record", "$.id").cast("int").alias("id")).collect())
         assert got == list(range(23))
+
+
+def test_month_file_load_end_to_end(spark):
+    import gzip
+
+    folder = tempfile.mkdtemp(prefix="farebox-monthfile-")
+    header = ",".join(monthly_loads.YELLOW_COLUMNS)
+    line = "1,2020-01-01 00:00:00,2020-01-01 00:10:00,1,1.5,1,N,1,23,1,7.0,0,0.5,0,0,0.3,7.8,2.5"
+    short = "2,2020-01-01 00:00:07,2020-01-01 00:10:00,1,1.5,1,N,1,2,1"
+    path = os.path.join(folder, "yellow_tripdata_2020-01.csv.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write("\n".join([header, line, line, short]) + "\n")
+    root = os.path.join(folder, "warehouse")
+    inserted, bad = monthly_loads.load_month_file(spark, path, "yellow", root)
+    assert inserted == 2 and bad.count() == 1
+    again, _ = monthly_loads.load_month_file(spark, path, "yellow", root)
+    assert again == 0
+    stored = monthly_loads.MonthlyLoader(spark, root, "yellow").read().collect()
+    assert {r["filename"] for r in stored} == {"yellow_tripdata_2020-01.csv"}
