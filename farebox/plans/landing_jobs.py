@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.sources.api import read_pages
+from farebox.sources.api import land_records, read_pages
 from farebox.sources.files import external_csv_table, read_typed_csv, source_file_name
 from farebox.session import work_dir
 
@@ -55,3 +55,14 @@ def land_issue_pages(spark: SparkSession, url: str, paginator: str = "page_numbe
     path = f"{work_dir(spark, 'issue_pages')}/issues"
     records.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def land_issue_records(spark: SparkSession, url: str, paginator: str = "page_number",
+                       token: str | None = None) -> DataFrame:
+    """Read every page of an issue resource and land the records as they come.
+
+    Unlike :func:`land_issue_pages` no schema is declared: it is inferred,
+    nested objects are flattened and names made snake_case.
+    """
+    pages = read_pages(spark, url, paginator=paginator, token=token)
+    return land_records(spark, pages, f"{work_dir(spark, 'issue_records')}/issues")

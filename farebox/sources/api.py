@@ -19,6 +19,7 @@ because Spark may re-run a task and fetch its pages again.
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -153,3 +154,53 @@ def read_pages(spark, url: str, paginator: str = "page_number", token: str | Non
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def snake_case(name: str) -> str:
+    """``CreatedAt``, ``created-at`` and ``Created At`` all become ``created_at``."""
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
+    s = re.sub(r"[^0-9A-Za-z]+", "_", s)
+    return s.strip("_").lower()
+
+
+def flatten(df, sep: str = "__"):
+    """Nested struct fields become ``parent__child`` columns; names become snake_case.
+
+    Arrays are kept as they are.  Only the schema is walked on the driver; the
+    data never leaves the executors.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    cols = []
+
+    def walk(path, prefix, struct):
+        for field in struct.fields:
+            name = f"{prefix}{sep}{snake_case(field.name)}" if prefix else snake_case(field.name)
+            here = path + [field.name]
+            if isinstance(field.dataType, StructType):
+                walk(here, name, field.dataType)
+            else:
+                cols.append(F.col(".".join(f"`{p}`" for p in here)).alias(name))
+
+    walk([], "", df.schema)
+    return df.select(*cols)
+
+
+def land_records(spark, records, table_root: str, sampling_ratio: float = 1.0):
+    """Append JSON records (column ``record``) to a table with an inferred schema.
+
+    The raw text is landed first, so a re-run of a task never fetches again;
+    Spark then infers the schema (timestamps included) on the executors,
+    nested objects are flattened and names made snake_case.  New fields in
+    later loads add columns: the table is read with schema merging.
+    """
+    import datetime as dt
+
+    run = f"{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    raw_path = f"{table_root}/_raw/{run}"
+    records.select("record").write.mode("errorifexists").text(raw_path)
+    typed = (spark.read.option("inferTimestamp", "true").option("samplingRatio", str(sampling_ratio))
+             .json(raw_path))
+    flatten(typed).write.mode("append").parquet(f"{table_root}/data")
+    return spark.read.option("mergeSchema", "true").parquet(f"{table_root}/data")

@@ -145,3 +145,21 @@ def test_month_file_load_end_to_end(spark):
     assert again == 0
     stored = monthly_loads.MonthlyLoader(spark, root, "yellow").read().collect()
     assert {r["filename"] for r in stored} == {"yellow_tripdata_2020-01.csv"}
+
+
+def test_landed_records_are_flat_and_typed(spark):
+    from farebox.sources.api import land_records, snake_case
+
+    assert [snake_case(n) for n in ("CreatedAt", "created-at", "Created At", "user_login")] == \
+        ["created_at"] * 3 + ["user_login"]
+    # Records made up for the test: a nested user object and a field that appears later.
+    first = [{"id": 1, "User": {"Login": "a", "siteAdmin": False}, "createdAt": "2020-01-02T03:04:05"}]
+    later = [{"id": 2, "User": {"Login": "b", "siteAdmin": True}, "createdAt": "2020-01-03T00:00:00",
+              "Labels": ["x"]}]
+    root = tempfile.mkdtemp(prefix="farebox-records-")
+    land_records(spark, spark.createDataFrame([(json.dumps(r),) for r in first], "record string"), root)
+    table = land_records(spark, spark.createDataFrame([(json.dumps(r),) for r in later], "record string"), root)
+    assert set(table.columns) == {"id", "user__login", "user__site_admin", "created_at", "labels"}
+    assert dict(table.dtypes)["created_at"].startswith("timestamp")
+    rows = {r["id"]: r for r in table.collect()}
+    assert rows[1]["labels"] is None and rows[2]["labels"] == ["x"] and rows[2]["user__login"] == "b"
