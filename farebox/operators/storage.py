@@ -2,7 +2,8 @@
 
 Tables are Parquet folders on shared storage.  Path checks go through the
 Hadoop FileSystem of the session, so the same code works on local disks, HDFS
-and object stores.
+and object stores.  Nothing here deletes data: replacing a table writes a new
+version beside the old one, and plain writes refuse an existing folder.
 """
 
 from __future__ import annotations
@@ -47,9 +48,19 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole content of the table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Make ``df`` the whole content of the table at ``path``; returns its folder.
+
+    The content is written as a new version (see :class:`VersionedTable`), so
+    the previous content is never deleted and readers never see a half-written
+    table.  Read it with :func:`read_current`.
+    """
+    return VersionedTable(df.sparkSession, path).commit(df)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of a table written with :func:`replace_table`."""
+    return VersionedTable(spark, path).read(schema)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -61,8 +72,9 @@ def materialize(df: DataFrame, name: str, kind: str = "table", location: str | N
     """Store a query as a replaced table or a view named ``name``.
 
     ``kind='view'`` registers a temporary view (nothing is computed);
-    ``kind='table'`` writes Parquet at ``location`` and registers a view over
-    the stored files, so later readers scan the table, not the query.
+    ``kind='table'`` writes a new version of the Parquet table at ``location``
+    and registers a view over the stored files, so later readers scan the
+    table, not the query.
     """
     spark = df.sparkSession
     if kind == "view":
@@ -72,8 +84,7 @@ def materialize(df: DataFrame, name: str, kind: str = "table", location: str | N
         raise ValueError(f"unknown kind {kind!r}")
     if location is None:
         raise ValueError("a table needs a location")
-    replace_table(df, location)
-    stored = spark.read.parquet(location)
+    stored = spark.read.parquet(replace_table(df, location))
     stored.createOrReplaceTempView(name)
     return stored
 
@@ -84,7 +95,7 @@ def write_by_date(
     path: str,
     date_col: str,
     cluster_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` partitioned by the date of ``ts_col``, clustered within dates.
 
@@ -108,7 +119,7 @@ def rewrite_as_files(df: DataFrame, path: str, files: int) -> None:
     Round-robin repartitioning spreads rows evenly; an explicit partition count
     is not coalesced by adaptive execution.
     """
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    df.repartition(files).write.mode("errorifexists").parquet(path)
 
 
 class VersionedTable:

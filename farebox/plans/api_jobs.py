@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.operators.loads import changed_since, next_cursor, upsert_latest
-from farebox.operators.storage import VersionedTable, path_exists
+from farebox.operators.storage import VersionedTable
 from farebox.session import read_table, work_dir
 
 ISSUE_COLUMNS = ["id", "number", "title", "state", "user_login", "labels", "comments",
@@ -25,20 +25,19 @@ COMMENT_COLUMNS = ["id", "_issues_id", "issue_number", "user_login", "body", "cr
 
 
 class CursorStore:
-    """The last cursor of an incremental resource, kept as a one-row table."""
+    """The last cursor of an incremental resource, kept as a versioned one-row table."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.table = VersionedTable(spark, path)
 
     def get(self, initial):
-        if not path_exists(self.spark, self.path):
+        if not self.table.versions():
             return initial
-        value = self.spark.read.parquet(self.path).first()
+        value = self.table.read().first()
         return value["cursor"] if value and value["cursor"] is not None else initial
 
     def put(self, value) -> None:
-        self.spark.createDataFrame([(value,)], "cursor timestamp_ntz") \
-            .write.mode("overwrite").parquet(self.path)
+        self.table.commit(self.table.spark.createDataFrame([(value,)], "cursor timestamp_ntz"))
 
 
 def incremental_issue_load(records: DataFrame, table: VersionedTable, cursor: CursorStore,

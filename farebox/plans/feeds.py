@@ -119,7 +119,7 @@ def run_station_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land station rows as a table and return the landed table."""
     rows = station_rows(read_table(spark, base_dir, "feed_documents"))
     path = f"{work_dir(spark, 'stations')}/station_status"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -136,7 +136,7 @@ def run_products_keep_columns(spark: SparkSession, base_dir: str,
     """Project products to ``columns``, write them as JSON and read them back."""
     projected = keep_columns(product_records(read_table(spark, base_dir, "feed_documents")), columns)
     path = f"{work_dir(spark, 'products')}/products_json"
-    projected.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    projected.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.schema(schema).json(path)
 

@@ -53,7 +53,7 @@ def land_issue_pages(spark: SparkSession, url: str, paginator: str = "page_numbe
                                        {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}).alias("r")) \
         .select("r.*")
     path = f"{work_dir(spark, 'issue_pages')}/issues"
-    records.write.mode("overwrite").parquet(path)
+    records.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -19,7 +19,13 @@ from farebox.functions import fingerprint_binary, fingerprint_hex
 from farebox.operators.loads import earliest_source_rows, insert_new
 from farebox.operators.quality import reconcile_counts
 from farebox.operators.relational import bounded_broadcast
-from farebox.operators.storage import append_table, ensure_table, path_exists, replace_table
+from farebox.operators.storage import (
+    VersionedTable,
+    append_table,
+    ensure_table,
+    path_exists,
+    replace_table,
+)
 from farebox.session import read_table, work_dir
 from farebox.sources.files import read_typed_csv
 
@@ -130,13 +136,15 @@ class MonthlyLoader:
         """Create target and staging tables with the staged schema if absent."""
         schema = sample.schema
         self.schema = schema
-        for path in (self.target, self.staging):
-            if not path_exists(self.spark, path):
-                if self.partition_col and path == self.target:
-                    self.spark.createDataFrame([], schema).write.partitionBy(self.partition_col) \
-                        .parquet(path)
-                else:
-                    ensure_table(self.spark, path, schema)
+        if not path_exists(self.spark, self.target):
+            if self.partition_col:
+                self.spark.createDataFrame([], schema).write.partitionBy(self.partition_col) \
+                    .parquet(self.target)
+            else:
+                ensure_table(self.spark, self.target, schema)
+        staging = VersionedTable(self.spark, self.staging)
+        if not staging.versions():
+            staging.commit(self.spark.createDataFrame([], schema))
 
     def _target(self) -> DataFrame:
         # The schema is given explicitly: an empty partitioned table has no
@@ -154,8 +162,8 @@ class MonthlyLoader:
         """Load one file's rows; returns the number of rows inserted."""
         staged = self.stage(rows)
         self.ensure_tables(staged)
-        replace_table(staged, self.staging)  # staging is emptied and refilled
-        batch = self.spark.read.parquet(self.staging)
+        # Staging is emptied and refilled: each load writes a fresh version.
+        batch = self.spark.read.parquet(replace_table(staged, self.staging))
         target = self._target()
         keys = ["unique_row_id"]
         # A stored row can only share a fingerprint with a batch row that has
@@ -303,7 +311,7 @@ class FileManifest:
 
     def initialize(self, snapshot: DataFrame) -> None:
         """Start the manifest from an existing listing of landed files."""
-        replace_table(snapshot.select("name", "path", "loaded_at"), self.path)
+        snapshot.select("name", "path", "loaded_at").write.mode("errorifexists").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -341,7 +349,7 @@ def select_pending(spark: SparkSession, base_dir: str, manifest: FileManifest, r
     """
     listing = read_table(spark, base_dir, "release_assets")
     pending_path = f"{root}/pending_{tag}_{year}_{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    replace_table(pending_files(listing, manifest.read(), tag, year), pending_path)
+    pending_files(listing, manifest.read(), tag, year).write.mode("errorifexists").parquet(pending_path)
     pending = spark.read.parquet(pending_path)
     manifest.record(pending, LANDING_ROOT)
     return pending

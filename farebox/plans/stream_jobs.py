@@ -160,7 +160,7 @@ def run_longest_session_by_duration(spark: SparkSession, base_dir: str) -> DataF
 def run_stream_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages that are not JSON objects, written to a quarantine table."""
     path = f"{work_dir(spark, 'quarantine')}/quarantine"
-    undecodable(read_table(spark, base_dir, "trip_messages")).write.mode("overwrite").parquet(path)
+    undecodable(read_table(spark, base_dir, "trip_messages")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -40,7 +40,8 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
     table.  The parse is written once to ``staging_path`` (cutting the lineage,
     and because Spark refuses a query that reads only the corrupt-record
     column of a CSV scan), then split into (loaded rows, quarantined lines).
-    Loaded plus quarantined equals the lines read.  With ``file_name_col``
+    Loaded plus quarantined equals the lines read; both folders must not
+    exist yet.  With ``file_name_col``
     the loaded rows carry the name of their source file (without ``.gz``).
     """
     parsed = (spark.read.schema(f"{schema}, {CORRUPT} string").option("header", "true")
@@ -48,11 +49,11 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
               .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
     if file_name_col:
         parsed = parsed.select("*", source_file_name(".gz").alias(file_name_col))
-    parsed.write.mode("overwrite").parquet(staging_path)
+    parsed.write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     columns = [c for c in staged.columns if c != CORRUPT]
     bad = staged.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     good = staged.filter(F.col(CORRUPT).isNull()).select(*columns)
     return good, spark.read.parquet(quarantine_path)
 
