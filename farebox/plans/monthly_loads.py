@@ -441,3 +441,14 @@ FHV_RELEASE_LOAD_SQL = f"""
 SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
        Affiliated_base_number, filename
 FROM fhv_trips WHERE filename || '.gz' IN (SELECT name FROM ({PENDING_RELEASE_FILES_SQL}) p)"""
+
+LOAD_YELLOW_MONTH_PARTITIONED_SQL = f"""
+WITH t AS (
+  SELECT unhex(md5(concat_ws('', {", ".join(f"CAST({c} AS VARCHAR)" for c in fingerprint_fields("yellow", True))})))
+           AS unique_row_id, filename, {", ".join(YELLOW_COLUMNS)}
+  FROM yellow_trips),
+init AS (SELECT * FROM t WHERE filename = 'yellow_tripdata_2019-12.csv')
+SELECT * FROM init
+UNION ALL
+SELECT * FROM t WHERE filename = 'yellow_tripdata_2020-01.csv'
+  AND unique_row_id NOT IN (SELECT unique_row_id FROM init)"""

@@ -24,6 +24,7 @@ from farebox.functions import (
 from farebox.operators.quality import duplicate_report, null_counts
 from farebox.operators.relational import approx_percentiles, bounded_broadcast
 from farebox.operators.storage import list_dir, materialize, rewrite_as_files, write_by_date
+from farebox.plans import models as models_sql
 from farebox.plans.models import (
     FARE_NAMES,
     FARE_PROBS,
@@ -355,7 +356,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         F.sum("total_amount").cast("decimal(28,2)").alias("revenue_monthly_total_amount"),
         F.count(F.lit(1)).alias("total_monthly_trips"),
         F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),
+        # Averaged as double: a decimal average would round the mean to 6 places.
+        F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance"),
     )
 
 
@@ -526,3 +528,28 @@ UNION ALL
 SELECT 'dispatching_base_num,pickup_datetime,dropOff_datetime',
        (SELECT count(*) FROM f) - (SELECT count(*) FROM (SELECT DISTINCT dispatching_base_num, pickup_datetime,
                                                           dropOff_datetime FROM f))"""
+
+_FACT_SQL = models_sql.FACT_TRIPS_SQL
+_FHV_SQL = models_sql.DIM_FHV_TRIPS_SQL
+
+PAYMENT_TYPE_SUMMARY_SQL = f"""
+SELECT service_type, trip_year, trip_month, payment_type_description, count(*) AS trips,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue
+FROM ({_FACT_SQL}) f GROUP BY 1, 2, 3, 4"""
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT pickup_zone AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type, CAST(sum(fare_amount) AS DECIMAL(28,2)) AS revenue_monthly_fare,
+       CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue_monthly_total_amount,
+       count(*) AS total_monthly_trips, avg(passenger_count) AS avg_monthly_passenger_count,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_monthly_trip_distance
+FROM ({_FACT_SQL}) f GROUP BY 1, 2, 3"""
+
+MONTHLY_TRIP_COUNTS_SQL = f"""
+SELECT service_type, trip_year, trip_month, count(*) AS trips FROM ({_FACT_SQL}) f GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'FHV', trip_year, trip_month, count(*) FROM ({_FHV_SQL}) d GROUP BY 1, 2, 3"""
+
+RECENT_FACT_TRIPS_SQL = f"""
+SELECT service_type, tripid, pickup_datetime, total_amount FROM ({_FACT_SQL}) f
+WHERE pickup_datetime >= TIMESTAMP '2020-12-01 00:00:00'"""

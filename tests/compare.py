@@ -30,7 +30,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return f
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -41,7 +41,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(values) -> list[tuple]:
@@ -55,4 +63,4 @@ def assert_same(spark_df, con, sql: str) -> None:
     want = rows_of(expected.fetchall())
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _same(g, w), f"{g} != {w}"
