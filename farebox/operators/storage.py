@@ -8,11 +8,11 @@ version beside the old one, and plain writes refuse an existing folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -42,10 +42,26 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty Parquet table with ``schema`` at ``path`` if absent."""
+def with_descriptions(schema: StructType, descriptions: Mapping[str, str]) -> StructType:
+    """``schema`` with a ``comment`` in the metadata of each described column."""
+    fields = []
+    for f in schema.fields:
+        meta = dict(f.metadata or {})
+        if f.name in descriptions:
+            meta["comment"] = descriptions[f.name]
+        fields.append(StructField(f.name, f.dataType, f.nullable, meta))
+    return StructType(fields)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType,
+                 descriptions: Mapping[str, str] | None = None) -> None:
+    """Create an empty Parquet table with ``schema`` at ``path`` if absent.
+
+    ``descriptions`` become column comments, stored with the Parquet schema.
+    """
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        typed = with_descriptions(schema, descriptions or {})
+        spark.createDataFrame([], typed).write.mode("errorifexists").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> str:

@@ -74,6 +74,12 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
+# Descriptions of the columns a load adds to the raw trip columns.
+COLUMN_DESCRIPTIONS = {
+    "unique_row_id": "MD5 fingerprint of the trip fields; rows with an equal id are one trip",
+    "filename": "Monthly source file the row was loaded from",
+}
+
 # Most distinct pickup days a batch may have for the target scan to be limited
 # to them; beyond this the merge scans the whole target (still exact).
 MAX_PRUNED_DAYS = 10_000
@@ -141,7 +147,7 @@ class MonthlyLoader:
                 self.spark.createDataFrame([], schema).write.partitionBy(self.partition_col) \
                     .parquet(self.target)
             else:
-                ensure_table(self.spark, self.target, schema)
+                ensure_table(self.spark, self.target, schema, COLUMN_DESCRIPTIONS)
         staging = VersionedTable(self.spark, self.staging)
         if not staging.versions():
             staging.commit(self.spark.createDataFrame([], schema))

@@ -122,3 +122,13 @@ def test_reconcile_counts_reports_missing_files(spark):
     loaded = spark.createDataFrame([("f1",)], "filename string")
     got = sorted(tuple(r) for r in reconcile_counts(src, loaded, "filename").collect())
     assert got == [("f1", 2, 1, 1), ("f2", 1, 0, 1)]
+
+
+def test_created_tables_carry_column_descriptions(spark, tmp_path):
+    from farebox.operators.storage import ensure_table
+
+    path = str(tmp_path / "t")
+    schema = spark.createDataFrame([("a", 1)], "k string, v int").schema
+    ensure_table(spark, path, schema, {"k": "the key"})
+    ensure_table(spark, path, schema, {"k": "ignored, the table exists"})
+    assert spark.read.parquet(path).schema["k"].metadata == {"comment": "the key"}
