@@ -130,6 +130,68 @@ def least_frequent_pickups(trips: DataFrame, zones: DataFrame, k: int = 10) -> D
     return joined.select("PULocationID", "qty", "borough", "zone", "service_zone")
 
 
+# Trip distance bands in miles: (label, lower bound exclusive, upper bound inclusive).
+DISTANCE_BANDS = (
+    ("up to 1 mile", None, 1.0),
+    ("1 to 3 miles", 1.0, 3.0),
+    ("3 to 7 miles", 3.0, 7.0),
+    ("7 to 10 miles", 7.0, 10.0),
+    ("over 10 miles", 10.0, None),
+)
+
+
+def distance_band(distance: str) -> F.Column:
+    """The band of a trip distance; null (or NaN) distances have no band."""
+    d = F.col(distance)
+    expr = None
+    for label, low, high in DISTANCE_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (d > low)
+        if high is not None:
+            cond = cond & (d <= high)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return F.when(~F.isnan(d), expr)
+
+
+def trips_by_distance_band(trips: DataFrame, pickup: str, first: str, last: str) -> DataFrame:
+    """Trips per distance band for pickups from ``first`` through ``last``.
+
+    Every band is reported, with 0 when no trip falls in it.
+    """
+    counted = trips.filter(between_days(pickup, first, last)).groupBy(
+        distance_band("trip_distance").alias("distance_band")).agg(F.count(F.lit(1)).alias("trips"))
+    bands = trips.sparkSession.createDataFrame(
+        [(i, label) for i, (label, _, _) in enumerate(DISTANCE_BANDS)], "band_order int, distance_band string")
+    return bands.join(counted, "distance_band", "left").orderBy("band_order").select(
+        "distance_band", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
+
+
+def longest_trip_day(trips: DataFrame, pickup: str) -> DataFrame:
+    """The pickup day of the longest trip by distance (ties: the earliest pickup)."""
+    best = F.max(F.struct(F.col("trip_distance").alias("d"), (-epoch_micros(pickup)).alias("p"),
+                          F.to_date(pickup).alias("day")))
+    return trips.filter(~F.isnan("trip_distance")).agg(best.alias("b")).select(
+        F.col("b.day").alias("pickup_date"), F.col("b.d").alias("trip_distance"))
+
+
+def largest_tip_dropoff(trips: DataFrame, zones: DataFrame, pickup: str, pickup_zone: str,
+                        first: str, last: str) -> DataFrame:
+    """For pickups in one zone and date range, the dropoff zone of the largest tip.
+
+    Ties go to the dropoff zone name.  Both zone joins broadcast the lookup.
+    """
+    z = bounded_broadcast(zones.select("locationid", "zone"))
+    picked = trips.filter(between_days(pickup, first, last)).select(
+        whole_number("PULocationID").alias("_pu"), whole_number("DOLocationID").alias("_do"), "tip_amount")
+    pu = z.filter(F.col("zone") == pickup_zone).select(F.col("locationid").alias("_pu"))
+    do = z.select(F.col("locationid").alias("_do"), F.col("zone").alias("dropoff_zone"))
+    joined = picked.join(pu, "_pu").join(do, "_do").filter(~F.isnan("tip_amount"))
+    top = joined.groupBy("dropoff_zone").agg(F.max("tip_amount").alias("tip_amount"))
+    order = [F.col("tip_amount").desc(), F.col("dropoff_zone").asc_nulls_last()]
+    return top.orderBy(*order).limit(1)
+
+
 # ---------------------------------------------------------------------------
 # Durations
 # ---------------------------------------------------------------------------
@@ -264,6 +326,28 @@ def run_trip_duration_measures(spark: SparkSession, base_dir: str, filename: str
                              "tpep_dropoff_datetime")
 
 
+def run_green_trips_by_distance_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Green trips per distance band for pickups in October 2019."""
+    return trips_by_distance_band(read_table(spark, base_dir, "green_trips"), "lpep_pickup_datetime",
+                                  "2019-10-01", "2019-10-31")
+
+
+def run_green_longest_trip_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pickup day of the longest green trip by distance."""
+    return longest_trip_day(read_table(spark, base_dir, "green_trips"), "lpep_pickup_datetime")
+
+
+# Pickup zone of the largest-tip report (a zone of the lookup; any name can be passed).
+TIP_REPORT_PICKUP_ZONE = "Orchard Row"
+
+
+def run_green_largest_tip_dropoff_zone(spark: SparkSession, base_dir: str,
+                                       pickup_zone: str = TIP_REPORT_PICKUP_ZONE) -> DataFrame:
+    """For green pickups in one zone in October 2019, the dropoff zone of the largest tip."""
+    return largest_tip_dropoff(read_table(spark, base_dir, "green_trips"), _zones(spark, base_dir),
+                               "lpep_pickup_datetime", pickup_zone, "2019-10-01", "2019-10-31")
+
+
 def run_mean_trip_minutes_crossed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean minute boundaries crossed over all yellow trips."""
     minutes = minutes_crossed("tpep_pickup_datetime", "tpep_dropoff_datetime")
@@ -553,3 +637,28 @@ SELECT 'FHV', trip_year, trip_month, count(*) FROM ({_FHV_SQL}) d GROUP BY 1, 2,
 RECENT_FACT_TRIPS_SQL = f"""
 SELECT service_type, tripid, pickup_datetime, total_amount FROM ({_FACT_SQL}) f
 WHERE pickup_datetime >= TIMESTAMP '2020-12-01 00:00:00'"""
+
+GREEN_TRIPS_BY_DISTANCE_BAND_SQL = """
+WITH t AS (SELECT trip_distance FROM green_trips
+           WHERE lpep_pickup_datetime >= TIMESTAMP '2019-10-01' AND lpep_pickup_datetime < TIMESTAMP '2019-11-01'),
+b AS (SELECT * FROM (VALUES (0, 'up to 1 mile'), (1, '1 to 3 miles'), (2, '3 to 7 miles'),
+                            (3, '7 to 10 miles'), (4, 'over 10 miles')) v(band_order, distance_band))
+SELECT b.distance_band, (SELECT count(*) FROM t WHERE CASE b.band_order
+    WHEN 0 THEN trip_distance <= 1 WHEN 1 THEN trip_distance > 1 AND trip_distance <= 3
+    WHEN 2 THEN trip_distance > 3 AND trip_distance <= 7 WHEN 3 THEN trip_distance > 7 AND trip_distance <= 10
+    ELSE trip_distance > 10 END) AS trips
+FROM b"""
+
+GREEN_LONGEST_TRIP_DAY_SQL = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, trip_distance FROM green_trips
+WHERE trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+ORDER BY trip_distance DESC, lpep_pickup_datetime LIMIT 1"""
+
+GREEN_LARGEST_TIP_DROPOFF_ZONE_SQL = f"""
+SELECT dz.zone AS dropoff_zone, max(t.tip_amount) AS tip_amount
+FROM green_trips t
+JOIN taxi_zones pz ON {_sql_id('t.PULocationID')} = pz.locationid
+JOIN taxi_zones dz ON {_sql_id('t.DOLocationID')} = dz.locationid
+WHERE pz.zone = 'Orchard Row' AND NOT isnan(t.tip_amount)
+  AND t.lpep_pickup_datetime >= TIMESTAMP '2019-10-01' AND t.lpep_pickup_datetime < TIMESTAMP '2019-11-01'
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"""
