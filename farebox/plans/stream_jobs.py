@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import read_table, work_dir
+from farebox.session import read_table, sql_conf, work_dir
 from farebox.sources.topics import land_messages, read_landed_topic
 from farebox.streaming.decode import undecodable
 from farebox.streaming.jobs import (
@@ -34,6 +34,7 @@ from farebox.streaming.jobs import (
 from farebox.streaming.sinks import UpsertSink, run_to_end, start_append
 
 TRIP_TOPIC = "green-trips"
+LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 TEST_TOPIC = "test-topic"
 RESTART_AT = "2019-10-15 00:00:00"
 
@@ -131,7 +132,10 @@ def session_table(spark: SparkSession, base_dir: str, split_at: Sequence[str] =
 
     def start(landing: str):
         sessions = dropoff_sessions(short_trips(read_landed_topic(spark, landing, TRIP_TOPIC)))
-        return [sink.start(sessions, f"{root}/_checkpoints/sessions")]
+        # Merge sessions inside each input partition before the shuffle, so a
+        # location pair holding a large share of a batch is combined map-side.
+        with sql_conf(spark, {LOCAL_SESSION_MERGE: "true"}):
+            return [sink.start(sessions, f"{root}/_checkpoints/sessions")]
 
     replay(spark, base_dir, root, start, split_at)
     return sink.read()

@@ -9,9 +9,11 @@ and register it as the checkpoint directory.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,26 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/farebox/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextlib.contextmanager
+def sql_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of a block, then restore them.
+
+    Streaming queries copy the session's settings when they start, so a
+    setting applied around ``start()`` stays in force for that query only.
+    """
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for the few helpers that need a plain path."""
     if path.startswith("file:"):
