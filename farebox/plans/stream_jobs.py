@@ -196,3 +196,45 @@ STREAM_MESSAGE_QUARANTINE_SQL = """
 SELECT msg_id, topic, value FROM trip_messages
 WHERE value IS NOT NULL
   AND NOT (CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)"""
+
+
+# ---------------------------------------------------------------------------
+# Continuous operation: start a job on a live stream of messages (Kafka via
+# ``read_kafka_topic`` or a landed folder via ``read_landed_topic``).  The
+# processing-time trigger sets how often a micro-batch runs and progress is
+# checkpointed.
+# ---------------------------------------------------------------------------
+
+APPEND_EVERY = "10 seconds"
+TUMBLING_EVERY = "10 seconds"
+SESSIONS_EVERY = "30 seconds"
+
+
+def start_test_events(messages, out: str, checkpoint: str, every: str = APPEND_EVERY):
+    """Append decoded test events to ``out``; returns the running query."""
+    return start_append(test_events(messages), out, checkpoint, {"processingTime": every})
+
+
+def start_short_trips(messages, out: str, quarantine: str, checkpoint_root: str,
+                      every: str = APPEND_EVERY) -> list:
+    """Append short trips to ``out`` and undecodable messages to ``quarantine``."""
+    trigger = {"processingTime": every}
+    return [start_append(short_trips(messages), out, f"{checkpoint_root}/trips", trigger),
+            start_append(undecodable(messages), quarantine, f"{checkpoint_root}/quarantine", trigger)]
+
+
+def start_full_trips(messages, out: str, checkpoint: str, every: str = APPEND_EVERY):
+    """Append full green trips (twenty fields, times as text) to ``out``."""
+    return start_append(full_trips(messages), out, checkpoint, {"processingTime": every})
+
+
+def start_tumbling_counts(messages, sink: UpsertSink, checkpoint: str, every: str = TUMBLING_EVERY):
+    """Upsert one-minute test-event counts into ``sink`` as windows close."""
+    return sink.start(tumbling_counts(test_events(messages)), checkpoint, {"processingTime": every})
+
+
+def start_dropoff_sessions(messages, sink: UpsertSink, checkpoint: str, every: str = SESSIONS_EVERY):
+    """Upsert dropoff sessions into ``sink`` as they close."""
+    spark = messages.sparkSession
+    with sql_conf(spark, {LOCAL_SESSION_MERGE: "true"}):
+        return sink.start(dropoff_sessions(short_trips(messages)), checkpoint, {"processingTime": every})
