@@ -106,9 +106,12 @@ def fingerprint_binary(*cols, sep: str = "") -> Column:
     return F.unhex(F.md5(_fingerprint_text(cols, sep)))
 
 
-def payment_description(c) -> Column:
-    """Description of a payment type code; anything else, null included, is EMPTY."""
-    code = whole_number(c)
+def payment_description(c, parsed: bool = False) -> Column:
+    """Description of a payment type code; anything else, null included, is EMPTY.
+
+    ``parsed=True`` takes an integer column as it is instead of parsing text.
+    """
+    code = _col(c) if parsed else whole_number(c)
     expr = None
     for key, text in PAYMENT_TYPES.items():
         expr = (F.when(code == key, F.lit(text)) if expr is None

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import IntegralType
 from pyspark.sql import functions as F
 
 from farebox.functions import (
@@ -53,6 +54,13 @@ _AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
             "improvement_surcharge", "total_amount"]
 
 
+def _as_int(raw: DataFrame, name: str) -> F.Column:
+    """Integer value of a raw column: integer columns cast directly, text parsed."""
+    if isinstance(raw.schema[name].dataType, IntegralType):
+        return F.col(name).try_cast("int")
+    return whole_number(name)
+
+
 def _money(c) -> F.Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.try_cast(MONEY)
@@ -66,7 +74,7 @@ def _preview(df: DataFrame, preview_rows: int | None) -> DataFrame:
 def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
                 preview_rows: int | None = None) -> DataFrame:
     kept = least_row_per_key(raw.filter(F.col("VendorID").isNotNull()), ["VendorID", pickup])
-    payment = F.coalesce(whole_number("payment_type"), F.lit(0))
+    payment = F.coalesce(_as_int(raw, "payment_type"), F.lit(0))
     return _preview(kept, preview_rows).select(
         surrogate_key("VendorID", seconds_text(pickup)).alias("tripid"),
         whole_number("VendorID").alias("vendorid"),
@@ -76,7 +84,7 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
         F.col(pickup).alias("pickup_datetime"),
         F.col(dropoff).alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
-        whole_number("passenger_count").alias("passenger_count"),
+        _as_int(raw, "passenger_count").alias("passenger_count"),
         _money("trip_distance").alias("trip_distance"),
         trip_type.alias("trip_type"),
         _money("fare_amount").alias("fare_amount"),
@@ -88,7 +96,7 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
         _money("improvement_surcharge").alias("improvement_surcharge"),
         _money("total_amount").alias("total_amount"),
         payment.alias("payment_type"),
-        payment_description(payment).alias("payment_type_description"),
+        payment_description(payment, parsed=True).alias("payment_type_description"),
     )
 
 
@@ -101,7 +109,7 @@ def stage_green(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
     """
     return _stage_taxi(
         raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
-        whole_number("trip_type"), _money("ehail_fee"), preview_rows,
+        _as_int(raw, "trip_type"), _money("ehail_fee"), preview_rows,
     )
 
 
