@@ -188,14 +188,21 @@ class MonthlyLoader:
         if self.partition_col:
             # Few files per date, and a hot date still split across tasks.
             new = new.hint("rebalance", self.partition_col)
-        new = new.persist()
-        inserted = new.count()
-        writer = new.write.mode("append")
+        return self._append_counted(new)
+
+    def _append_counted(self, rows: DataFrame) -> int:
+        """Append ``rows`` to the target; returns how many were added.
+
+        The count is the difference of the target's row counts, which Parquet
+        answers from file footers, so the appended rows are not cached.
+        One writer at a time is assumed.
+        """
+        before = self._target().count()
+        writer = rows.write.mode("append")
         if self.partition_col:
             writer = writer.partitionBy(self.partition_col)
         writer.parquet(self.target)
-        new.unpersist()
-        return inserted
+        return self._target().count() - before
 
     def backfill(self, rows: DataFrame) -> int:
         """Load many files at once, as if loaded one by one in file-name order.
@@ -207,11 +214,7 @@ class MonthlyLoader:
         staged = self.stage(rows)
         self.ensure_tables(staged)
         first = earliest_source_rows(staged, "unique_row_id", "filename")
-        new = insert_new(self._target(), first, ["unique_row_id"]).persist()
-        inserted = new.count()
-        append_table(new, self.target)
-        new.unpersist()
-        return inserted
+        return self._append_counted(insert_new(self._target(), first, ["unique_row_id"]))
 
 
 SERVICE_SCHEMAS = {
