@@ -237,3 +237,38 @@ def test_build_all_models_counts(spark, sf001, con):
     for name, q in sql.items():
         assert counts[name][1] == con.sql(f"SELECT count(*) FROM ({q})").fetchall()[0][0]
         assert counts[name][0] == ("view" if name.startswith("stage_") else "table")
+
+
+def _station_rows(con):
+    out = []
+    for doc_id, body in con.sql("SELECT doc_id, body FROM feed_documents WHERE feed = 'station_status'").fetchall():
+        doc = json.loads(body)
+
+        def epoch(v):
+            v = _int(v)
+            return None if v is None else dt.datetime.fromtimestamp(v)
+
+        for s in doc["data"]["stations"]:
+            out.append((doc_id, epoch(doc.get("last_updated")), _int(doc.get("ttl")),
+                        None if s.get("station_id") is None else str(s["station_id"]),
+                        *[_int(s.get(f)) for f in feeds.STATION_INT_FIELDS], epoch(s.get("last_reported")),
+                        *[s.get(f) if isinstance(s.get(f), bool) else None for f in feeds.STATION_BOOL_FIELDS]))
+    return out
+
+
+def test_station_rows_match_python_parse(spark, sf001, con):
+    got = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r)
+           for r in feeds.run_station_status_rows(spark, sf001).collect()]
+    assert rows_of(got) == rows_of(_station_rows(con))
+
+
+def test_latest_station_status_matches_python(spark, sf001, con):
+    best = {}
+    for r in _station_rows(con):
+        doc_id, last_updated, station, last_reported = r[0], r[1], r[3], r[11]
+        key = (last_reported is not None, last_reported or dt.datetime.min, last_updated, doc_id)
+        if station not in best or key > best[station][0]:
+            best[station] = (key, (station, doc_id, last_updated, last_reported, r[4], r[6], r[8], r[9]))
+    got = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r)
+           for r in feeds.run_station_latest_status(spark, sf001).collect()]
+    assert rows_of(got) == rows_of(v for _, v in best.values())
