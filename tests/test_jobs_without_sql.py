@@ -17,7 +17,8 @@ import pytest
 
 from farebox.plans import database_jobs, feeds, models, stream_jobs, trip_reports
 from farebox.session import read_table
-from farebox.streaming.jobs import short_trips, test_events as event_rows
+from farebox.streaming.jobs import full_trips, short_trips
+from farebox.streaming.jobs import test_events as event_rows
 from tests.compare import duck, rows_of
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -101,7 +102,8 @@ def _millis_time(v):
 def test_stream_equals_batch(spark, sf001):
     messages = read_table(spark, sf001, "trip_messages").filter("value is not null")
     for run, transform, topic in ((stream_jobs.run_stream_test_events, event_rows, "test-topic"),
-                                  (stream_jobs.run_stream_short_trips, short_trips, "green-trips")):
+                                  (stream_jobs.run_stream_short_trips, short_trips, "green-trips"),
+                                  (stream_jobs.run_stream_full_green_trips, full_trips, "green-trips")):
         streamed = run(spark, sf001).collect()
         batch = transform(messages.filter(messages.topic == topic)).collect()
         assert rows_of(map(tuple, streamed)) == rows_of(map(tuple, batch))
@@ -272,3 +274,19 @@ def test_latest_station_status_matches_python(spark, sf001, con):
     got = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r)
            for r in feeds.run_station_latest_status(spark, sf001).collect()]
     assert rows_of(got) == rows_of(v for _, v in best.values())
+
+
+def test_mean_price_matches_python(spark, sf001):
+    from decimal import ROUND_HALF_UP
+
+    projected = feeds.run_products_keep_columns(spark, sf001).collect()
+    groups = defaultdict(list)
+    for brand, price in projected:
+        try:
+            groups[brand].append(Decimal(price))
+        except (InvalidOperation, TypeError):
+            groups.setdefault(brand, [])
+    want = {b: (sum(v) / len(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if v else None
+            for b, v in groups.items()}
+    got = {r[0]: r[1] for r in feeds.run_mean_price_by_brand(spark, sf001).collect()}
+    assert got == want
