@@ -6,24 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
 from farebox.sources.api import land_records, read_pages
 from farebox.sources.files import external_csv_table, read_typed_csv, source_file_name
 from farebox.session import work_dir
 
-YELLOW_SCHEMA = (
-    "VendorID string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "passenger_count int, trip_distance double, RatecodeID string, store_and_fwd_flag string, "
-    "PULocationID string, DOLocationID string, payment_type int, fare_amount double, extra double, "
-    "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
-    "total_amount double, congestion_surcharge double")
-
-GREEN_SCHEMA = (
-    "VendorID string, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
-    "store_and_fwd_flag string, RatecodeID string, PULocationID string, DOLocationID string, "
-    "passenger_count int, trip_distance double, fare_amount double, extra double, mta_tax double, "
-    "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
-    "total_amount double, payment_type int, trip_type int, congestion_surcharge double")
-
 
 def load_typed_month(spark: SparkSession, csv_path: str, schema: str = YELLOW_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """Load a monthly CSV into declared types; returns (rows, quarantined lines)."""

@@ -26,22 +26,10 @@ from farebox.operators.storage import (
     path_exists,
     replace_table,
 )
+from farebox.schemas import GREEN_COLUMNS, GREEN_SCHEMA, YELLOW_COLUMNS, YELLOW_SCHEMA
 from farebox.session import read_table, work_dir
 from farebox.sources.files import read_typed_csv
 
-GREEN_COLUMNS = [
-    "VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag",
-    "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
-    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
-    "improvement_surcharge", "total_amount", "payment_type", "trip_type", "congestion_surcharge",
-]
-YELLOW_COLUMNS = [
-    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
-    "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
-    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
-    "improvement_surcharge", "total_amount", "congestion_surcharge",
-]
-
 SERVICES = {
     "green": {"columns": GREEN_COLUMNS, "pickup": "lpep_pickup_datetime",
               "dropoff": "lpep_dropoff_datetime"},
@@ -217,20 +205,7 @@ class MonthlyLoader:
         return self._append_counted(insert_new(self._target(), first, ["unique_row_id"]))
 
 
-SERVICE_SCHEMAS = {
-    "green": (
-        "VendorID string, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
-        "store_and_fwd_flag string, RatecodeID string, PULocationID string, DOLocationID string, "
-        "passenger_count int, trip_distance double, fare_amount double, extra double, mta_tax double, "
-        "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
-        "total_amount double, payment_type int, trip_type int, congestion_surcharge double"),
-    "yellow": (
-        "VendorID string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-        "passenger_count int, trip_distance double, RatecodeID string, store_and_fwd_flag string, "
-        "PULocationID string, DOLocationID string, payment_type int, fare_amount double, extra double, "
-        "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
-        "total_amount double, congestion_surcharge double"),
-}
+SERVICE_SCHEMAS = {"green": GREEN_SCHEMA, "yellow": YELLOW_SCHEMA}
 
 
 def load_month_file(spark: SparkSession, csv_path: str, service: str, root: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farebox.plans.landing_jobs import GREEN_SCHEMA, YELLOW_SCHEMA
+from farebox.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
 
 ZONES_SCHEMA = "locationid int, borough string, zone string, service_zone string"
 
