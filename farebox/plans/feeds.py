@@ -115,6 +115,7 @@ def mean_price(products: DataFrame, brand: str = "brand", price: str = "price")
 # Jobs
 # ---------------------------------------------------------------------------
 
+
 def run_station_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land station rows as a table and return the landed table."""
     rows = station_rows(read_table(spark, base_dir, "feed_documents"))

@@ -310,6 +310,7 @@ def slowest_routes(dim_fhv: DataFrame, year: int, month: int, pickup_zones: Sequ
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
 
+
 def staged_green(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_green(read_table(spark, base_dir, "green_trips"))
 
@@ -459,6 +460,7 @@ def build_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
 # returns; the tests compare the Spark jobs with it.
 # ---------------------------------------------------------------------------
 
+
 def _sql_whole(x: str) -> str:
     d = f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,9))"
     return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END)"

@@ -287,6 +287,7 @@ def run_reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Release listings and the load manifest
 # ---------------------------------------------------------------------------
 
+
 class FileManifest:
     """The table of files already landed: ``name``, ``path``, ``loaded_at``."""
 
@@ -382,6 +383,7 @@ def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
 # Expected-result SQL (DuckDB dialect) stating what the loads leave in the target.
 # ---------------------------------------------------------------------------
 
+
 def _sql_fingerprinted(table: str, service: str) -> str:
     fields = ", ".join(f"CAST({c} AS VARCHAR)" for c in fingerprint_fields(service))
     cols = ", ".join(SERVICES[service]["columns"])

@@ -189,8 +189,6 @@ def run_publish_trip_messages(spark: SparkSession, base_dir: str,
     return spark.read.text(f"{out_dir}/{TRIP_TOPIC}")
 
 
-
-
 # Expected-result SQL (DuckDB dialect) for the quarantine of undecodable messages.
 STREAM_MESSAGE_QUARANTINE_SQL = """
 SELECT msg_id, topic, value FROM trip_messages

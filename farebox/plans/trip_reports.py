@@ -65,6 +65,7 @@ def _zones(spark: SparkSession, base_dir: str) -> DataFrame:
 # Zone joins
 # ---------------------------------------------------------------------------
 
+
 def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips whose pickup and dropoff ids both match a zone, with labels.
 
@@ -196,6 +197,7 @@ def largest_tip_dropoff(trips: DataFrame, zones: DataFrame, pickup: str, pickup_
 # Durations
 # ---------------------------------------------------------------------------
 
+
 def duration_measures(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
     """Per trip: truncated seconds, fractional hours and minute boundaries crossed."""
     return trips.select(
@@ -230,6 +232,7 @@ def longest_trip(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
 # Jobs
 # ---------------------------------------------------------------------------
 
+
 def _yellow(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "yellow_trips")
 
@@ -425,6 +428,7 @@ def run_approx_monthly_fare_percentiles(spark: SparkSession, base_dir: str) -> D
 # Marts over the fact tables
 # ---------------------------------------------------------------------------
 
+
 def payment_type_summary(fact: DataFrame) -> DataFrame:
     return fact.groupBy("service_type", "trip_year", "trip_month", "payment_type_description").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -497,12 +501,12 @@ def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020
     return recent_trips(fact_trips_from(spark, base_dir), as_of, days_back)
 
 
-
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) stating what the reports return; the tests
 # compare the Spark jobs with it.
 # ---------------------------------------------------------------------------
 
+
 def _sql_id(x: str) -> str:
     d = f"TRY_CAST({x} AS DECIMAL(38,9))"
     return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) END)"
