@@ -48,9 +48,12 @@ def main(argv: list[str] | None = None) -> int:
 
     available = jobs()
     if args.list:
-        for name in sorted(available):
-            doc = (available[name].__doc__ or "").strip().splitlines()
-            print(f"{name:34s} {doc[0] if doc else ''}")
+        try:
+            for name in sorted(available):
+                doc = (available[name].__doc__ or "").strip().splitlines()
+                print(f"{name:34s} {doc[0] if doc else ''}")
+        except BrokenPipeError:
+            pass
         return 0
     if not args.job or not args.base_dir:
         parser.error("give a job and a base folder (or --list)")

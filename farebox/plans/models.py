@@ -390,23 +390,23 @@ def run_dim_fhv_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, dim_fhv_trips_from(spark, base_dir), "dim_fhv_trips")
 
 
-def run_quarterly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_quarterly_revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarterly revenue and year-over-year growth for 2020, stored as a table."""
     return _stored(spark, quarterly_revenue(fact_trips_from(spark, base_dir)), "quarterly_revenue_yoy")
 
 
-def run_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact p90/p95/p97 fares per service for April 2020, stored as a table."""
     return _stored(spark, fare_percentiles(fact_trips_from(spark, base_dir)), "monthly_fare_percentiles")
 
 
-def run_fare_percentiles_all_months(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_fare_percentiles_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole fare-percentile mart: exact p90/p95/p97 for every service and month."""
     mart = fare_percentiles(fact_trips_from(spark, base_dir), year=None, month=None)
     return _stored(spark, mart, "monthly_fare_percentiles_all")
 
 
-def run_fhv_route_p90(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_fhv_route_p90_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact p90 for-hire duration per month and location pair, stored as a table."""
     return _stored(spark, fhv_route_p90(dim_fhv_trips_from(spark, base_dir)), "fhv_route_p90_monthly")
 
@@ -415,7 +415,7 @@ def run_fhv_route_p90(spark: SparkSession, base_dir: str) -> DataFrame:
 REPORT_PICKUP_ZONES = ("Liberty Airfield", "Orchard Row", "Upper Eastbrook South")
 
 
-def run_slowest_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_fhv_route_p90_top2(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two slowest dropoff zones of three pickup zones in November 2019, stored."""
     top = slowest_routes(dim_fhv_trips_from(spark, base_dir), 2019, 11, REPORT_PICKUP_ZONES)
     return _stored(spark, top, "fhv_route_p90_top2")
