@@ -58,16 +58,27 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
     return good, spark.read.parquet(quarantine_path)
 
 
+def field_count(line: Column) -> Column:
+    """Number of comma-separated fields of a raw CSV line (quoted commas ignored)."""
+    unquoted = F.regexp_replace(line, r'"([^"\\]|\\.)*"', "")
+    return F.size(F.split(unquoted, ",", -1))
+
+
 def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str], schema: str) -> DataFrame:
     """Query CSV files in place under ``name``, through one or more wildcards.
 
     Lines with surplus trailing fields are accepted (the extra fields are
-    ignored).  The view adds ``source_file``, the name of the file each row
-    came from.
+    ignored); lines with too few fields are left out.  Spark flags both kinds
+    as malformed, so the raw line's field count tells them apart.  The view
+    adds ``source_file``, the name of the file each row came from.
     """
-    df = (spark.read.schema(schema).option("header", "true").option("nullValue", NO_NULL_TEXT)
-          .option("mode", "PERMISSIVE").csv(glob))
-    df.select("*", F.col("_metadata.file_name").alias("source_file")).createOrReplaceTempView(name)
+    columns = [part.strip().split()[0] for part in schema.split(",")]
+    df = (spark.read.schema(f"{schema}, {CORRUPT} string").option("header", "true")
+          .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", CORRUPT).csv(glob))
+    complete = F.col(CORRUPT).isNull() | (field_count(F.col(CORRUPT)) >= len(columns))
+    df.filter(complete).select(*columns, F.col("_metadata.file_name").alias("source_file")) \
+        .createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -163,3 +163,14 @@ def test_landed_records_are_flat_and_typed(spark):
     assert dict(table.dtypes)["created_at"].startswith("timestamp")
     rows = {r["id"]: r for r in table.collect()}
     assert rows[1]["labels"] is None and rows[2]["labels"] == ["x"] and rows[2]["user__login"] == "b"
+
+
+def test_external_table_accepts_long_lines_and_drops_short_ones(spark):
+    from farebox.sources.files import external_csv_table
+
+    folder = tempfile.mkdtemp(prefix="farebox-ext-")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write('a,b,c\n1,x,"p,q"\n2,y,z,surplus\n3,only\n4,"w",\n')
+    rows = external_csv_table(spark, "ext_test", f"{folder}/*.csv", "a int, b string, c string").collect()
+    assert sorted((r["a"], r["b"], r["c"]) for r in rows) == [(1, "x", "p,q"), (2, "y", "z"), (4, "w", None)]
+    assert {r["source_file"] for r in rows} == {"a.csv"}
