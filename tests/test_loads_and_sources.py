@@ -104,6 +104,8 @@ def test_zone_database_roundtrip(spark):
         whole, known = database_jobs.zones_roundtrip(zones, url)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, zones.collect()))
     assert sorted(r["locationid"] for r in known.collect()) == [1, 7]
+    # The whole-table read is split into locationid ranges, read in parallel.
+    assert whole.rdd.getNumPartitions() == 4
 
 
 def _write_pages(folder, records, size, links):
