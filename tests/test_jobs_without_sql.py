@@ -20,10 +20,17 @@ from farebox.session import read_table
 from farebox.streaming.jobs import full_trips, short_trips
 from farebox.streaming.jobs import test_events as event_rows
 from tests.compare import duck, rows_of
+from tests.conftest import data_dir
 
 EPOCH = dt.datetime(1970, 1, 1)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """The data folder: the regular tables, then the ones with nulls and repeats."""
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
