@@ -8,6 +8,8 @@ from farebox.functions.expressions import (
     epoch_micros,
     fingerprint_binary,
     fingerprint_hex,
+    from_epoch_ms,
+    from_epoch_seconds,
     json_double,
     json_int,
     minutes_crossed,

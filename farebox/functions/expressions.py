@@ -174,3 +174,17 @@ def utc_text_to_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     the session time zone.
     """
     return F.try_to_timestamp(F.concat(_col(c), F.lit("+00:00")), F.lit(fmt + "XXX"))
+
+
+def from_epoch_ms(c) -> Column:
+    """The instant some milliseconds after 1970-01-01 UTC, from a number or numeric text.
+
+    Fractions of a millisecond are dropped; anything non-numeric gives null.
+    """
+    millis = _col(c).cast("string").try_cast("decimal(38,6)").try_cast("bigint")
+    return F.timestamp_millis(millis)
+
+
+def from_epoch_seconds(c) -> Column:
+    """The instant some whole seconds after 1970-01-01 UTC; null when not a whole number."""
+    return F.timestamp_seconds(whole_number(c, "bigint"))

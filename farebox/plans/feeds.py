@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions import whole_number
+from farebox.functions import from_epoch_seconds, whole_number
 from farebox.operators.relational import latest_row_per_key
 from farebox.session import read_table, work_dir
 
@@ -48,7 +48,7 @@ def station_rows(docs: DataFrame) -> DataFrame:
     item, doc = F.col("item"), F.col("doc")
 
     def epoch(v: Column, path: str) -> Column:
-        return F.timestamp_seconds(whole_number(_field_text(v, path), "bigint"))
+        return from_epoch_seconds(_field_text(v, path))
 
     return rows.select(
         "doc_id",

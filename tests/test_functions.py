@@ -94,3 +94,12 @@ def test_utc_text_parse_is_zone_independent(spark):
         assert [r[0] for r in got] == [1569888000, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_epoch_conversions(spark):
+    from farebox.functions import from_epoch_ms, from_epoch_seconds
+
+    df = spark.createDataFrame([("1000.9",), ("86400",), ("x",), (None,)], "v string")
+    rows = df.select(F.unix_micros(from_epoch_ms("v")), F.unix_seconds(from_epoch_seconds("v"))).collect()
+    assert [r[0] for r in rows] == [1_000_000, 86_400_000_000, None, None]
+    assert [r[1] for r in rows] == [None, 86400, None, None]
