@@ -101,5 +101,5 @@ def test_epoch_conversions(spark):
 
     df = spark.createDataFrame([("1000.9",), ("86400",), ("x",), (None,)], "v string")
     rows = df.select(F.unix_micros(from_epoch_ms("v")), F.unix_seconds(from_epoch_seconds("v"))).collect()
-    assert [r[0] for r in rows] == [1_000_000, 86_400_000_000, None, None]
+    assert [r[0] for r in rows] == [1_000_000, 86_400_000, None, None]
     assert [r[1] for r in rows] == [None, 86400, None, None]
