@@ -95,7 +95,7 @@ def materialize(df: DataFrame, name: str, kind: str = "table", location: str | N
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
-        return spark.table(name)
+        return df
     if kind != "table":
         raise ValueError(f"unknown kind {kind!r}")
     if location is None:

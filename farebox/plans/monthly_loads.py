@@ -239,7 +239,6 @@ def load_month_twice(spark: SparkSession, base_dir: str, service: str, initial:
         # Query the month's rows in place through a view, as over an external table.
         view = f"{service}_tripdata_{month.replace('-', '_')}_ext"
         month_rows.createOrReplaceTempView(view)
-        month_rows = spark.table(view)
     loader.load(month_rows)
     second = loader.load(month_rows)
     if second:

@@ -77,9 +77,9 @@ def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str]
           .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT).csv(glob))
     complete = F.col(CORRUPT).isNull() | (field_count(F.col(CORRUPT)) >= len(columns))
-    df.filter(complete).select(*columns, F.col("_metadata.file_name").alias("source_file")) \
-        .createOrReplaceTempView(name)
-    return spark.table(name)
+    table = df.filter(complete).select(*columns, F.col("_metadata.file_name").alias("source_file"))
+    table.createOrReplaceTempView(name)
+    return table
 
 
 def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
