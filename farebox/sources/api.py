@@ -166,7 +166,7 @@ def snake_case(name: str) -> str:
 def flatten(df, sep: str = "__"):
     """Nested struct fields become ``parent__child`` columns; names become snake_case.
 
-    Arrays are kept as they are.  Only the schema is walked on the driver; the
+    Arrays are kept as they are.  Only the schema is walked on the Spark driver; the
     data never leaves the executors.
     """
     from pyspark.sql import functions as F
