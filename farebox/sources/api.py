@@ -18,13 +18,17 @@ because Spark may re-run a task and fetch its pages again.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import time
 import urllib.error
 import urllib.request
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 
 def fetch_json(url: str, token: str | None = None, retries: int = 5, backoff: float = 0.5):
@@ -143,8 +147,8 @@ class PagedJsonSource(DataSource):
         return PagedJsonReader(self.options)
 
 
-def read_pages(spark, url: str, paginator: str = "page_number", token: str | None = None,
-               records_key: str = "items", **options):
+def read_pages(spark: SparkSession, url: str, paginator: str = "page_number", token: str | None = None,
+               records_key: str = "items", **options) -> DataFrame:
     """Records of a paged resource as ``(page, record)`` rows of JSON text."""
     spark.dataSource.register(PagedJsonSource)
     reader = (spark.read.format("paged_json").option("url", url).option("paginator", paginator)
@@ -163,15 +167,12 @@ def snake_case(name: str) -> str:
     return s.strip("_").lower()
 
 
-def flatten(df, sep: str = "__"):
+def flatten(df: DataFrame, sep: str = "__") -> DataFrame:
     """Nested struct fields become ``parent__child`` columns; names become snake_case.
 
     Arrays are kept as they are.  Only the schema is walked on the Spark driver; the
     data never leaves the executors.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StructType
-
     cols = []
 
     def walk(path, prefix, struct):
@@ -187,7 +188,8 @@ def flatten(df, sep: str = "__"):
     return df.select(*cols)
 
 
-def land_records(spark, records, table_root: str, sampling_ratio: float = 1.0):
+def land_records(spark: SparkSession, records: DataFrame, table_root: str,
+                 sampling_ratio: float = 1.0) -> DataFrame:
     """Append JSON records (column ``record``) to a table with an inferred schema.
 
     The raw text is landed first, so a re-run of a task never fetches again;
@@ -195,8 +197,6 @@ def land_records(spark, records, table_root: str, sampling_ratio: float = 1.0):
     nested objects are flattened and names made snake_case.  New fields in
     later loads add columns: the table is read with schema merging.
     """
-    import datetime as dt
-
     run = f"{dt.datetime.now():%Y%m%d%H%M%S%f}"
     raw_path = f"{table_root}/_raw/{run}"
     records.select("record").write.mode("errorifexists").text(raw_path)
