@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -62,7 +63,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"farebox-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = available[args.job](spark, args.base_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
