@@ -21,15 +21,20 @@ def _field_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def json_records(docs: DataFrame, array_path: str, keep: Sequence[str] = ()) -> DataFrame:
+def json_records(docs: DataFrame, array_path: str, keep: Sequence[str] = (),
+                 doc_fields: dict[str, Column] | None = None) -> DataFrame:
     """One row per element of the array at ``array_path`` in ``docs.body``.
 
-    The element is returned as a ``VARIANT`` column ``item``; ``keep`` columns
-    of the document and the parsed document ``doc`` ride along.
+    The element is returned as a ``VARIANT`` column ``item``, with the ``keep``
+    columns of the document.  ``doc_fields`` are expressions over the parsed
+    document (column ``doc``), evaluated once per document before the
+    explode, so element rows do not carry the whole document.
     """
     parsed = docs.select(*keep, F.try_parse_json("body").alias("doc"))
     items = F.try_variant_get(F.col("doc"), array_path, "array<variant>")
-    return parsed.select(*keep, "doc", F.explode(items).alias("item"))
+    extra = [expr.alias(name) for name, expr in (doc_fields or {}).items()]
+    return parsed.select(*keep, *extra, items.alias("_items")) \
+        .select(*keep, *(doc_fields or {}), F.explode("_items").alias("item"))
 
 
 STATION_INT_FIELDS = ["num_bikes_available", "num_bikes_disabled", "num_docks_available",
@@ -44,16 +49,18 @@ def station_rows(docs: DataFrame) -> DataFrame:
     or null field gives null.
     """
     status = docs.filter(F.col("feed") == "station_status")
-    rows = json_records(status, "$.data.stations", keep=["doc_id"])
-    item, doc = F.col("item"), F.col("doc")
 
     def epoch(v: Column, path: str) -> Column:
         return from_epoch_seconds(_field_text(v, path))
 
+    doc = F.col("doc")
+    rows = json_records(status, "$.data.stations", keep=["doc_id"], doc_fields={
+        "last_updated": epoch(doc, "$.last_updated"),
+        "ttl": whole_number(_field_text(doc, "$.ttl")),
+    })
+    item = F.col("item")
     return rows.select(
-        "doc_id",
-        epoch(doc, "$.last_updated").alias("last_updated"),
-        whole_number(_field_text(doc, "$.ttl")).alias("ttl"),
+        "doc_id", "last_updated", "ttl",
         _field_text(item, "$.station_id").alias("station_id"),
         *[whole_number(_field_text(item, f"$.{f}")).alias(f) for f in STATION_INT_FIELDS],
         epoch(item, "$.last_reported").alias("last_reported"),
