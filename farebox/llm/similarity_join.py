@@ -28,6 +28,8 @@ from farebox.session import read_table, work_dir
 WORDS, PERCENT = 4, 85
 #: Largest number of shared n-grams that a prefix may ask for, and the cost of comparing two sets against that of one match.
 LEVELS, COMPARE_COST = 8, 20.0
+#: Sketches of a set that are compared before its n-grams, and 64-bit words in each.
+SKETCHES, SKETCH_WORDS = 2, 8
 #: In the first pass a prefix asks for one more match for every so many n-grams.
 FIRST_PASS_STEP = 20
 
@@ -58,8 +60,23 @@ def set_key(ngrams: np.ndarray) -> bytes:
     return np.array([mix(ngrams).sum(dtype=np.uint64), mix(ngrams ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)]).tobytes()
 
 
+def set_sketches(ngrams: np.ndarray) -> np.ndarray:
+    """Bit maps of a set: each n-gram flips one bit in every sketch.
+
+    Two sketches differ in no more bits than their sets do in n-grams.
+    """
+    bits = SKETCH_WORDS * 64
+    at = [((ngrams >> np.uint64(9 * i + 3)) % np.uint64(bits)).astype(np.int64) + i * bits for i in range(SKETCHES)]
+    flips = np.bincount(np.concatenate(at), minlength=SKETCHES * bits) % 2
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def read_sets(docs: DataFrame, prefix_only: bool) -> DataFrame:
-    """``id``, ``text_key``, ``n``, ``key`` and ``ngrams`` (all, or the first pass's prefix) of ``id``, ``text_key`` and ``text``."""
+    """The n-gram sets of ``id``, ``text_key`` and ``text``.
+
+    Adds ``n``, ``key``, ``ngrams`` (all, or the first pass's prefix) and
+    ``sketches`` (null with prefixes).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,12 +89,13 @@ def read_sets(docs: DataFrame, prefix_only: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first_row, len(chunk)), batch.column(1).slice(chunk.first_row, len(chunk)),
                      pa.array(sizes), pa.array([set_key(s) for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(held).view(np.int64)))],
-                    ["id", "text_key", "n", "key", "ngrams"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(held).view(np.int64))),
+                     pa.array([None if prefix_only else set_sketches(s) for s in sets], pa.list_(pa.int64()))],
+                    ["id", "text_key", "n", "key", "ngrams", "sketches"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text_key", "text").mapInArrow(
-        run, f"id {kind}, text_key binary, n long, key binary, ngrams array<long>")
+        run, f"id {kind}, text_key binary, n long, key binary, ngrams array<long>, sketches array<long>")
 
 
 def _least_overlap(size: Column) -> Column:
@@ -141,7 +159,17 @@ def central_pairs(entries: DataFrame) -> DataFrame:
     return met.groupBy("key").agg(F.max(F.struct("count", "centre"))["centre"].alias("b")).withColumnRenamed("key", "a")
 
 
-def separate_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def near_enough(n: Column, m: Column) -> Column:
+    """Whether the sketches of sets ``x`` and ``y``, of sizes ``n`` and ``m``, allow a link."""
+    fits = F.lit(True)
+    for i in range(SKETCHES):
+        words = range(i * SKETCH_WORDS, (i + 1) * SKETCH_WORDS)
+        apart = sum(F.bit_count(F.col("x.sketches")[w].bitwiseXOR(F.col("y.sketches")[w])) for w in words)
+        fits &= (100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)
+    return fits
+
+
+def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that share as many prefix n-grams as the smaller key asks for.
 
     For every n-gram, sets outside its largest group are matched with all
@@ -152,7 +180,8 @@ def separate_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
     largest = (marked.groupBy("ngram", "group").count().groupBy("ngram")
                .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    placed = marked.join(largest, "ngram").withColumn("outside", F.col("group") != F.col("largest"))
+    placed = (marked.join(largest, "ngram").withColumn("outside", F.col("group") != F.col("largest"))
+              .join(sketches.select("key", "sketches"), "key"))
     x, y = placed.where("outside").alias("x"), placed.alias("y")
     asked = F.when(F.col("x.key") < F.col("y.key"), F.col("x.asked")).otherwise(F.col("y.asked"))
     n, m = F.col("x.n"), F.col("y.n")
@@ -160,7 +189,7 @@ def separate_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return (x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.group") != F.col("y.group"))
                    & (~F.col("y.outside") | (F.col("x.key") < F.col("y.key")))
                    & (100 * reachable >= PERCENT * (n + m - reachable))
-                   & (F.greatest("x.level", "y.level") <= asked))
+                   & (F.greatest("x.level", "y.level") <= asked) & near_enough(n, m))
             .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(F.count("*").alias("matches"), F.first(asked).alias("asked"))
             .where("matches >= asked").select("a", "b"))
 
@@ -186,11 +215,11 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     all_sets = stored(read_sets(texts, prefix_only=True), "prefixes")
     possible = stored(possible_sets(all_sets), "possible")
     chosen = read_sets(texts.join(possible.select("id").distinct(), "id"), prefix_only=False)
-    sets = stored(chosen.join(possible.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "ngrams"), "sets")
+    sets = stored(chosen.join(possible.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "ngrams", "sketches"), "sets")
     entries = stored(prefix_entries(sets), "entries")
     near_centres = stored(linked(central_pairs(entries), sets), "central-links")
     groups = connected_components(near_centres)
-    others = linked(separate_pairs(entries, groups), sets)
+    others = linked(separate_pairs(entries, groups, sets), sets)
     groups = connected_components(near_centres.union(others))
 
     grouped = (all_sets.select("id", "text_key", "n", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
