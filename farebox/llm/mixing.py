@@ -21,6 +21,8 @@ BLOCK_WORDS, SHARD_SLOTS, MOST_REPEATS = 128, 1024, 3
 #: Texts per stretch of a source; stretches are packed side by side.
 STRETCH_ROWS = 20_000
 PERMUTATION_ROUNDS = 16
+#: Slots of the mix that one task fills.
+TASK_SLOTS = 100_000
 #: Sources are configuration: each has a weight. More than this many are refused.
 MOST_SOURCES = 10_000
 
@@ -86,7 +88,7 @@ def place_blocks(rows: DataFrame, stretches: int) -> DataFrame:
     return placed.join(offsets, ["source", "stretch"]).withColumn("start", F.col("before") + F.col("inner"))
 
 
-def draw_blocks(spark: SparkSession, sources: list[Source], seed: int, shards_per_task: int = 64) -> DataFrame:
+def draw_blocks(spark: SparkSession, sources: list[Source], seed: int) -> DataFrame:
     """The slots of the mix: ``shard``, ``source`` (index), ``slot`` and the ``block`` that fills it.
 
     A source's expected slots per shard are split into a whole part, which every
@@ -105,7 +107,8 @@ def draw_blocks(spark: SparkSession, sources: list[Source], seed: int, shards_pe
     chance = (F.xxhash64("shard", "draw", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)
     at = F.least(F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("chance"))),
                  F.lit(len(sources) - 1))
-    all_shards = spark.range(0, shards, 1, max(1, shards // shards_per_task)).withColumnRenamed("id", "shard")
+    tasks = max(1, int(total / TASK_SLOTS))
+    all_shards = spark.range(0, shards, 1, tasks).withColumnRenamed("id", "shard")
     drawn = (all_shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
              .withColumn("chance", chance).select("shard", at.alias("source")).groupBy("shard", "source").count()
              if draws else all_shards.select("shard", F.lit(0).alias("source"), F.lit(0).alias("count")).where("false"))
@@ -114,7 +117,7 @@ def draw_blocks(spark: SparkSession, sources: list[Source], seed: int, shards_pe
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = counts.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
     blocks = F.element_at(F.array(*[F.lit(s.blocks) for s in sources]), F.col("source") + 1).cast("long")
-    slots = (numbered.select("shard", "source", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
+    slots = (numbered.repartition(tasks, "shard").select("shard", "source", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
              .withColumn("blocks", blocks).where(F.col("slot") < MOST_REPEATS * F.col("blocks")))
     return slots.select("shard", "source", "slot",
                         permute(F.col("slot") % F.col("blocks"), F.col("blocks"),
@@ -152,7 +155,10 @@ def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], see
     else:
         stretches = max(1, max(r["rows"] for r in totals) // STRETCH_ROWS)
         placed = place_blocks(numbered, stretches)
-        times = draw_blocks(spark, sources, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
+        # Stored, so that Spark knows the size of what it joins.
+        (draw_blocks(spark, sources, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
+         .write.parquet(f"{path}-drawn"))
+        times = spark.read.parquet(f"{path}-drawn")
         end = F.col("start") + F.col("size")
         parts = placed.where("size > 0").select("*", F.explode(F.sequence(
             F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
