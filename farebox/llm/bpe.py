@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.text_scan import text_slices
+from farebox.llm.tokenizing import byte_symbols
 from farebox.session import read_table
 
 #: Words that a worker remembers before it starts afresh.
@@ -32,17 +33,6 @@ SHORT_WIDTHS = (8, 16, 32)
 NO_MERGE = np.int64(1) << 40
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a vocabulary file.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b) if b in own else chr(next(rest)) for b in range(256)]
-
-
 class WordBpe:
     """Encoder and decoder for one vocabulary file (format of the tokenizers library)."""
 

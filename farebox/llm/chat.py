@@ -39,7 +39,7 @@ CHAT_TEMPLATE = ChatTemplate()
 
 def escape(text: Column) -> Column:
     r"""Keep a text from holding ``<|``: one more backslash goes between the two characters."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: str) -> str:

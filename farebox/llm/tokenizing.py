@@ -13,6 +13,17 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a vocabulary file.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    rest = iter(range(0x100, 0x200))
+    return [chr(b) if b in own else chr(next(rest)) for b in range(256)]
+
+
 #: How byte-level tokenizers cut a text into pieces.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -41,15 +52,14 @@ class PieceTokenizer:
         self.added = {t["content"]: np.array([t["id"]], np.uint32).tobytes() for t in spec.get("added_tokens", [])}
         self.at_added = regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")") if self.added else None
+        self.letters = dict(enumerate(byte_symbols()))
         self.known: dict[str, bytes] = dict(self.added)
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces, from one call of the library."""
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        words = np.array(found.word_ids, np.int64)
-        bounds = np.searchsorted(words, np.arange(len(pieces) + 1))
-        return {p: ids[a:b].tobytes() for p, a, b in zip(pieces, bounds[:-1], bounds[1:], strict=True)}
+        """Ids of new pieces, from the library's model."""
+        tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        return {p: np.array([t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))], "<u4").tobytes()
+                for p in pieces}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

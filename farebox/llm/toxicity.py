@@ -143,8 +143,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     if len(size) < 2:
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), -30.0)
 
-    toxic, other = F.col("toxic") + 0.5, F.col("other") + 0.5
-    lean = ((F.log(toxic / (size[1] + 1)) - F.log(other / (size[0] + 1))) / F.sqrt(1 / toxic + 1 / other)).alias("lean")
+    overall = (F.col("toxic") + F.col("other")) / (size[0] + size[1])
+    spread = F.sqrt(overall * (1 - overall) * (1 / size[1] + 1 / size[0]) + 1e-12)
+    lean = ((F.col("toxic") / size[1] - F.col("other") / size[0]) / spread).alias("lean")
     counts = training.mapInArrow(_feature_counts, "feature long, toxic long, other long")
     leaning = (counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
                .select("feature", lean).where(F.col("lean") >= LEAST_LEAN).orderBy(F.desc("lean"), "feature").limit(LEXICON))
