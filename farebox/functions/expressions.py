@@ -60,10 +60,12 @@ def json_int(c) -> Column:
 def json_double(c) -> Column:
     """Double field of a JSON message: a number or numeric text, else null.
 
-    ``"NaN"`` and infinities are not treated as numbers.
+    Numeric text is decimal, with or without an exponent; ``"NaN"``, ``"5d"``,
+    ``"0x1p3"`` and values beyond the range of a double give null.
     """
-    x = _col(c).cast("string").try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    text = F.trim(_col(c).cast("string"))
+    x = F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(F.abs(x) != F.lit(float("inf")), x)
 
 
 def seconds_text(c) -> Column:

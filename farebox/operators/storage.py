@@ -36,6 +36,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and those above it."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename a file or folder that this library wrote."""
     fs, p = _fs_path(spark, src)

@@ -66,16 +66,10 @@ def _money(c) -> F.Column:
     return col.try_cast(MONEY)
 
 
-def _preview(df: DataFrame, preview_rows: int | None) -> DataFrame:
-    """Any ``preview_rows`` rows, for a quick development run; all rows by default."""
-    return df.limit(preview_rows) if preview_rows else df
-
-
-def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
-                preview_rows: int | None = None) -> DataFrame:
+def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee) -> DataFrame:
     kept = least_row_per_key(raw.filter(F.col("VendorID").isNotNull()), ["VendorID", pickup])
     payment = F.coalesce(_as_int(raw, "payment_type"), F.lit(0))
-    return _preview(kept, preview_rows).select(
+    return kept.select(
         surrogate_key("VendorID", seconds_text(pickup)).alias("tripid"),
         whole_number("VendorID").alias("vendorid"),
         whole_number("RatecodeID").alias("ratecodeid"),
@@ -100,30 +94,28 @@ def _stage_taxi(raw: DataFrame, pickup: str, dropoff: str, trip_type, ehail_fee,
     )
 
 
-def stage_green(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
+def stage_green(raw: DataFrame) -> DataFrame:
     """Staged green trips: vendor present, one row per vendor and pickup time.
 
     Of rows sharing a vendor and pickup time, the least full row is kept.
-    ``preview_rows`` caps the output for development runs; it is off by
-    default and no stored model uses it.
     """
     return _stage_taxi(
         raw, "lpep_pickup_datetime", "lpep_dropoff_datetime",
-        _as_int(raw, "trip_type"), _money("ehail_fee"), preview_rows,
+        _as_int(raw, "trip_type"), _money("ehail_fee"),
     )
 
 
-def stage_yellow(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
+def stage_yellow(raw: DataFrame) -> DataFrame:
     """Staged yellow trips in the green shape, trip type 1 and no e-hail fee."""
     return _stage_taxi(
         raw, "tpep_pickup_datetime", "tpep_dropoff_datetime",
-        F.lit(1).cast("int"), F.lit(0).cast(MONEY), preview_rows,
+        F.lit(1).cast("int"), F.lit(0).cast(MONEY),
     )
 
 
-def stage_fhv(raw: DataFrame, preview_rows: int | None = None) -> DataFrame:
+def stage_fhv(raw: DataFrame) -> DataFrame:
     """Staged for-hire trips: base present; duplicates are kept on purpose."""
-    kept = _preview(raw.filter(F.col("dispatching_base_num").isNotNull()), preview_rows)
+    kept = raw.filter(F.col("dispatching_base_num").isNotNull())
     return kept.select(
         surrogate_key("dispatching_base_num", seconds_text("pickup_datetime"),
                       seconds_text("dropoff_datetime")).alias("tripid"),

@@ -68,26 +68,21 @@ COLUMN_DESCRIPTIONS = {
     "filename": "Monthly source file the row was loaded from",
 }
 
-# Most distinct pickup days a batch may have for the target scan to be limited
-# to them; beyond this the merge scans the whole target (still exact).
-MAX_PRUNED_DAYS = 10_000
 
+def near_pickups(target: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` that can match ``batch``: within its range in every column, or null there.
 
-def on_days(ts: str, days) -> F.Column:
-    """Rows whose timestamp falls on one of ``days`` (a null day matches nulls).
-
-    Written as an OR of half-open ranges on the raw column, which the Parquet
-    reader uses to skip row groups.
+    Two values per column reach the driver, whatever the batch holds.  The
+    ranges let the scan skip partitions and row groups.
     """
-    cond = F.lit(False)
-    for d in days:
-        if d is None:
-            cond = cond | F.col(ts).isNull()
-            continue
-        start = F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
-        end = F.lit(f"{d + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz")
-        cond = cond | ((F.col(ts) >= start) & (F.col(ts) < end))
-    return cond
+    ends = batch.agg(*[f(c) for c in columns for f in (F.min, F.max)]).first()
+    for c, low, high in zip(columns, ends[::2], ends[1::2], strict=True):
+        inside = F.col(c).isNull()
+        if low is not None:
+            kind = target.schema[c].dataType
+            inside |= F.col(c).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        target = target.where(inside)
+    return target
 
 
 class MonthlyLoader:
@@ -158,21 +153,9 @@ class MonthlyLoader:
         self.ensure_tables(staged)
         # Staging is emptied and refilled: each load writes a fresh version.
         batch = self.spark.read.parquet(replace_table(staged, self.staging))
-        target = self._target()
-        keys = ["unique_row_id"]
-        # A stored row can only share a fingerprint with a batch row that has
-        # the same pickup time, hence the same pickup day: the target scan is
-        # limited to the batch's days (few, so collected with a bound).
-        days = [r[0] for r in batch.select(F.to_date(self.pickup).alias("d")).distinct()
-                .limit(MAX_PRUNED_DAYS + 1).collect()]
-        if len(days) <= MAX_PRUNED_DAYS:
-            target = target.filter(on_days(self.pickup, days))
-            if self.partition_col:
-                keys = [self.partition_col, "unique_row_id"]
-                known = [d for d in days if d is not None]
-                target = target.filter(F.col(self.partition_col).isin(known)
-                                       | F.col(self.partition_col).isNull())
-        new = insert_new(target, batch, keys)
+        # Rows with equal fingerprints have the same pickup time, null or not.
+        columns = [self.pickup, *([self.partition_col] if self.partition_col else [])]
+        new = insert_new(near_pickups(self._target(), batch, columns), batch, ["unique_row_id"])
         if self.partition_col:
             # Few files per date, and a hot date still split across tasks.
             new = new.hint("rebalance", self.partition_col)
@@ -326,17 +309,15 @@ LANDING_ROOT = "/landing/fhv"
 
 def select_pending(spark: SparkSession, base_dir: str, manifest: FileManifest, root: str,
                    tag: str = "fhv", year: str = "2019") -> DataFrame:
-    """Store the pending release files and record them in the manifest.
+    """Store the selection of release files that the manifest lacks.
 
-    The selection is written before the manifest changes, because the
-    selection itself reads the manifest.
+    It is written out because the selection itself reads the manifest, which
+    changes once the files have landed.
     """
     listing = read_table(spark, base_dir, "release_assets")
     pending_path = f"{root}/pending_{tag}_{year}_{dt.datetime.now():%Y%m%d%H%M%S%f}"
     pending_files(listing, manifest.read(), tag, year).write.mode("errorifexists").parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
-    manifest.record(pending, LANDING_ROOT)
-    return pending
+    return spark.read.parquet(pending_path)
 
 
 def _fresh_manifest(spark: SparkSession, base_dir: str, root: str) -> FileManifest:
@@ -348,7 +329,10 @@ def _fresh_manifest(spark: SparkSession, base_dir: str, root: str) -> FileManife
 def run_pending_release_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pick the 2019 for-hire release files the manifest lacks, and record them."""
     root = work_dir(spark, "releases")
-    return select_pending(spark, base_dir, _fresh_manifest(spark, base_dir, root), root)
+    manifest = _fresh_manifest(spark, base_dir, root)
+    pending = select_pending(spark, base_dir, manifest, root)
+    manifest.record(pending, LANDING_ROOT)
+    return pending
 
 
 FHV_COLUMNS: Sequence[str] = ["dispatching_base_num", "pickup_datetime", "dropOff_datetime",
@@ -372,6 +356,7 @@ def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
     target = f"{root}/fhv_tripdata"
     pending = select_pending(spark, base_dir, manifest, root)
     land_release_rows(spark, read_table(spark, base_dir, "fhv_trips"), pending, target)
+    manifest.record(pending, LANDING_ROOT)
     again = select_pending(spark, base_dir, manifest, root)
     if again.count():
         raise RuntimeError("manifest did not record the landed files")

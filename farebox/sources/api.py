@@ -188,8 +188,7 @@ def flatten(df: DataFrame, sep: str = "__") -> DataFrame:
     return df.select(*cols)
 
 
-def land_records(spark: SparkSession, records: DataFrame, table_root: str,
-                 sampling_ratio: float = 1.0) -> DataFrame:
+def land_records(spark: SparkSession, records: DataFrame, table_root: str) -> DataFrame:
     """Append JSON records (column ``record``) to a table with an inferred schema.
 
     The raw text is landed first, so a re-run of a task never fetches again;
@@ -200,7 +199,6 @@ def land_records(spark: SparkSession, records: DataFrame, table_root: str,
     run = f"{dt.datetime.now():%Y%m%d%H%M%S%f}"
     raw_path = f"{table_root}/_raw/{run}"
     records.select("record").write.mode("errorifexists").text(raw_path)
-    typed = (spark.read.option("inferTimestamp", "true").option("samplingRatio", str(sampling_ratio))
-             .json(raw_path))
+    typed = spark.read.option("inferTimestamp", "true").json(raw_path)
     flatten(typed).write.mode("append").parquet(f"{table_root}/data")
     return spark.read.option("mergeSchema", "true").parquet(f"{table_root}/data")

@@ -84,10 +84,3 @@ def test_slowest_routes_keep_name_twins(spark):
     out = models.slowest_routes(df, 2019, 11, ["Liberty Airfield"]).collect()
     got = sorted(((r["dropoff_zone"], r["p90_trip_duration"]) for r in out), key=lambda x: -x[1])
     assert got == [("Row", 300.0), ("Row", 100.0)]
-
-
-def test_preview_cap_is_off_by_default(spark):
-    raw = R.green(spark, [{"VendorID": "1", "lpep_pickup_datetime": T + dt.timedelta(minutes=i), "filename": "g"}
-                          for i in range(5)])
-    assert models.stage_green(raw).count() == 5
-    assert models.stage_green(raw, preview_rows=2).count() == 2
