@@ -28,7 +28,8 @@ def json_records(docs: DataFrame, array_path: str, keep: Sequence[str] = (),
     The element is returned as a ``VARIANT`` column ``item``, with the ``keep``
     columns of the document.  ``doc_fields`` are expressions over the parsed
     document (column ``doc``), evaluated once per document before the
-    explode, so element rows do not carry the whole document.
+    explode, so element rows do not carry the whole document.  Documents that
+    are not valid JSON give no rows; :func:`malformed_documents` finds them.
     """
     parsed = docs.select(*keep, F.try_parse_json("body").alias("doc"))
     items = F.try_variant_get(F.col("doc"), array_path, "array<variant>")
@@ -37,6 +38,11 @@ def json_records(docs: DataFrame, array_path: str, keep: Sequence[str] = (),
         .select(*keep, *(doc_fields or {}), F.explode("_items").alias("item"))
 
 
+def malformed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose body is missing or not valid JSON."""
+    return docs.where(F.try_parse_json("body").isNull())
+
+
 STATION_INT_FIELDS = ["num_bikes_available", "num_bikes_disabled", "num_docks_available",
                       "num_docks_disabled", "is_installed", "is_renting", "is_returning"]
 STATION_BOOL_FIELDS = ["eightd_has_available_keys", "is_charging"]
@@ -81,11 +87,25 @@ def latest_station_status(rows: DataFrame) -> DataFrame:
     return latest_row_per_key(slim, ["station_id"], ["last_reported", "last_updated", "doc_id"])
 
 
+def decimal_text(number: Column) -> Column:
+    """The shortest text of a double that reads back as it, without an exponent.
+
+    Doubles outside the range of decimals (38 digits, 18 of them behind the
+    point) keep their exponent.
+    """
+    short = number.cast("string")
+    long = F.coalesce(*[
+        F.when(places.cast("double") == number, places.cast("string"))
+        for places in (short.try_cast("decimal(38,18)"), short.try_cast("decimal(38,1)"))])
+    trimmed = F.regexp_replace(long, r"(\.\d+?)0+$", "$1")
+    return F.when(short.contains("E"), F.coalesce(trimmed, short)).otherwise(short)
+
+
 def keep_columns(items: DataFrame, columns: Sequence[str], default: str = "N/A") -> DataFrame:
     """Project JSON records to ``columns`` as text.
 
     An absent key gives ``default``; an explicit JSON null stays null; strings
-    are kept unchanged; numbers become their shortest decimal text.
+    are kept unchanged; numbers become their shortest decimal text, never in exponent form.
     """
     item = F.col("item")
     out = []
@@ -96,7 +116,7 @@ def keep_columns(items: DataFrame, columns: Sequence[str], default: str = "N/A")
         text = (F.when(sub.isNull(), F.lit(default))
                 .when(F.is_variant_null(sub), F.lit(None).cast("string"))
                 .when(kind == "STRING", F.variant_get(sub, "$", "string"))
-                .when(numeric, F.variant_get(sub, "$", "double").cast("string"))
+                .when(numeric, decimal_text(F.variant_get(sub, "$", "double")))
                 .otherwise(F.variant_get(sub, "$", "string")))
         out.append(text.alias(name))
     return items.select(*out)

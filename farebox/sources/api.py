@@ -5,25 +5,30 @@
 * ``paginator=page_number``: pages 1, 2, ... with no known total.  The
   Spark driver finds the last page with O(log n) probes (doubling, then bisection);
   executors then fetch page ranges in parallel.
-* ``paginator=next_link``: each page names the next; the chain is followed
-  serially in one task.
+* ``paginator=next_link``: each page names the next, in its body or in a
+  ``Link`` header (the only place for it where a page is a bare list); the
+  chain is followed serially in one task.
 * ``paginator=single``: one page.
 
 Every record is returned as its JSON text with its page number, so parsing and
 typing happen in Spark (``from_json``), not in Python.  A bearer token is sent
 when ``token`` is set; throttling responses (403, 429) and server errors are
-retried with exponential backoff.  Land the result before transforming it,
+retried with exponential backoff, as are requests that take longer than
+``timeout`` seconds.  A page that is known to exist but cannot be found, and an
+answer that holds no list of records, end the read with an error.  Land the result before transforming it,
 because Spark may re-run a task and fetch its pages again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import re
 import time
 import urllib.error
 import urllib.request
+from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,18 +36,26 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 
-def fetch_json(url: str, token: str | None = None, retries: int = 5, backoff: float = 0.5):
-    """GET ``url`` and parse JSON; ``None`` when the page does not exist."""
+NEXT_LINK = re.compile(r'<([^>]*)>[^,<]*;\s*rel="?next"?')
+
+
+def fetch_page(url: str, token: str | None = None, retries: int = 5, backoff: float = 0.5,
+               timeout: float = 60):
+    """GET ``url``: its parsed JSON and the next page's address from the ``Link`` header.
+
+    The JSON is ``None`` when the page does not exist.
+    """
     headers = {"Accept": "application/json"}
     if token:
         headers["Authorization"] = f"Bearer {token}"
-    for attempt in range(retries + 1):
+    for attempt in itertools.count():
         try:
-            with urllib.request.urlopen(urllib.request.Request(url, headers=headers)) as resp:
-                return json.loads(resp.read().decode("utf-8"))
+            with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as resp:
+                link = NEXT_LINK.search(resp.headers.get("Link") or "")
+                return json.loads(resp.read().decode("utf-8")), link and urljoin(url, link[1])
         except urllib.error.HTTPError as err:
             if err.code == 404:
-                return None
+                return None, None
             if err.code in (403, 429) or err.code >= 500:
                 if attempt < retries:
                     time.sleep(backoff * 2 ** attempt)
@@ -50,23 +63,26 @@ def fetch_json(url: str, token: str | None = None, retries: int = 5, backoff: fl
             raise
         except urllib.error.URLError as err:
             if isinstance(err.reason, FileNotFoundError) or "No such file" in str(err.reason):
-                return None
+                return None, None
             if attempt < retries:
                 time.sleep(backoff * 2 ** attempt)
                 continue
             raise
-    return None
+        except TimeoutError:
+            if attempt >= retries:
+                raise
+            time.sleep(backoff * 2 ** attempt)
 
 
-def page_records(page, records_key: str | None):
+def page_records(page, records_key: str | None) -> list:
     """The records of a page: the page itself when it is a list, else a key of it."""
-    if page is None:
+    records = page.get(records_key, page) if isinstance(page, dict) else page
+    if records is None and page is not None:
         return []
-    if isinstance(page, list):
-        return page
-    if records_key:
-        return page.get(records_key) or []
-    return []
+    if not isinstance(records, list):
+        found = f"an object with the keys {sorted(page)}" if isinstance(page, dict) else type(page).__name__
+        raise ValueError(f"expected a list of records, or one under {records_key!r}; the page is {found}")
+    return records
 
 
 class PageRange(InputPartition):
@@ -84,6 +100,7 @@ class PagedJsonReader(DataSourceReader):
         self.next_key = options.get("next_key", "next")
         self.pages_per_task = int(options.get("pages_per_task", "4"))
         self.page_size = options.get("page_size")
+        self.timeout = float(options.get("timeout", "60"))
 
     def _page_url(self, page: int) -> str:
         url = self.url.format(page=page)
@@ -92,7 +109,14 @@ class PagedJsonReader(DataSourceReader):
         return url
 
     def _has_records(self, page: int) -> bool:
-        return bool(page_records(fetch_json(self._page_url(page), self.token), self.records_key))
+        body, _ = fetch_page(self._page_url(page), self.token, timeout=self.timeout)
+        return body is not None and bool(page_records(body, self.records_key))
+
+    def _known_page(self, url: str):
+        body, link = fetch_page(url, self.token, timeout=self.timeout)
+        if body is None:
+            raise FileNotFoundError(f"{url} should exist but was not found")
+        return body, link
 
     def last_page(self) -> int:
         """The last non-empty page, found by doubling and then bisection."""
@@ -119,18 +143,18 @@ class PagedJsonReader(DataSourceReader):
     def read(self, partition: PageRange):
         if self.paginator == "page_number":
             for page in range(partition.first, partition.last + 1):
-                body = fetch_json(self._page_url(page), self.token)
+                body, _ = self._known_page(self._page_url(page))
                 for rec in page_records(body, self.records_key):
                     yield (page, json.dumps(rec))
             return
-        url, page = self.url.format(page=1), 1
+        url, page = self._page_url(1), 1
         while url:
-            body = fetch_json(url, self.token)
+            body, link = self._known_page(url)
             for rec in page_records(body, self.records_key):
                 yield (page, json.dumps(rec))
-            if self.paginator == "single" or not isinstance(body, dict):
+            if self.paginator == "single":
                 break
-            url, page = body.get(self.next_key), page + 1
+            url, page = (isinstance(body, dict) and body.get(self.next_key)) or link, page + 1
 
 
 class PagedJsonSource(DataSource):

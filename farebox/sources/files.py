@@ -68,8 +68,9 @@ def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str]
     """Query CSV files in place under ``name``, through one or more wildcards.
 
     Lines with surplus trailing fields are accepted (the extra fields are
-    ignored); lines with too few fields are left out.  Spark flags both kinds
-    as malformed, so the raw line's field count tells them apart.  The view
+    ignored); lines with too few fields are left out, and
+    :func:`incomplete_lines` gives them.  Spark flags both kinds as malformed,
+    so the raw line's field count tells them apart.  The view
     adds ``source_file``, the name of the file each row came from.
     """
     columns = [part.strip().split()[0] for part in schema.split(",")]
@@ -82,6 +83,13 @@ def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str]
     return table
 
 
+def incomplete_lines(spark: SparkSession, glob: str | Sequence[str], schema: str) -> DataFrame:
+    """The lines that :func:`external_csv_table` leaves out: ``raw_line`` and ``source_file``."""
+    lines = spark.read.text(glob).where(F.trim("value") != "")
+    return (lines.where(field_count(F.col("value")) < len(schema.split(",")))
+            .select(F.col("value").alias("raw_line"), F.col("_metadata.file_name").alias("source_file")))
+
+
 def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One or many Parquet files or folders as one table."""
     paths = [paths] if isinstance(paths, str) else list(paths)

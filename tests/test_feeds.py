@@ -41,3 +41,16 @@ def test_station_rows_types_and_epoch(spark):
         assert {r["station_id"]: r["doc_id"] for r in latest.collect()} == {"27": 1, "50": 1}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_numbers_are_written_without_exponents(spark):
+    texts = {"12345678.5": "12345678.5", "0.0001": "0.0001", "10000000.0": "10000000.0", "-2.5e-7": "-0.00000025",
+             "1e25": "10000000000000000000000000.0", "100.0": "100.0", "1e300": "1.0E300", "0.0": "0.0"}
+    rows = spark.createDataFrame([(t, float(t)) for t in texts], "t string, d double")
+    assert {r[0]: r[1] for r in rows.select("t", feeds.decimal_text(rows.d)).collect()} == texts
+
+
+def test_malformed_documents_are_found(spark):
+    # Truncated and missing bodies made up for the test.
+    table = docs(spark, [("products", '{"products": []}'), ("products", '{"products": ['), ("products", None)])
+    assert sorted(r["doc_id"] for r in feeds.malformed_documents(table).collect()) == [1, 2]

@@ -168,7 +168,7 @@ def test_landed_records_are_flat_and_typed(spark):
 
 
 def test_external_table_accepts_long_lines_and_drops_short_ones(spark):
-    from farebox.sources.files import external_csv_table
+    from farebox.sources.files import external_csv_table, incomplete_lines
 
     folder = tempfile.mkdtemp(prefix="farebox-ext-")
     with open(os.path.join(folder, "a.csv"), "w") as fh:
@@ -176,3 +176,5 @@ def test_external_table_accepts_long_lines_and_drops_short_ones(spark):
     rows = external_csv_table(spark, "ext_test", f"{folder}/*.csv", "a int, b string, c string").collect()
     assert sorted((r["a"], r["b"], r["c"]) for r in rows) == [(1, "x", "p,q"), (2, "y", "z"), (4, "w", None)]
     assert {r["source_file"] for r in rows} == {"a.csv"}
+    left_out = incomplete_lines(spark, f"{folder}/*.csv", "a int, b string, c string").collect()
+    assert [(r["raw_line"], r["source_file"]) for r in left_out] == [("3,only", "a.csv")]
