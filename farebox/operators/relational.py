@@ -13,20 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that joins broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it is small.
-
-    The row count is measured; above ``max_rows`` the frame is returned as it
-    is and Spark plans a shuffled join instead.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def least_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the least row comparing all columns in order.

@@ -71,21 +71,25 @@ def child_load(children: DataFrame, parents: DataFrame, table: VersionedTable,
 AS_OF = dt.datetime(2021, 1, 1)
 
 
-def _issue_tables(spark: SparkSession):
-    root = work_dir(spark, "issues")
+def _issue_tables(spark: SparkSession, root: str | None):
+    root = root or work_dir(spark, "issues")
     return (VersionedTable(spark, f"{root}/issues"), CursorStore(spark, f"{root}/_cursor_issues"),
             VersionedTable(spark, f"{root}/comments"))
 
 
-def run_issues_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load open issues updated in the last 30 days before 2021-01-01, merged by id."""
-    issues, cursor, _ = _issue_tables(spark)
+def run_issues_incremental_merge(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load open issues updated in the last 30 days before 2021-01-01, merged by id.
+
+    The table and its cursor stay under ``root``, where the next run goes on
+    from the cursor; without one every run starts anew.
+    """
+    issues, cursor, _ = _issue_tables(spark, root)
     return incremental_issue_load(read_table(spark, base_dir, "api_issues"), issues, cursor, AS_OF)
 
 
-def run_issue_comments_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the comments of the merged issues, merged by comment id."""
-    issues, cursor, comments = _issue_tables(spark)
+def run_issue_comments_merge(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the comments of the merged issues, merged by comment id; ``root`` as for the issues."""
+    issues, cursor, comments = _issue_tables(spark, root)
     parents = incremental_issue_load(read_table(spark, base_dir, "api_issues"), issues, cursor, AS_OF)
     return child_load(read_table(spark, base_dir, "api_comments"), parents, comments)
 

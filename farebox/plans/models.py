@@ -30,12 +30,11 @@ from farebox.functions import (
     whole_number,
 )
 from farebox.operators.relational import (
-    bounded_broadcast,
     exact_percentiles,
     least_row_per_key,
     top_n_per_group,
 )
-from farebox.operators.storage import materialize
+from farebox.operators.storage import materialize, read_current
 from farebox.functions.expressions import SURROGATE_NULL as SURROGATE_NULL_SQL
 from farebox.session import read_table, work_dir
 
@@ -146,7 +145,7 @@ def known_zones(dim: DataFrame) -> DataFrame:
 
 def _attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner-join both trip ends to ``zones``, adding borough and zone names."""
-    z = bounded_broadcast(zones.select("locationid", "borough", "zone"))
+    z = zones.select("locationid", "borough", "zone")
     pu = z.select(F.col("locationid").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
                   F.col("zone").alias("pickup_zone"))
     do = z.select(F.col("locationid").alias("_do_id"), F.col("borough").alias("dropoff_borough"),
@@ -319,14 +318,21 @@ def zone_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_zones(read_table(spark, base_dir, "taxi_zones"))
 
 
-def fact_trips_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    """fact_trips computed from the raw tables in ``base_dir`` (not stored)."""
+def fact_trips_from(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
+    """fact_trips as :func:`build_all_models` stored it in ``models_dir``.
+
+    Without ``models_dir`` it is computed from the raw tables in ``base_dir``.
+    """
+    if models_dir:
+        return read_current(spark, f"{models_dir}/fact_trips")
     return fact_trips(staged_green(spark, base_dir), staged_yellow(spark, base_dir),
                       zone_dimension(spark, base_dir))
 
 
-def dim_fhv_trips_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    """dim_fhv_trips computed from the raw tables in ``base_dir`` (not stored)."""
+def dim_fhv_trips_from(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
+    """dim_fhv_trips, stored or computed as in :func:`fact_trips_from`."""
+    if models_dir:
+        return read_current(spark, f"{models_dir}/dim_fhv_trips")
     return dim_fhv_trips(staged_fhv(spark, base_dir), zone_dimension(spark, base_dir))
 
 
@@ -382,45 +388,48 @@ def run_dim_fhv_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, dim_fhv_trips_from(spark, base_dir), "dim_fhv_trips")
 
 
-def run_quarterly_revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_quarterly_revenue_yoy(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Quarterly revenue and year-over-year growth for 2020, stored as a table."""
-    return _stored(spark, quarterly_revenue(fact_trips_from(spark, base_dir)), "quarterly_revenue_yoy")
+    return _stored(spark, quarterly_revenue(fact_trips_from(spark, base_dir, models_dir)), "quarterly_revenue_yoy")
 
 
-def run_monthly_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_fare_percentiles(spark: SparkSession, base_dir: str,
+                                 models_dir: str | None = None) -> DataFrame:
     """Exact p90/p95/p97 fares per service for April 2020, stored as a table."""
-    return _stored(spark, fare_percentiles(fact_trips_from(spark, base_dir)), "monthly_fare_percentiles")
+    return _stored(spark, fare_percentiles(fact_trips_from(spark, base_dir, models_dir)), "monthly_fare_percentiles")
 
 
-def run_monthly_fare_percentiles_all(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_fare_percentiles_all(spark: SparkSession, base_dir: str,
+                                     models_dir: str | None = None) -> DataFrame:
     """The whole fare-percentile mart: exact p90/p95/p97 for every service and month."""
-    mart = fare_percentiles(fact_trips_from(spark, base_dir), year=None, month=None)
+    mart = fare_percentiles(fact_trips_from(spark, base_dir, models_dir), year=None, month=None)
     return _stored(spark, mart, "monthly_fare_percentiles_all")
 
 
-def run_fhv_route_p90_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_fhv_route_p90_monthly(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Exact p90 for-hire duration per month and location pair, stored as a table."""
-    return _stored(spark, fhv_route_p90(dim_fhv_trips_from(spark, base_dir)), "fhv_route_p90_monthly")
+    return _stored(spark, fhv_route_p90(dim_fhv_trips_from(spark, base_dir, models_dir)), "fhv_route_p90_monthly")
 
 
 # Pickup zones whose slowest routes the November report lists.
 REPORT_PICKUP_ZONES = ("Liberty Airfield", "Orchard Row", "Upper Eastbrook South")
 
 
-def run_fhv_route_p90_top2(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_fhv_route_p90_top2(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """The two slowest dropoff zones of three pickup zones in November 2019, stored."""
-    top = slowest_routes(dim_fhv_trips_from(spark, base_dir), 2019, 11, REPORT_PICKUP_ZONES)
+    top = slowest_routes(dim_fhv_trips_from(spark, base_dir, models_dir), 2019, 11, REPORT_PICKUP_ZONES)
     return _stored(spark, top, "fhv_route_p90_top2")
 
 
-def build_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_all_models(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Build every model in dependency order and report each one's row count.
 
     Staging models are views; the dimension, fact and mart models are stored
     tables, and the marts read the stored fact tables rather than recomputing
-    them.  Rebuilding writes fresh tables and gives the same counts.
+    them.  Rebuilding writes fresh tables and gives the same counts.  Give
+    ``models_dir`` to let later marts and reports read the stored tables.
     """
-    root = work_dir(spark, "models")
+    root = models_dir or work_dir(spark, "models")
     built: list[tuple[str, str, DataFrame]] = []
 
     def table(df: DataFrame, name: str) -> DataFrame:

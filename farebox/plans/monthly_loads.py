@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from farebox.functions import fingerprint_binary, fingerprint_hex
 from farebox.operators.loads import earliest_source_rows, insert_new
 from farebox.operators.quality import reconcile_counts
-from farebox.operators.relational import bounded_broadcast
 from farebox.operators.storage import (
     VersionedTable,
     append_table,
@@ -222,6 +221,7 @@ def load_month_twice(spark: SparkSession, base_dir: str, service: str, initial:
         # Query the month's rows in place through a view, as over an external table.
         view = f"{service}_tripdata_{month.replace('-', '_')}_ext"
         month_rows.createOrReplaceTempView(view)
+        month_rows = spark.table(view)
     loader.load(month_rows)
     second = loader.load(month_rows)
     if second:
@@ -254,8 +254,17 @@ def backfill(spark: SparkSession, base_dir: str, service: str, first: str, last:
 
 
 def run_backfill_yellow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill the yellow files of 2019-01 to 2020-12 into an empty target."""
-    return backfill(spark, base_dir, "yellow", "2019-01", "2020-12").read()
+    """Backfill the yellow files of 2019-01 to 2020-12 into an empty target, twice.
+
+    The second run must add nothing.
+    """
+    root = work_dir(spark, "backfill_yellow")
+    stored = backfill(spark, base_dir, "yellow", "2019-01", "2020-12", root).read().count()
+    loader = backfill(spark, base_dir, "yellow", "2019-01", "2020-12", root)
+    added = loader.read().count() - stored
+    if added:
+        raise RuntimeError(f"rerun of the backfill inserted {added} rows")
+    return loader.read()
 
 
 def run_reconcile_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,7 +286,9 @@ class FileManifest:
         self.spark, self.path = spark, path
 
     def initialize(self, snapshot: DataFrame) -> None:
-        """Start the manifest from an existing listing of landed files."""
+        """Start the manifest from a listing of landed files, unless it exists already."""
+        if path_exists(self.spark, self.path):
+            return
         snapshot.select("name", "path", "loaded_at").write.mode("errorifexists").parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -320,16 +331,20 @@ def select_pending(spark: SparkSession, base_dir: str, manifest: FileManifest, r
     return spark.read.parquet(pending_path)
 
 
-def _fresh_manifest(spark: SparkSession, base_dir: str, root: str) -> FileManifest:
+def _manifest(spark: SparkSession, base_dir: str, root: str) -> FileManifest:
     manifest = FileManifest(spark, f"{root}/loaded_files")
     manifest.initialize(read_table(spark, base_dir, "loaded_files"))
     return manifest
 
 
-def run_pending_release_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pick the 2019 for-hire release files the manifest lacks, and record them."""
-    root = work_dir(spark, "releases")
-    manifest = _fresh_manifest(spark, base_dir, root)
+def run_pending_release_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Pick the 2019 for-hire release files the manifest lacks, and record them.
+
+    The manifest stays under ``root``, so that the next run there finds no file
+    again; without one every run starts anew.
+    """
+    root = root or work_dir(spark, "releases")
+    manifest = _manifest(spark, base_dir, root)
     pending = select_pending(spark, base_dir, manifest, root)
     manifest.record(pending, LANDING_ROOT)
     return pending
@@ -340,19 +355,29 @@ FHV_COLUMNS: Sequence[str] = ["dispatching_base_num", "pickup_datetime", "dropOf
                               "filename"]
 
 
-def land_release_rows(spark: SparkSession, rows: DataFrame, pending: DataFrame, target: str) -> DataFrame:
-    """Append the rows of the pending files (file name plus ``.gz``) to ``target``."""
-    names = bounded_broadcast(pending.select(F.col("name").alias("_release_name")))
+def land_release_rows(spark: SparkSession, rows: DataFrame, pending: DataFrame, target: str) -> None:
+    """Append the rows of the pending files (file name plus ``.gz``) to ``target``.
+
+    Files that ``target`` already holds are passed over: they landed in a run
+    that ended before it could record them.
+    """
+    names = pending.select(F.col("name").alias("_release_name"))
     landed = rows.join(names, F.concat(F.col("filename"), F.lit(".gz")) == F.col("_release_name"),
                        "left_semi").select(*FHV_COLUMNS)
+    if path_exists(spark, target):
+        stored = spark.read.parquet(target).select("filename").distinct()
+        landed = landed.join(stored, "filename", "left_anti").select(*FHV_COLUMNS)
     append_table(landed, target)
-    return landed
 
 
-def run_fhv_release_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the rows of the pending for-hire files and record the files in the manifest."""
-    root = work_dir(spark, "fhv_release")
-    manifest = _fresh_manifest(spark, base_dir, root)
+def run_fhv_release_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Land the rows of the pending for-hire files, then record the files in the manifest.
+
+    Table and manifest stay under ``root`` for the next run; without one every
+    run starts anew.
+    """
+    root = root or work_dir(spark, "fhv_release")
+    manifest = _manifest(spark, base_dir, root)
     target = f"{root}/fhv_tripdata"
     pending = select_pending(spark, base_dir, manifest, root)
     land_release_rows(spark, read_table(spark, base_dir, "fhv_trips"), pending, target)

@@ -22,7 +22,7 @@ from farebox.functions import (
     zone_label,
 )
 from farebox.operators.quality import duplicate_report, null_counts
-from farebox.operators.relational import approx_percentiles, bounded_broadcast
+from farebox.operators.relational import approx_percentiles
 from farebox.operators.storage import list_dir, materialize, rewrite_as_files, write_by_date
 from farebox.plans import models as models_sql
 from farebox.plans.models import (
@@ -72,7 +72,7 @@ def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
     A location id matches when its text is a whole number equal to
     ``locationid``; ``''`` matches nothing.  Unknown zones are kept.
     """
-    z = bounded_broadcast(zones.select("locationid", zone_label("borough", "zone").alias("label")))
+    z = zones.select("locationid", zone_label("borough", "zone").alias("label"))
     pu = z.select(F.col("locationid").alias("_pu"), F.col("label").alias("pickup_loc"))
     do = z.select(F.col("locationid").alias("_do"), F.col("label").alias("dropoff_loc"))
     t = trips.select("tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount",
@@ -97,7 +97,7 @@ def unknown_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
                      whole_number("PULocationID").alias("_pu_id"))
     if has_null_id:
         t = t.filter(F.lit(False))
-    ids = bounded_broadcast(zones.select(F.col("locationid").alias("_pu_id")))
+    ids = zones.select(F.col("locationid").alias("_pu_id"))
     found = t.filter(F.col("_pu_id").isNotNull()).join(ids, "_pu_id", "left_anti")
     return found.select("tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount",
                         "PULocationID", "DOLocationID")
@@ -109,7 +109,7 @@ def revenue_by_pickup_zone(trips: DataFrame, zones: DataFrame, pickup_col: str,
 
     Ids sharing a zone name form one group; largest first.
     """
-    z = bounded_broadcast(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     day_trips = trips.filter(on_day(pickup_col, day)).select(
         whole_number("PULocationID").alias("locationid"), "total_amount")
     summed = day_trips.join(z, "locationid").groupBy(F.col("zone").alias("pickup_location")) \
@@ -126,7 +126,7 @@ def least_frequent_pickups(trips: DataFrame, zones: DataFrame, k: int = 10) -> D
     """
     counts = trips.groupBy("PULocationID").agg(F.count("PULocationID").alias("qty"))
     rarest = counts.orderBy(F.col("qty").asc(), F.col("PULocationID").asc_nulls_first()).limit(k)
-    z = bounded_broadcast(zones.select("locationid", "borough", "zone", "service_zone"))
+    z = zones.select("locationid", "borough", "zone", "service_zone")
     joined = rarest.join(z, whole_number(rarest["PULocationID"]) == z["locationid"])
     return joined.select("PULocationID", "qty", "borough", "zone", "service_zone")
 
@@ -182,7 +182,7 @@ def largest_tip_dropoff(trips: DataFrame, zones: DataFrame, pickup: str, pickup_
 
     Ties go to the dropoff zone name.  Both zone joins broadcast the lookup.
     """
-    z = bounded_broadcast(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     picked = trips.filter(between_days(pickup, first, last)).select(
         whole_number("PULocationID").alias("_pu"), whole_number("DOLocationID").alias("_do"), "tip_amount")
     pu = z.filter(F.col("zone") == pickup_zone).select(F.col("locationid").alias("_pu"))
@@ -417,9 +417,10 @@ def run_approx_distinct_pickups_by_day(spark: SparkSession, base_dir: str) -> Da
         F.approx_count_distinct("PULocationID", APPROX_RSD).alias("approx_pickups"))
 
 
-def run_approx_monthly_fare_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_approx_monthly_fare_percentiles(spark: SparkSession, base_dir: str,
+                                        models_dir: str | None = None) -> DataFrame:
     """Approximate p90/p95/p97 fares for every service and month."""
-    rows = priced_trips(fact_trips_from(spark, base_dir))
+    rows = priced_trips(fact_trips_from(spark, base_dir, models_dir))
     return approx_percentiles(rows, ["service_type", "trip_year", "trip_month"], "fare_amount",
                               FARE_PROBS, FARE_NAMES, accuracy=10_000)
 
@@ -478,27 +479,27 @@ def recent_trips(fact: DataFrame, as_of: str, days_back: int | None = None) -> D
         "service_type", "tripid", "pickup_datetime", "total_amount")
 
 
-def run_payment_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_payment_type_summary(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Trips and revenue per service, month and payment description."""
-    return payment_type_summary(fact_trips_from(spark, base_dir))
+    return payment_type_summary(fact_trips_from(spark, base_dir, models_dir))
 
 
-def run_monthly_zone_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_zone_revenue(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Monthly revenue mart per pickup zone and service, stored as a table."""
-    mart = monthly_zone_revenue(fact_trips_from(spark, base_dir))
+    mart = monthly_zone_revenue(fact_trips_from(spark, base_dir, models_dir))
     return materialize(mart, "monthly_zone_revenue", "table",
                        f"{work_dir(spark, 'monthly_zone_revenue')}/monthly_zone_revenue")
 
 
-def run_monthly_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_monthly_trip_counts(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Trips per month for green, yellow and for-hire services after staging."""
-    return monthly_trip_counts(fact_trips_from(spark, base_dir), dim_fhv_trips_from(spark, base_dir))
+    return monthly_trip_counts(fact_trips_from(spark, base_dir, models_dir), dim_fhv_trips_from(spark, base_dir, models_dir))
 
 
 def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020-12-31",
-                          days_back: int | None = None) -> DataFrame:
+                          days_back: int | None = None, models_dir: str | None = None) -> DataFrame:
     """Trips picked up in the last N days before 2020-12-31 (N: argument, environment, 30)."""
-    return recent_trips(fact_trips_from(spark, base_dir), as_of, days_back)
+    return recent_trips(fact_trips_from(spark, base_dir, models_dir), as_of, days_back)
 
 
 # ---------------------------------------------------------------------------

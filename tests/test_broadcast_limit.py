@@ -1,41 +1,18 @@
-"""The broadcast size check: small lookups are broadcast, large ones are not."""
+"""Zone joins follow Spark's byte limit for broadcasts and give the same rows either way."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from farebox.operators.relational import bounded_broadcast
+from farebox.plans import models
+from farebox.session import sql_conf
 from tests.test_plans import plan_of
 
 
-def _join_plan(spark, max_rows: int) -> tuple[str, int]:
-    facts = spark.range(0, 5000).select((F.col("id") % 300).alias("k"), F.col("id").alias("v"))
-    dim = spark.range(0, 300).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    joined = facts.join(bounded_broadcast(dim, max_rows=max_rows), "k")
-    return plan_of(joined), joined.count()
-
-
-def test_lookup_within_limit_is_broadcast(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan, n = _join_plan(spark, max_rows=300)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" in plan
-    assert n == 5000
-
-
-def test_lookup_over_limit_is_joined_by_shuffle(spark):
-    old_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    old_aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan, n = _join_plan(spark, max_rows=299)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_threshold)
-        spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
-    assert "BroadcastHashJoin" not in plan
-    assert "SortMergeJoin" in plan
-    assert n == 5000
+def test_zones_over_the_byte_limit_are_joined_by_shuffle(spark, sf001):
+    within = models.dim_fhv_trips_from(spark, sf001)
+    assert plan_of(within).count("BroadcastHashJoin") == 2
+    rows = within.count()
+    with sql_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                          "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        over = models.dim_fhv_trips_from(spark, sf001)
+        assert "BroadcastHashJoin" not in plan_of(over)
+        assert over.count() == rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farebox.plans import database_jobs, monthly_loads
 from farebox.sources.api import read_pages
 from farebox.sources.files import read_seed_csv, read_typed_csv
+from farebox.sources.jdbc import load_and_verify
 from tests import rows as R
 
 T = dt.datetime(2019, 12, 31, 23, 0, 0)
@@ -99,7 +100,7 @@ def test_seed_keeps_na_texts(spark):
 def test_zone_database_roundtrip(spark):
     zones = R.zones(spark, [(1, "Airfield", "Liberty Airfield", "EWR"), (264, "Unknown", "NV", "N/A"),
                             (265, "Unknown", None, "N/A"), (7, "Westhaven", "  padded ", "Boro Zone")])
-    url = database_jobs.private_database_url("test")
+    url = database_jobs.private_database_url(spark, "test")
     for _ in range(2):
         whole, known = database_jobs.zones_roundtrip(zones, url)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, zones.collect()))
@@ -178,3 +179,13 @@ def test_external_table_accepts_long_lines_and_drops_short_ones(spark):
     assert {r["source_file"] for r in rows} == {"a.csv"}
     left_out = incomplete_lines(spark, f"{folder}/*.csv", "a int, b string, c string").collect()
     assert [(r["raw_line"], r["source_file"]) for r in left_out] == [("3,only", "a.csv")]
+
+
+def test_ranges_read_every_row_once(spark):
+    url = database_jobs.private_database_url(spark, "ranges")
+    times = [T, T, T + dt.timedelta(days=1), T + dt.timedelta(seconds=1, microseconds=500_000), None, None]
+    rows = spark.createDataFrame(list(enumerate(times)), "id int, at timestamp_ntz")
+    for source in (rows, rows.where("at IS NULL"), rows.where("id < 0")):
+        back = load_and_verify(source, url, "TIMES", read_by="at", partitions=3)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, source.collect()))
+    assert load_and_verify(rows, url, "TIMES", read_by="at", partitions=3).rdd.getNumPartitions() == 3
