@@ -173,7 +173,9 @@ def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -
     """Pairs of sets from different groups that share as many prefix n-grams as the smaller key asks for.
 
     For every n-gram, sets outside its largest group are matched with all
-    others, so a group that is already joined costs nothing.
+    others, so a group that is already joined costs nothing.  Which set of a
+    pair is outside changes with the n-gram; the matches of both cases count
+    together.
     """
     marked = (entries.join(groups.select(F.col("node").alias("key"), F.col("component").alias("joined")), "key", "left")
               .withColumn("group", F.coalesce("joined", "key")).drop("joined"))
@@ -190,7 +192,8 @@ def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -
                    & (~F.col("y.outside") | (F.col("x.key") < F.col("y.key")))
                    & (100 * reachable >= PERCENT * (n + m - reachable))
                    & (F.greatest("x.level", "y.level") <= asked) & near_enough(n, m))
-            .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b")).agg(F.count("*").alias("matches"), F.first(asked).alias("asked"))
+            .groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
+            .agg(F.count("*").alias("matches"), F.first(asked).alias("asked"))
             .where("matches >= asked").select("a", "b"))
 
 

@@ -137,6 +137,16 @@ def test_similar_groups_equal_all_pairs(spark):
     assert similarity_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_matches_of_two_groups_count_together(spark):
+    held = {b"a1": range(8), b"a2": range(4), b"b1": range(8), b"b2": range(4, 8)}
+    entries = spark.createDataFrame([(key, 10, 0, 8, ngram, 1) for key, ngrams in held.items() for ngram in ngrams],
+                                    "key binary, n long, own long, asked int, ngram long, level int")
+    groups = spark.createDataFrame([(key, key[:1] + b"1") for key in held], "node binary, component binary")
+    sketches = spark.createDataFrame([(key, [0] * 16) for key in held], "key binary, sketches array<long>")
+    got = similarity_join.separate_pairs(entries, groups, sketches).collect()
+    assert [(bytes(r["a"]), bytes(r["b"])) for r in got] == [(b"a1", b"b1")]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
