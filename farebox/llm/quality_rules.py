@@ -7,8 +7,9 @@ are page furniture (menus, notices, signatures) and are removed; a document
 that loses most of its words with them is rejected.
 
 Copies must not make each other's lines look like furniture.  Equal texts of a
-host therefore count once, and only documents that have most of their words in
-lines of their own are counted at all: near copies share nearly every line.
+host therefore count once, and so does a group of near copies.  These are found
+by their word n-grams, not by the lines they share: pages under the same menu
+share most lines too, and each of them counts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.similarity_join import similar_groups
 from farebox.llm.text_scan import TextChunk, mix, sequence_hashes, text_chunks
 from farebox.session import read_table, work_dir
 
@@ -29,8 +31,6 @@ WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
 #: A line is furniture above this many documents of its host, and above this share of them.
 LINE_DOCUMENTS, LINE_SHARE = 50, 0.001
-#: A document counts for line frequencies if this share of its words is in lines found nowhere else.
-OWN_SHARE = 0.5
 #: A document is depleted if less than this share of its words remains.
 REMAINING_SHARE = 0.3
 
@@ -134,16 +134,17 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str
     profiles = spark.read.parquet(f"{path}/profiles")
 
     texts = (profiles.where("n_words > 0").withColumn("host", F.coalesce("host", F.lit("")))
-             .select("host", "text_key", "n_words", "lines").dropDuplicates(["host", "text_key"]))
-    lines = texts.select("host", "text_key", "n_words", F.inline("lines"))
-    shared = lines.groupBy("host", "line").count().where("count > 1").select("host", "line")
-    lines.join(shared, ["host", "line"]).write.parquet(f"{path}/shared-lines")
-    held = spark.read.parquet(f"{path}/shared-lines")
-
-    copies = (held.groupBy("host", "text_key").agg(F.sum("words").alias("shared"), F.first("n_words").alias("n_words"))
-              .where(F.col("shared") > (1 - OWN_SHARE) * F.col("n_words")))
+             .select("host", "text_key", "lines").dropDuplicates(["host", "text_key"]))
+    lines = texts.select("host", "text_key", F.inline("lines"))
     limits = texts.groupBy("host").agg(F.greatest(F.lit(line_documents), F.count("*") * line_share).alias("most"))
-    furniture = (held.join(copies, ["host", "text_key"], "left_anti").groupBy("host", "line").count()
+    frequent = lines.groupBy("host", "line").count().join(limits, "host").where("count > most").select("host", "line")
+    lines.join(frequent, ["host", "line"]).write.parquet(f"{path}/frequent-lines")
+    held = spark.read.parquet(f"{path}/frequent-lines")
+
+    # Only lines that are frequent with every copy counted can be so without, so only their texts are compared.
+    compared = rows.join(held.select("text_key").distinct(), "text_key", "left_semi").select(F.col("text_key").alias("text_id"), "text")
+    groups = similar_groups(compared, "text_id").select("text_key", "component_id").distinct()
+    furniture = (held.join(groups, "text_key").groupBy("host", "line").agg(F.count_distinct("component_id").alias("count"))
                  .join(limits, "host").where("count > most").select("host", "line"))
     removed = (held.join(furniture, ["host", "line"]).groupBy("host", "text_key")
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))

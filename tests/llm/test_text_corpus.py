@@ -255,6 +255,13 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()}[7] == " ".join(words(7, 40))
 
 
+def test_pages_that_are_mostly_menu_are_rejected(spark):
+    menu = "\n".join(" ".join(words(700 + k, 6)) for k in range(5))
+    docs = documents(spark, [(i, f"{menu}\n" + " ".join(words(i, 10)), "site") for i in range(70)])
+    got = quality_rules.judge_documents(docs).collect()
+    assert {(r["base_failed"], r["removed_words"], r["kept"]) for r in got} == {(False, 30, False)}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     path = work_dir(spark, "test-pipeline")
