@@ -27,8 +27,8 @@ def well_formed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return similarity_join.one_of_each_group(docs)
+    """One document of each group of near copies, which share at least 80% of their 5-word n-grams."""
+    return similarity_join.one_of_each_group(docs, words=5, percent=80)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

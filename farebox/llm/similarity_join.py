@@ -25,6 +25,7 @@ from farebox.llm.components import connected_components
 from farebox.llm.text_scan import TextChunk, mix, sequence_hashes, text_chunks
 from farebox.session import read_table, work_dir
 
+#: Words in an n-gram, and the least share of n-grams that linked sets have in common, unless a caller says otherwise.
 WORDS, PERCENT = 4, 85
 #: Largest number of shared n-grams that a prefix may ask for, and the cost of comparing two sets against that of one match.
 LEVELS, COMPARE_COST = 8, 20.0
@@ -34,9 +35,9 @@ SKETCHES, SKETCH_WORDS = 2, 8
 FIRST_PASS_STEP = 20
 
 
-def least_overlap(size):
+def least_overlap(size, percent: int = PERCENT):
     """The least overlap of a linked pair that has a set of ``size``."""
-    return -(-PERCENT * size // 100)
+    return -(-percent * size // 100)
 
 
 def first_pass_matches(size):
@@ -71,7 +72,7 @@ def set_sketches(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def read_sets(docs: DataFrame, prefix_only: bool) -> DataFrame:
+def read_sets(docs: DataFrame, prefix_only: bool, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The n-gram sets of ``id``, ``text_key`` and ``text``.
 
     Adds ``n``, ``key``, ``ngrams`` (all, or the first pass's prefix) and
@@ -81,9 +82,9 @@ def read_sets(docs: DataFrame, prefix_only: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(2), lower=True):
-                sets = ngram_sets(chunk)
+                sets = ngram_sets(chunk, words)
                 sizes = np.array([len(s) for s in sets])
-                kept = sizes - least_overlap(sizes) + first_pass_matches(sizes) if prefix_only else sizes
+                kept = sizes - least_overlap(sizes, percent) + first_pass_matches(sizes) if prefix_only else sizes
                 held = [s[:k] for s, k in zip(sets, kept.tolist(), strict=True)]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in held])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -98,15 +99,15 @@ def read_sets(docs: DataFrame, prefix_only: bool) -> DataFrame:
         run, f"id {kind}, text_key binary, n long, key binary, ngrams array<long>, sketches array<long>")
 
 
-def _least_overlap(size: Column) -> Column:
-    return F.ceil(size * PERCENT / 100)
+def _least_overlap(size: Column, percent: int) -> Column:
+    return F.ceil(size * percent / 100)
 
 
 def _short(key: str) -> Column:
     return F.xxhash64(key)
 
 
-def possible_sets(sets: DataFrame) -> DataFrame:
+def possible_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Keys of sets that share enough of their prefix with other sets to link with any."""
     prefixes = sets.where("n > 0 AND id IS NOT NULL").select(_short("key").alias("short"), F.explode("ngrams").alias("ngram"))
     shared = (prefixes.groupBy("ngram").agg(F.min("short").alias("low"), F.max("short").alias("high"))
@@ -114,10 +115,10 @@ def possible_sets(sets: DataFrame) -> DataFrame:
     matches = prefixes.join(shared, "ngram").groupBy("short").agg(F.count("*").alias("matches"))
     return (sets.where("n > 0 AND id IS NOT NULL").groupBy("key").agg(F.min("n").alias("n"), F.min("id").alias("id"))
             .withColumn("short", _short("key")).join(matches, "short")
-            .where(F.col("matches") >= 1 + F.floor(_least_overlap(F.col("n")) / FIRST_PASS_STEP)).select("key", "id"))
+            .where(F.col("matches") >= 1 + F.floor(_least_overlap(F.col("n"), percent) / FIRST_PASS_STEP)).select("key", "id"))
 
 
-def prefix_entries(sets: DataFrame) -> DataFrame:
+def prefix_entries(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The adaptive prefixes of ``key``, ``n`` and ``ngrams``: a row for each n-gram that other sets have too.
 
     ``own`` counts n-grams found in no other set, ``asked`` is the number of
@@ -129,13 +130,13 @@ def prefix_entries(sets: DataFrame) -> DataFrame:
     ordered = (ngrams.join(shared, "ngram").groupBy("key", "n")
                .agg(F.array_sort(F.collect_list(F.struct("sets", "ngram"))).alias("shared"))
                .withColumn("own", F.col("n") - F.size("shared"))
-               .withColumn("free", F.col("n") - _least_overlap(F.col("n")) - F.col("own")).where("free >= 0"))
+               .withColumn("free", F.col("n") - _least_overlap(F.col("n"), percent) - F.col("own")).where("free >= 0"))
 
     def cost(level: Column) -> Column:
         met = F.aggregate(F.slice("shared", F.lit(1), (F.col("free") + level).cast("int")), F.lit(0.0), lambda s, x: s + x["sets"])
         return F.struct((met * (1 + COMPARE_COST / level)).alias("cost"), level.alias("level"))
 
-    levels = F.sequence(F.lit(1), F.least(F.lit(LEVELS), _least_overlap(F.col("n"))).cast("int"))
+    levels = F.sequence(F.lit(1), F.least(F.lit(LEVELS), _least_overlap(F.col("n"), percent)).cast("int"))
     return (ordered.withColumn("asked", F.array_min(F.transform(levels, cost))["level"])
             .select("key", "n", "own", "free", "asked", F.posexplode(
                 F.slice("shared", F.lit(1), (F.col("free") + LEVELS).cast("int"))).alias("at", "entry"))
@@ -143,13 +144,13 @@ def prefix_entries(sets: DataFrame) -> DataFrame:
                     F.greatest(F.lit(1), F.col("at") + 1 - F.col("free")).alias("level")))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets overlap enough."""
     left = sets.select(F.col("key").alias("a"), F.col("ngrams").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("ngrams").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b"))
+            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
 def central_pairs(entries: DataFrame) -> DataFrame:
@@ -159,17 +160,17 @@ def central_pairs(entries: DataFrame) -> DataFrame:
     return met.groupBy("key").agg(F.max(F.struct("count", "centre"))["centre"].alias("b")).withColumnRenamed("key", "a")
 
 
-def near_enough(n: Column, m: Column) -> Column:
+def near_enough(n: Column, m: Column, percent: int = PERCENT) -> Column:
     """Whether the sketches of sets ``x`` and ``y``, of sizes ``n`` and ``m``, allow a link."""
     fits = F.lit(True)
     for i in range(SKETCHES):
         words = range(i * SKETCH_WORDS, (i + 1) * SKETCH_WORDS)
         apart = sum(F.bit_count(F.col("x.sketches")[w].bitwiseXOR(F.col("y.sketches")[w])) for w in words)
-        fits &= (100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)
+        fits &= (100 + percent) * apart <= (100 - percent) * (n + m)
     return fits
 
 
-def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs of sets from different groups that share as many prefix n-grams as the smaller key asks for.
 
     For every n-gram, sets outside its largest group are matched with all
@@ -190,16 +191,20 @@ def separate_pairs(entries: DataFrame, groups: DataFrame, sketches: DataFrame) -
     reachable = F.least(n - F.col("x.own"), m - F.col("y.own"), n, m)
     return (x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.group") != F.col("y.group"))
                    & (~F.col("y.outside") | (F.col("x.key") < F.col("y.key")))
-                   & (100 * reachable >= PERCENT * (n + m - reachable))
-                   & (F.greatest("x.level", "y.level") <= asked) & near_enough(n, m))
+                   & (100 * reachable >= percent * (n + m - reachable))
+                   & (F.greatest("x.level", "y.level") <= asked) & near_enough(n, m, percent))
             .groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .agg(F.count("*").alias("matches"), F.first(asked).alias("asked"))
             .where("matches >= asked").select("a", "b"))
 
 
-def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
+    Two documents link if at least ``percent`` of their n-grams of ``words``
+    words are common to both (Jaccard).
+
     Returns the id column, ``text_key`` (MD5 of the text), ``n_shingles`` (size
     of its set) and ``component_id``, the smallest id of the group.  Texts
     without words, null ones included, have an empty set and stand alone.
@@ -215,14 +220,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     texts = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(F.coalesce(text_column, F.lit("")).cast("binary"))).alias("text_key"),
                         F.col(text_column).alias("text"))
-    all_sets = stored(read_sets(texts, prefix_only=True), "prefixes")
-    possible = stored(possible_sets(all_sets), "possible")
-    chosen = read_sets(texts.join(possible.select("id").distinct(), "id"), prefix_only=False)
+    all_sets = stored(read_sets(texts, True, words, percent), "prefixes")
+    possible = stored(possible_sets(all_sets, percent), "possible")
+    chosen = read_sets(texts.join(possible.select("id").distinct(), "id"), False, words, percent)
     sets = stored(chosen.join(possible.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "ngrams", "sketches"), "sets")
-    entries = stored(prefix_entries(sets), "entries")
-    near_centres = stored(linked(central_pairs(entries), sets), "central-links")
+    entries = stored(prefix_entries(sets, percent), "entries")
+    near_centres = stored(linked(central_pairs(entries), sets, percent), "central-links")
     groups = connected_components(near_centres)
-    others = linked(separate_pairs(entries, groups, sets), sets)
+    others = linked(separate_pairs(entries, groups, sets, percent), sets, percent)
     groups = connected_components(near_centres.union(others))
 
     grouped = (all_sets.select("id", "text_key", "n", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -233,9 +238,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents of ``docs`` with the smallest id of their group; texts without words or id all stay."""
-    groups = similar_groups(docs, id_column, text_column)
+    groups = similar_groups(docs, id_column, text_column, words, percent)
     first = (groups.where(F.col("component_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("component_id")
              .agg(F.min(F.struct(id_column, "text_key")).alias("first")).select("first.*"))
     alone = groups.where(F.col("component_id").isNull() | (F.col("n_shingles") == 0)).select(id_column, "text_key").distinct()

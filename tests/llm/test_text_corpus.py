@@ -262,6 +262,13 @@ def test_pages_that_are_mostly_menu_are_rejected(spark):
     assert {(r["base_failed"], r["removed_words"], r["kept"]) for r in got} == {(False, 30, False)}
 
 
+def test_pipeline_drops_copies_with_added_words(spark):
+    base = words(50, 400)
+    docs = documents(spark, [(1, " ".join(base), "s"), (2, " ".join(base + words(51, 72)), "s"), (3, " ".join(base + words(52, 90)), "s"),
+                             (4, " ".join(base + words(53, 120)), "s")])
+    assert {r["doc_id"] for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {1, 4}
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     path = work_dir(spark, "test-pipeline")
