@@ -5,6 +5,9 @@ words.  The mix consists of shards of a fixed number of slots.  Each shard
 draws from a multinomial how many slots a source gets; the source's slots are
 numbered through all shards, and a pseudorandom permutation of its blocks turns
 slot numbers into blocks, so a block comes again only after all others came.
+
+All this is settled on word counts.  Then each text is cut once where its blocks
+begin, and the pieces go to the slots that they fill.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ STRETCH_ROWS = 20_000
 PERMUTATION_ROUNDS = 16
 #: Slots of the mix that one task fills.
 TASK_SLOTS = 100_000
+#: A word with the white space behind it.
+_WORD = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"
 #: Sources are configuration: each has a weight. More than this many are refused.
 MOST_SOURCES = 10_000
 
@@ -73,13 +78,20 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index.cast("long"), swap)
 
 
+def cut_text(text: Column, start: Column) -> Column:
+    """The pieces of a text whose first word is word ``start`` of its source, one for each block that it reaches."""
+    first = (F.lit(BLOCK_WORDS) - start % BLOCK_WORDS).cast("string")
+    pattern = F.concat(F.lit(rf"^[\x20\x09-\x0D]*+{_WORD}{{1,"), first, F.lit(f"}}+|{_WORD}{{1,{BLOCK_WORDS}}}+"))
+    return F.regexp_extract_all(text, pattern, F.lit(0))
+
+
 def place_blocks(rows: DataFrame, stretches: int) -> DataFrame:
     """Give every text its first word's position in its source (``start``).
 
     Texts are dealt to stretches by hash, so no source, however large, is
     numbered by one task.
     """
-    own = Window.partitionBy("source", "stretch").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source", "stretch").orderBy("id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     dealt = rows.withColumn("stretch", F.pmod(F.xxhash64("id", "size"), F.lit(stretches)))
     placed = dealt.withColumn("inner", F.coalesce(F.sum("size").over(own), F.lit(0)))
     ahead = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,22 +136,25 @@ def draw_blocks(spark: SparkSession, sources: list[Source], seed: int) -> DataFr
                                 F.xxhash64("source", F.lit(seed))).alias("block"))
 
 
-def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int = 0, id_column: str = "doc_id",
-                source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """Mix the sources of ``docs`` by weight into as many words as they hold together.
+def _text_marks(id_column: str, source_column: str, text_column: str) -> list[Column]:
+    """Two columns that tell texts apart, except for repeated rows."""
+    return [F.xxhash64(id_column, source_column).alias("mark"),
+            F.unhex(F.md5(F.coalesce(text_column, F.lit("")).cast("binary"))).alias("text_key")]
 
-    ``weight`` takes a source's place in code point order (null last) and its
-    name.  No source is repeated more than three times.  Returns one row per
-    text: the id column, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (words that its source is to have in the mix) and ``taken`` (words
-    of this text in the mix, repeats counted).  Texts without words take part
-    with size 0; repeated rows each have their own place; null ids are allowed.
+
+def plan_mix(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int, id_column: str, source_column: str,
+             text_column: str) -> tuple[DataFrame, DataFrame]:
+    """Where every text lies in its source, and the slots of each block that it reaches.
+
+    Returns the texts (``start`` is the first word's position) and, for texts
+    with words, a row per block with the words ``held`` in it and its ``slots``
+    (null if the mix leaves the block out).
     """
     spark = docs.sparkSession
-    path = f"{work_dir(spark, 'mix')}/sizes"
-    docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("name"),
-                count_words(F.col(text_column)).alias("size")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    path = work_dir(spark, "mix")
+    docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("name"), count_words(F.col(text_column)).alias("size"),
+                *_text_marks(id_column, source_column, text_column)).write.parquet(f"{path}/sizes")
+    rows = spark.read.parquet(f"{path}/sizes")
     totals = rows.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources")
@@ -148,25 +163,75 @@ def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], see
     sources = [Source(r["name"], r["size"], t, -(-r["size"] // BLOCK_WORDS)) for r, t in zip(totals, targets, strict=True)]
     table = spark.createDataFrame([(i, s.name, s.size, s.target) for i, s in enumerate(sources)],
                                   "source int, name string, source_size long, target double")
-    numbered = rows.join(F.broadcast(table), rows["name"].eqNullSafe(table["name"])).select("id", table["name"], "source", "size", "source_size", "target")
-    result = ["id", "name", "size", "source_size", "target"]
-    if not any(s.size for s in sources):
-        mixed = numbered.select(*result, F.lit(0).cast("long").alias("taken"))
+    numbered = (rows.join(F.broadcast(table), rows["name"].eqNullSafe(table["name"]))
+                .select("id", table["name"], "source", "size", "source_size", "target", "mark", "text_key"))
+    stretches = max(1, max((r["rows"] for r in totals), default=0) // STRETCH_ROWS)
+    place_blocks(numbered, stretches).write.parquet(f"{path}/placed")
+    placed = spark.read.parquet(f"{path}/placed")
+
+    # Stored, so that Spark knows the size of what it joins.
+    if any(s.size for s in sources):
+        order = Window.partitionBy("shard").orderBy(F.xxhash64("source", "slot", F.lit(seed)), "source", "slot")
+        slots = draw_blocks(spark, sources, seed).withColumn("position", F.row_number().over(order) - 1)
     else:
-        stretches = max(1, max(r["rows"] for r in totals) // STRETCH_ROWS)
-        placed = place_blocks(numbered, stretches)
-        # Stored, so that Spark knows the size of what it joins.
-        (draw_blocks(spark, sources, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-         .write.parquet(f"{path}-drawn"))
-        times = spark.read.parquet(f"{path}-drawn")
-        end = F.col("start") + F.col("size")
-        parts = placed.where("size > 0").select("*", F.explode(F.sequence(
-            F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
-        held = F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-        taken = (parts.withColumn("held", held).join(times, ["source", "block"], "left")
-                 .groupBy("source", "start", *result).agg(F.sum(F.col("held") * F.coalesce("times", F.lit(0))).alias("taken")))
-        mixed = taken.select(*result, "taken").unionByName(
-            numbered.where("size = 0").select(*result, F.lit(0).cast("long").alias("taken")))
+        slots = spark.createDataFrame([], "shard long, source int, slot long, block long, position int")
+    (slots.groupBy("source", "block").agg(F.collect_list(F.struct("shard", "position")).alias("slots"))
+     .write.parquet(f"{path}/drawn"))
+    end = F.col("start") + F.col("size")
+    parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(
+        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
+    held = F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
+    return placed, parts.withColumn("held", held).join(spark.read.parquet(f"{path}/drawn"), ["source", "block"], "left")
+
+
+def write_shards(docs: DataFrame, parts: DataFrame, path: str, id_column: str, source_column: str, text_column: str) -> None:
+    """Cut the texts into blocks and write these to their slots.
+
+    A row is a slot: ``shard``, ``position`` in it, ``source`` (index), ``name``,
+    ``text`` and ``parts``, which has the ``start`` and ``words`` of each text in
+    the block.  A shard lies in one file, in order.  Texts keep their white
+    space; a line break parts two texts.
+    """
+    wanted = (parts.groupBy("mark", "text_key", "source", "name", "start")
+              .agg(F.array_sort(F.collect_list(F.struct("block", "slots")))["slots"].alias("slots")))
+    texts = (docs.select(*_text_marks(id_column, source_column, text_column), F.col(text_column).alias("text"))
+             .dropDuplicates(["mark", "text_key"]))
+    pieces = (texts.join(wanted, ["mark", "text_key"]).withColumn("pieces", cut_text(F.col("text"), F.col("start")))
+              .select("source", "name", "start", F.inline(F.arrays_zip("pieces", "slots")).alias("piece", "slots"))
+              .where("slots IS NOT NULL").withColumn("words", count_words(F.col("piece")))
+              .select("source", "name", "start", "words", "piece", F.inline("slots")))
+    (pieces.repartition("shard").groupBy("shard", "position", "source", "name")
+     .agg(F.array_sort(F.collect_list(F.struct("start", "words", "piece"))).alias("all"))
+     .select("shard", "position", "source", "name", F.array_join("all.piece", "\n").alias("text"),
+             F.arrays_zip(F.col("all.start").alias("start"), F.col("all.words").alias("words")).alias("parts"))
+     .sortWithinPartitions("shard", "position").write.parquet(path))
+
+
+def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int = 0, id_column: str = "doc_id",
+                source_column: str = "source", text_column: str = "text", shards_path: str | None = None) -> DataFrame:
+    """Mix the sources of ``docs`` by weight into as many words as they hold together.
+
+    The shards are written to ``shards_path``, a new folder (by default one in
+    the shared work folder); see :func:`write_shards`.
+
+    ``weight`` takes a source's place in code point order (null last) and its
+    name.  No source is repeated more than three times.  Returns one row per
+    text: the id column, ``source``, ``size`` (words), ``source_size``,
+    ``target`` (words that its source is to have in the mix) and ``taken`` (words
+    of this text in the written shards, repeats counted).  Texts without words
+    take part with size 0; repeated rows each have their own place; null ids are
+    allowed.
+    """
+    spark = docs.sparkSession
+    path = shards_path or f"{work_dir(spark, 'mix')}/shards"
+    placed, parts = plan_mix(docs, weight, seed, id_column, source_column, text_column)
+    write_shards(docs, parts, path, id_column, source_column, text_column)
+    written = (spark.read.parquet(path).select("source", F.inline("parts")).groupBy("source", "start")
+               .agg(F.sum("words").alias("taken")))
+    result = ["id", "name", "size", "source_size", "target"]
+    mixed = (placed.where("size > 0").join(written, ["source", "start"], "left")
+             .select(*result, F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+             .unionByName(placed.where("size = 0").select(*result, F.lit(0).cast("long").alias("taken"))))
     return mixed.withColumnsRenamed({"id": id_column, "name": "source"})
 
 
@@ -174,11 +239,14 @@ def repeat_to_targets(docs: DataFrame, weight: Callable[[int, str | None], float
                       source_column: str = "source", text_column: str = "text") -> DataFrame:
     """Whole documents in the proportions of the mix; columns unchanged.
 
-    A document comes as often as the mix takes its words on average; a fraction
-    is rounded up or down by a hash, so that sources still meet their targets.
-    Documents without words are left out.
+    A document comes as often as the mix would take its words on average; a
+    fraction is rounded up or down by a hash, so that sources still meet their
+    targets.  Documents without words are left out.
     """
-    mixed = mix_sources(docs, weight, seed, id_column, source_column, text_column).where("taken > 0")
+    _, parts = plan_mix(docs, weight, seed, id_column, source_column, text_column)
+    taken = F.sum(F.col("held") * F.coalesce(F.array_size("slots"), F.lit(0)))
+    mixed = (parts.groupBy("source", "start", "id", "name", "size").agg(taken.alias("taken")).where("taken > 0")
+             .select(F.col("id").alias(id_column), F.col("name").alias("source"), "size", "taken"))
     share = F.col("taken") / F.col("size")
     chance = F.pmod(F.xxhash64(id_column, "source", "size", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     times = (mixed.withColumn("times", F.floor(share + chance).cast("int"))

@@ -195,6 +195,21 @@ def test_mixing_meets_targets(spark):
     assert index.distinct().count() == 1000 and index.agg(F.min("p"), F.max("p")).first()[:] == (0, 999)
 
 
+def test_shards_hold_the_words_of_their_blocks(spark):
+    texts = {i: f" {'  '.join(words(i, 20 + 37 * i % 400))}\n" for i in range(60)}
+    docs = documents(spark, [*((i, t, f"s{i % 2}") for i, t in texts.items()), (0, texts[0], "s0"), (99, None, "s0")])
+    path = f"{work_dir(spark, 'test-mix')}/shards"
+    taken = mixing.mix_sources(docs, mixing.one_two_three, shards_path=path).collect()
+    rows = spark.read.parquet(path).collect()
+    assert len({(r["shard"], r["position"]) for r in rows}) == len(rows)
+    assert sum(len(r["text"].split()) for r in rows) == sum(r["taken"] for r in taken) > 0
+    for name in ("s0", "s1"):
+        own = sorted((i, t) for i, t in [*texts.items(), (0, texts[0])] if f"s{i % 2}" == name)
+        packed = [w for _, t in own for w in t.split()]
+        blocks = {tuple(packed[k:k + 128]) for k in range(0, len(packed), 128)}
+        assert {tuple(r["text"].split()) for r in rows if r["name"] == name} <= blocks
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.fill_targets([100, 100, 1000], [1, 2, 3]) == [300 * 0 + 225.0, 300.0, 675.0]
 
