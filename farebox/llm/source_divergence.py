@@ -72,17 +72,17 @@ def _pair_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
     pairs = one.join(other, "lang").where("a != b")
     levels = shares.groupBy("lang", F.col("source").alias("a"), "share").agg(F.count("*").alias("held"))
     own = (pairs.join(levels, ["lang", "a"]).groupBy("lang", "a", "b")
-           .agg(F.expr("sum(held * (abs(share - absent_b) - abs(absent_a - absent_b)))").alias("own")))
+           .agg(F.expr("sum(held * (abs(share - absent_b) - abs(absent_a - absent_b)))").alias("value")))
     left = shares.select("lang", "entry", F.col("source").alias("a"), F.col("share").alias("share_a"), F.col("absent").alias("absent_a"))
     right = shares.select("entry", F.col("source").alias("b"), F.col("share").alias("share_b"), F.col("absent").alias("absent_b"))
     both = (left.join(right, "entry").where("a < b").groupBy("lang", "a", "b").agg(F.expr(
-        "sum(abs(share_a - share_b) - abs(share_a - absent_b) - abs(absent_a - share_b) + abs(absent_a - absent_b))").alias("both")))
-    swapped = own.select("lang", F.col("a").alias("b"), F.col("b").alias("a"), F.col("own").alias("others"))
-    mirrored = both.unionByName(both.select("lang", F.col("a").alias("b"), F.col("b").alias("a"), "both"))
-    value = F.expr("coalesce(terms * abs(absent_a - absent_b), 0) + coalesce(own, 0) + coalesce(others, 0) + coalesce(both, 0)")
-    return (pairs.join(own, ["lang", "a", "b"], "left").join(swapped, ["lang", "a", "b"], "left")
-            .join(mirrored, ["lang", "a", "b"], "left")
-            .select("lang", F.col("a").alias("source"), F.col("b").alias("item"), value.alias("value")))
+        "sum(abs(share_a - share_b) - abs(share_a - absent_b) - abs(absent_a - share_b) + abs(absent_a - absent_b))").alias("value")))
+    start = pairs.select("lang", F.col("a").alias("source"), F.col("b").alias("item"),
+                         F.expr("coalesce(terms * abs(absent_a - absent_b), 0)").alias("value"))
+    # Corrections hold for both directions of a pair.
+    corrections = own.unionByName(both).select("lang", F.explode(F.expr("array(struct(a AS one, b AS other), struct(b AS one, a AS other))")).alias("pair"), "value")
+    return (start.unionByName(corrections.select("lang", F.col("pair.one").alias("source"), F.col("pair.other").alias("item"), "value"))
+            .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
 
 def compare_sources(docs: DataFrame, lang_column: str = "lang", source_column: str = "source", text_column: str = "text",
