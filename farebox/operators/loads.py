@@ -6,9 +6,10 @@ result is appended or written as a new table version.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import latest_row_per_key
@@ -25,6 +26,39 @@ def insert_new(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return batch.join(target.select(*keys), list(keys), "left_anti")
 
 
+#: Beyond this many separate runs of days, one range from the first to the last is used.
+MOST_RANGES = 200
+
+
+def day_ranges(batch: DataFrame, column: str) -> list[tuple]:
+    """First and last day of each run of consecutive days in ``column``.
+
+    Only the runs reach the Spark driver.  A month's file gives a few: the month
+    itself and one for each stray date.
+    """
+    days = batch.select(F.to_date(column).alias("day")).where("day IS NOT NULL").distinct()
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    runs = days.withColumn("run", run).groupBy("run").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    found = sorted((r["first"], r["last"]) for r in runs.collect())
+    return found if len(found) <= MOST_RANGES else [(found[0][0], found[-1][1])]
+
+
+def on_days(target: DataFrame, ranges: Sequence[tuple], columns: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` whose date or time columns lie in one of the day ranges, or are null.
+
+    The conditions are plain ranges, so a scan skips the partitions and row
+    groups between them.
+    """
+    for c in columns:
+        inside = F.col(c).isNull()
+        kind = target.schema[c].dataType
+        for first, last in ranges:
+            after = F.lit(last + dt.timedelta(days=1)).cast(kind)
+            inside |= (F.col(c) >= F.lit(first).cast(kind)) & (F.col(c) < after)
+        target = target.where(inside)
+    return target
+
+
 def earliest_source_rows(df: DataFrame, key: str, source_col: str) -> DataFrame:
     """Rows whose ``source_col`` is the smallest among rows sharing ``key``.
 

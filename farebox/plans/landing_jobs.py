@@ -3,12 +3,16 @@ tables and paged API resources.  Each takes the delivered input's location."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
 from farebox.sources.api import land_records, read_pages
 from farebox.sources.files import external_csv_table, read_typed_csv, source_file_name
+from farebox.sources.untyped_csv import UntypedCsvTable
 from farebox.session import work_dir
 
 
@@ -53,3 +57,17 @@ def land_issue_records(spark: SparkSession, url: str, paginator: str = "page_num
     """
     pages = read_pages(spark, url, paginator=paginator, token=token)
     return land_records(spark, pages, f"{work_dir(spark, 'issue_records')}/issues")
+
+
+def land_untyped(spark: SparkSession, deliveries: Mapping[str, str], root: str) -> DataFrame:
+    """Load CSV folders without a declared schema into typed tables under ``root``, and report their columns.
+
+    Returns ``source``, ``column_name``, ``inferred_type`` and ``filled_values``
+    for every column of every source.
+    """
+    reports = []
+    for source, path in deliveries.items():
+        table = UntypedCsvTable(spark, f"{root}/{source}")
+        table.load(path)
+        reports.append(table.columns().select(F.lit(source).alias("source"), "column_name", "inferred_type", "filled_values"))
+    return reduce(DataFrame.unionByName, reports)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import fingerprint_binary, fingerprint_hex
-from farebox.operators.loads import earliest_source_rows, insert_new
+from farebox.operators.loads import day_ranges, earliest_source_rows, insert_new, on_days
 from farebox.operators.quality import reconcile_counts
 from farebox.operators.storage import (
     VersionedTable,
@@ -68,22 +68,6 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
-def near_pickups(target: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``target`` that can match ``batch``: within its range in every column, or null there.
-
-    Two values per column reach the driver, whatever the batch holds.  The
-    ranges let the scan skip partitions and row groups.
-    """
-    ends = batch.agg(*[f(c) for c in columns for f in (F.min, F.max)]).first()
-    for c, low, high in zip(columns, ends[::2], ends[1::2], strict=True):
-        inside = F.col(c).isNull()
-        if low is not None:
-            kind = target.schema[c].dataType
-            inside |= F.col(c).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        target = target.where(inside)
-    return target
-
-
 class MonthlyLoader:
     """Insert-only monthly loads into a trip table.
 
@@ -154,7 +138,8 @@ class MonthlyLoader:
         batch = self.spark.read.parquet(replace_table(staged, self.staging))
         # Rows with equal fingerprints have the same pickup time, null or not.
         columns = [self.pickup, *([self.partition_col] if self.partition_col else [])]
-        new = insert_new(near_pickups(self._target(), batch, columns), batch, ["unique_row_id"])
+        near = on_days(self._target(), day_ranges(batch, self.pickup), columns)
+        new = insert_new(near, batch, ["unique_row_id"])
         if self.partition_col:
             # Few files per date, and a hot date still split across tasks.
             new = new.hint("rebalance", self.partition_col)
