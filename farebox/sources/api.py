@@ -30,6 +30,7 @@ import urllib.error
 import urllib.request
 from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -184,6 +185,28 @@ def read_pages(spark: SparkSession, url: str, paginator: str = "page_number", to
     return reader.load()
 
 
+def fetch_resources(resources: DataFrame, url: str, token: str | None = None, tasks: int = 8,
+                    timeout: float = 60) -> DataFrame:
+    """All pages of every resource: ``resource``, ``page`` and the page's JSON text ``body``.
+
+    ``url`` has the places ``{resource}`` and ``{page}``.  Resources are dealt
+    over ``tasks`` tasks; each is read from page 1 until a page is empty or
+    missing.  An answer that holds no list of records ends the read
+    with an error.  Land the result before using it.
+    """
+
+    def fetch(batches):
+        for batch in batches:
+            for resource in batch.column(0).to_pylist():
+                for page in itertools.count(1):
+                    answer, _ = fetch_page(url.format(resource=resource, page=page), token, timeout=timeout)
+                    if not answer or not page_records(answer, None):
+                        break
+                    yield pa.RecordBatch.from_pylist([{"resource": resource, "page": page, "body": json.dumps(answer)}])
+
+    return resources.select("resource").repartition(tasks).mapInArrow(fetch, "resource string, page long, body string")
+
+
 def snake_case(name: str) -> str:
     """``CreatedAt``, ``created-at`` and ``Created At`` all become ``created_at``."""
     s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
