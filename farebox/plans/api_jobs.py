@@ -2,8 +2,9 @@
 
 Issues are merged by primary key ``id`` and comments by their own ``id``; per
 key the record with the greatest ``updated_at`` wins, so landing a page twice
-or reloading the same records changes nothing.  Tables are versioned Parquet
-folders and the cursor of the incremental load is kept beside them.
+or reloading the same records changes nothing.  Tables hold a file per merge
+with the rows that it changed, and the cursor of the incremental load is kept
+beside them.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from farebox.operators.loads import changed_since, next_cursor, upsert_latest
+from farebox.operators.change_table import ChangeTable
+from farebox.operators.loads import changed_since, next_cursor
 from farebox.operators.storage import VersionedTable
 from farebox.session import read_table, work_dir
 
@@ -40,9 +41,14 @@ class CursorStore:
         self.table.commit(self.table.spark.createDataFrame([(value,)], "cursor timestamp_ntz"))
 
 
-def incremental_issue_load(records: DataFrame, table: VersionedTable, cursor: CursorStore,
+def merged_table(rows: DataFrame, path: str) -> ChangeTable:
+    """The table at ``path`` that holds the latest version of such rows by ``id``; a merge writes only what changes."""
+    return ChangeTable(rows.sparkSession, path, ["id"], rows.schema)
+
+
+def incremental_issue_load(records: DataFrame, path: str, cursor: CursorStore,
                            as_of: dt.datetime, days_back: int = 30, state: str = "open") -> DataFrame:
-    """Load ``state`` issues updated at or after the cursor; merge by ``id``.
+    """Load ``state`` issues updated at or after the cursor into the table at ``path``; merge by ``id``.
 
     The first run's cursor is ``as_of`` minus ``days_back`` days; afterwards it
     is the largest ``updated_at`` stored.
@@ -50,31 +56,29 @@ def incremental_issue_load(records: DataFrame, table: VersionedTable, cursor: Cu
     start = cursor.get(as_of - dt.timedelta(days=days_back))
     batch = changed_since(records.filter(F.col("state") == state), "updated_at", start) \
         .select(*ISSUE_COLUMNS)
-    schema: StructType = batch.schema
-    merged = upsert_latest(table.read(schema), batch, ["id"], ["updated_at"])
-    table.commit(merged)
+    table = merged_table(batch, path)
+    table.upsert(batch, ["updated_at"])
     stored = table.read()
     cursor.put(next_cursor(stored, "updated_at") or start)
     return stored
 
 
-def child_load(children: DataFrame, parents: DataFrame, table: VersionedTable,
+def child_load(children: DataFrame, parents: DataFrame, path: str,
                parent_key: str = "_issues_id") -> DataFrame:
-    """Load the children of the stored parents, merged by child ``id``."""
+    """Load the children of the stored parents into the table at ``path``, merged by child ``id``."""
     owned = children.join(parents.select(F.col("id").alias(parent_key)).distinct(), parent_key,
                           "left_semi").select(*COMMENT_COLUMNS)
-    merged = upsert_latest(table.read(owned.schema), owned, ["id"], ["updated_at"])
-    table.commit(merged)
+    table = merged_table(owned, path)
+    table.upsert(owned, ["updated_at"])
     return table.read()
 
 
 AS_OF = dt.datetime(2021, 1, 1)
 
 
-def _issue_tables(spark: SparkSession, root: str | None):
+def _issue_tables(spark: SparkSession, root: str | None) -> tuple[str, CursorStore, str]:
     root = root or work_dir(spark, "issues")
-    return (VersionedTable(spark, f"{root}/issues"), CursorStore(spark, f"{root}/_cursor_issues"),
-            VersionedTable(spark, f"{root}/comments"))
+    return f"{root}/issues", CursorStore(spark, f"{root}/_cursor_issues"), f"{root}/comments"
 
 
 def run_issues_incremental_merge(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

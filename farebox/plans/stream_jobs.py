@@ -3,10 +3,10 @@
 The messages are delivered to a topic folder in arrival order, by default in
 two deliveries split at ``2019-10-15``; the job is started with a checkpoint,
 drained, stopped, and restarted from the same checkpoint for the next
-delivery, exactly as a scheduled or restarted production job would run.  Each
-run uses the ``availableNow`` trigger; in continuous operation pass a
-processing-time trigger (``{"processingTime": "10 seconds"}``), which also sets
-how often progress is checkpointed.
+delivery, exactly as a scheduled or restarted production job would run.  Jobs
+with an interval run continuously, with a micro-batch and a checkpoint that
+often, and are stopped once all messages are in; reports on top of them use the
+``availableNow`` trigger, which gives the same tables without waiting.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.session import read_table, sql_conf, work_dir
 from farebox.sources.topics import land_messages, read_landed_topic
@@ -31,13 +32,18 @@ from farebox.streaming.jobs import (
     trip_values,
     tumbling_counts,
 )
-from farebox.streaming.sinks import UpsertSink, run_to_end, start_append
+from farebox.streaming.sinks import UpsertSink, drain, run_to_end, start_append
 
 TRIP_TOPIC = "green-trips"
 LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 TEST_TOPIC = "test-topic"
 RESTART_AT = "2019-10-15 00:00:00"
 
+# How often a continuous job runs a micro-batch and checkpoints its progress.
+APPEND_EVERY = "10 seconds"
+TUMBLING_EVERY = "10 seconds"
+SESSIONS_EVERY = "30 seconds"
+
 
 def deliveries(messages: DataFrame, split_at: Sequence[str] = (RESTART_AT,)) -> list[DataFrame]:
     """The messages cut into consecutive deliveries at the given arrival times."""
@@ -56,17 +62,19 @@ def deliveries(messages: DataFrame, split_at: Sequence[str] = (RESTART_AT,)) ->
 
 
 def replay(spark: SparkSession, base_dir: str, root: str,
-           start: Callable[[str], list], split_at: Sequence[str] = (RESTART_AT,)) -> None:
-    """Deliver the messages in parts; after each, run the job to the end.
+           start: Callable[[str], list], split_at: Sequence[str] = (RESTART_AT,),
+           finish: Callable[[StreamingQuery], None] = run_to_end) -> None:
+    """Deliver the messages in parts; after each, run the job until all are in.
 
     ``start(landing_dir)`` starts the job's streaming queries on the topic
     folder and returns them; their checkpoints carry over between runs.
+    ``finish`` waits for one of them: :func:`run_to_end` or :func:`drain`.
     """
     landing = f"{root}/topic"
     for part in deliveries(read_table(spark, base_dir, "trip_messages"), split_at):
         land_messages(part, landing)
         for query in start(landing):
-            run_to_end(query)
+            finish(query)
 
 
 def _append_job(spark: SparkSession, base_dir: str, job: str, topic: str, transform,
@@ -78,9 +86,9 @@ def _append_job(spark: SparkSession, base_dir: str, job: str, topic: str, transf
     def start(landing: str):
         stream = transform(read_landed_topic(spark, landing, topic))
         schema["s"] = stream.schema
-        return [start_append(stream, out, ckpt)]
+        return [start_append(stream, out, ckpt, {"processingTime": APPEND_EVERY})]
 
-    replay(spark, base_dir, root, start, split_at)
+    replay(spark, base_dir, root, start, split_at, drain)
     return spark.read.schema(schema["s"]).parquet(out)
 
 
@@ -102,12 +110,10 @@ def run_stream_short_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def start(landing: str):
         stream = read_landed_topic(spark, landing, TRIP_TOPIC)
-        trips = short_trips(stream)
-        schema["s"] = trips.schema
-        return [start_append(trips, trips_out, f"{root}/_checkpoints/trips"),
-                start_append(undecodable(stream), bad_out, f"{root}/_checkpoints/quarantine")]
+        schema["s"] = short_trips(stream).schema
+        return start_short_trips(stream, trips_out, bad_out, f"{root}/_checkpoints")
 
-    replay(spark, base_dir, root, start)
+    replay(spark, base_dir, root, start, finish=drain)
     return spark.read.schema(schema["s"]).parquet(trips_out)
 
 
@@ -117,15 +123,14 @@ def run_tumbling_test_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = UpsertSink(spark, f"{root}/test_counts", ["window_start", "test_data"], TUMBLING_SCHEMA)
 
     def start(landing: str):
-        windows = tumbling_counts(test_events(read_landed_topic(spark, landing, TEST_TOPIC)))
-        return [sink.start(windows, f"{root}/_checkpoints/tumbling")]
+        return [start_tumbling_counts(read_landed_topic(spark, landing, TEST_TOPIC), sink, f"{root}/_checkpoints/tumbling")]
 
-    replay(spark, base_dir, root, start)
+    replay(spark, base_dir, root, start, finish=drain)
     return sink.read()
 
 
-def session_table(spark: SparkSession, base_dir: str, split_at: Sequence[str] = ()) -> DataFrame:
-    """Run the dropoff-session job over the trip topic and return its table."""
+def session_table(spark: SparkSession, base_dir: str, split_at: Sequence[str] = (), every: str | None = None) -> DataFrame:
+    """Run the dropoff-session job over the trip topic, continuously if ``every`` is given, and return its table."""
     root = work_dir(spark, "sessions")
     sink = UpsertSink(spark, f"{root}/sessions", ["session_start", "PULocationID", "DOLocationID"],
                       SESSION_SCHEMA)
@@ -135,15 +140,15 @@ def session_table(spark: SparkSession, base_dir: str, split_at: Sequence[str] =
         # Merge sessions inside each input partition before the shuffle, so a
         # location pair holding a large share of a batch is combined map-side.
         with sql_conf(spark, {LOCAL_SESSION_MERGE: "true"}):
-            return [sink.start(sessions, f"{root}/_checkpoints/sessions")]
+            return [sink.start(sessions, f"{root}/_checkpoints/sessions", every and {"processingTime": every})]
 
-    replay(spark, base_dir, root, start, split_at)
+    replay(spark, base_dir, root, start, split_at, drain if every else run_to_end)
     return sink.read()
 
 
 def run_dropoff_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dropoff sessions per location pair from one uninterrupted run."""
-    return session_table(spark, base_dir)
+    return session_table(spark, base_dir, every=SESSIONS_EVERY)
 
 
 def run_sessions_after_restart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,15 +203,9 @@ WHERE value IS NOT NULL
 
 # ---------------------------------------------------------------------------
 # Continuous operation: start a job on a live stream of messages (Kafka via
-# ``read_kafka_topic`` or a landed folder via ``read_landed_topic``).  The
-# processing-time trigger sets how often a micro-batch runs and progress is
-# checkpointed.
+# ``read_kafka_topic`` or a landed folder via ``read_landed_topic``).
 # ---------------------------------------------------------------------------
 
-APPEND_EVERY = "10 seconds"
-TUMBLING_EVERY = "10 seconds"
-SESSIONS_EVERY = "30 seconds"
-
 
 def start_test_events(messages, out: str, checkpoint: str, every: str = APPEND_EVERY):
     """Append decoded test events to ``out``; returns the running query."""

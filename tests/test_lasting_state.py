@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from farebox.operators.storage import VersionedTable
 from farebox.plans import api_jobs, models, monthly_loads, trip_reports
 from farebox.session import read_table
 from tests.test_plans import plan_of, scans
@@ -46,7 +45,7 @@ def test_second_issue_run_starts_at_the_saved_cursor(spark):
             [_issue(1, 25, "new"), _issue(2, 20, "kept"), _issue(3, 15, "late")])
     for rows in runs:
         stored = api_jobs.incremental_issue_load(
-            spark.createDataFrame(rows, schema), VersionedTable(spark, f"{root}/issues"),
+            spark.createDataFrame(rows, schema), f"{root}/issues",
             api_jobs.CursorStore(spark, f"{root}/cursor"), api_jobs.AS_OF)
     assert {(r["id"], r["title"]) for r in stored.collect()} == {(1, "new"), (2, "kept")}
     assert api_jobs.CursorStore(spark, f"{root}/cursor").get(None) == dt.datetime(2020, 12, 25)
