@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import from_epoch_seconds, whole_number
@@ -101,22 +101,32 @@ def decimal_text(number: Column) -> Column:
     return F.when(short.contains("E"), F.coalesce(trimmed, short)).otherwise(short)
 
 
+def parsed_decimal_text(number: Column) -> Column:
+    """The digits of a number that JSON parsing kept as an exact decimal, given as plain text without closing zeros.
+
+    One without a fraction was written like ``100.0``, or is too long for an
+    integer; the latter stays as written.
+    """
+    as_written = number.contains(".") | number.try_cast("bigint").isNull()
+    return F.when(as_written, number).otherwise(F.concat(number, F.lit(".0")))
+
+
 def keep_columns(items: DataFrame, columns: Sequence[str], default: str = "N/A") -> DataFrame:
     """Project JSON records to ``columns`` as text.
 
     An absent key gives ``default``; an explicit JSON null stays null; strings
-    are kept unchanged; numbers become their shortest decimal text, never in exponent form.
+    are kept unchanged; numbers become decimal text with all of their digits, never in exponent form.
     """
     item = F.col("item")
     out = []
     for name in columns:
         sub = F.variant_get(item, f"$.{name}", "variant")
         kind = F.schema_of_variant(sub)
-        numeric = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         text = (F.when(sub.isNull(), F.lit(default))
                 .when(F.is_variant_null(sub), F.lit(None).cast("string"))
                 .when(kind == "STRING", F.variant_get(sub, "$", "string"))
-                .when(numeric, decimal_text(F.variant_get(sub, "$", "double")))
+                .when(kind.startswith("DECIMAL"), parsed_decimal_text(F.variant_get(sub, "$", "string")))
+                .when(kind.isin("DOUBLE", "FLOAT"), decimal_text(F.variant_get(sub, "$", "double")))
                 .otherwise(F.variant_get(sub, "$", "string")))
         out.append(text.alias(name))
     return items.select(*out)
@@ -143,12 +153,26 @@ def mean_price(products: DataFrame, brand: str = "brand", price: str = "price")
 # ---------------------------------------------------------------------------
 
 
+def land_station_status(docs: DataFrame, root: str) -> DataFrame:
+    """Land the station rows under ``root`` and return them; documents that can't be parsed go to ``quarantine`` there.
+
+    The documents are counted while they are read for either table; an error
+    tells if one has gone missing between the two.
+    """
+    spark = docs.sparkSession
+    status = docs.where("feed = 'station_status'")
+    read, parsed, kept_out = Observation(), Observation(), Observation()
+    usable = status.observe(read, F.count("*").alias("n")).where(F.try_parse_json("body").isNotNull()).observe(parsed, F.count("*").alias("n"))
+    station_rows(usable).write.mode("errorifexists").parquet(f"{root}/station_status")
+    malformed_documents(status).observe(kept_out, F.count("*").alias("n")).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    if read.get["n"] != parsed.get["n"] + kept_out.get["n"]:
+        raise RuntimeError(f"read {read.get['n']} documents, parsed {parsed.get['n']}, kept out {kept_out.get['n']}")
+    return spark.read.parquet(f"{root}/station_status")
+
+
 def run_station_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land station rows as a table and return the landed table."""
-    rows = station_rows(read_table(spark, base_dir, "feed_documents"))
-    path = f"{work_dir(spark, 'stations')}/station_status"
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Land station rows as a table and return the landed table; documents that can't be parsed are stored beside it."""
+    return land_station_status(read_table(spark, base_dir, "feed_documents"), work_dir(spark, "stations"))
 
 
 def run_station_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:

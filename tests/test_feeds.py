@@ -7,6 +7,7 @@ import json
 from decimal import Decimal
 
 from farebox.plans import feeds
+from farebox.session import work_dir
 
 
 def docs(spark, bodies):
@@ -54,3 +55,20 @@ def test_malformed_documents_are_found(spark):
     # Truncated and missing bodies made up for the test.
     table = docs(spark, [("products", '{"products": []}'), ("products", '{"products": ['), ("products", None)])
     assert sorted(r["doc_id"] for r in feeds.malformed_documents(table).collect()) == [1, 2]
+
+
+def test_numbers_keep_all_their_digits(spark):
+    texts = {"12345678901234567890": None, "-98765432109876543210": None, "9223372036854775807": None, "0.1234567890123456789": None,
+             "12.50": "12.5", "100.0": "100.0", "-0.0": "0.0", "100": None, "1E2": "100.0", "2.5e-7": "0.00000025"}
+    body = '{"products": [' + ", ".join(f'{{"brand": "{t}", "price": {t}}}' for t in texts) + "]}"
+    out = feeds.keep_columns(feeds.product_records(docs(spark, [("products", body)])), ["brand", "price"])
+    assert {r[0]: r[1] for r in out.collect()} == {t: want or t for t, want in texts.items()}
+
+
+def test_documents_that_cannot_be_parsed_are_stored(spark):
+    # A truncated and a missing body, made up for the test.
+    good = '{"last_updated": 1, "ttl": 2, "data": {"stations": [{"station_id": "27"}]}}'
+    table = docs(spark, [("station_status", good), ("station_status", good[:30]), ("station_status", None), ("products", "{")])
+    root = work_dir(spark, "test-stations")
+    assert feeds.land_station_status(table, root).count() == 1
+    assert {r["doc_id"] for r in spark.read.parquet(f"{root}/quarantine").collect()} == {1, 2}
