@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.change_table import ChangeTable
@@ -98,7 +98,38 @@ def run_issue_comments_merge(spark: SparkSession, base_dir: str, root: str | Non
     return child_load(read_table(spark, base_dir, "api_comments"), parents, comments)
 
 
+def issue_history(records: DataFrame) -> DataFrame:
+    """One row for each period in which an issue stayed the same, with its start and end.
+
+    Records of one issue with the same ``updated_at`` are copies.  The last
+    period of an issue has no end.
+    """
+    content = [c for c in records.columns if c not in ("updated_at", "fetched_at")]
+    versions = Window.partitionBy("id").orderBy("updated_at")
+    marked = (records.dropDuplicates(["id", "updated_at"]).withColumn("content", F.struct(*content))
+              .withColumn("before", F.lag("content").over(versions)))
+    opening = marked.where("before IS NULL OR NOT content <=> before")
+    return opening.select("id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(versions).alias("valid_to"),
+                          "number", "title", "state", "labels", "comments")
+
+
+def run_issue_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of every issue that merging by id overwrites, stored as a table."""
+    path = f"{work_dir(spark, 'issue_history')}/issue_history"
+    issue_history(read_table(spark, base_dir, "api_issues")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the merged tables hold.
+ISSUE_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT * EXCLUDE (fetched_at) FROM api_issues),
+texts AS (SELECT *, CAST({'a': number, 'b': title, 'c': state, 'd': user_login, 'e': labels, 'f': comments, 'g': created_at,
+                          'h': closed_at, 'i': body} AS VARCHAR) AS content FROM versions),
+marked AS (SELECT *, lag(content) OVER (PARTITION BY id ORDER BY updated_at) AS before FROM texts)
+SELECT id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       number, title, state, labels, comments
+FROM marked WHERE before IS NULL OR content <> before"""
+
 ISSUES_INCREMENTAL_MERGE_SQL = """
 SELECT id, number, title, state, user_login, labels, comments, created_at, updated_at, closed_at, body
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn

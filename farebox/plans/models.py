@@ -9,8 +9,8 @@ Dependency order::
     fhv    -> stage_fhv    -+
 
 Staging casts raw text and numbers to one shared typed shape.  Zones are a
-fixed-size lookup, so they are broadcast after a size check and the trip side
-is never shuffled for the zone joins.
+small lookup, which Spark broadcasts within its size limit; the trip side is
+then not shuffled for the zone joins.
 """
 
 from __future__ import annotations

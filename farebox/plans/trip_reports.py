@@ -2,13 +2,14 @@
 
 Every report reads only the columns it needs (the Parquet scan is pruned) and
 puts its row filters where Spark pushes them into the scan.  Zone lookups are
-joined by broadcast after a size check, so the trip side is not shuffled.
+broadcast within Spark's size limit, and then the trip side is not shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +23,21 @@ from farebox.functions import (
     zone_label,
 )
 from farebox.operators.quality import duplicate_report, null_counts
-from farebox.operators.relational import approx_percentiles
+from farebox.operators.relational import approx_percentiles, least_row_per_key
 from farebox.operators.storage import list_dir, materialize, rewrite_as_files, write_by_date
+from farebox.operators.stretches import in_stretches, running_total
 from farebox.plans import models as models_sql
 from farebox.plans.models import (
     FARE_NAMES,
     FARE_PROBS,
     dim_fhv_trips_from,
+    dim_zones,
     fact_trips_from,
+    known_zones,
     priced_trips,
 )
+from farebox.plans.monthly_loads import SERVICES
+from farebox.schemas import GREEN_COLUMNS, YELLOW_COLUMNS
 from farebox.session import read_table, work_dir
 
 # Approximate sketches are sized for about 1% relative standard error.
@@ -502,6 +508,63 @@ def run_recent_fact_trips(spark: SparkSession, base_dir: str, as_of: str = "2020
     return recent_trips(fact_trips_from(spark, base_dir, models_dir), as_of, days_back)
 
 
+def peak_trips(fhv: DataFrame, path: str) -> DataFrame:
+    """The most trips each dispatching base had under way at one moment, and when first.
+
+    Trips end before those that start the same second.  Rows that differ only
+    in their file are one trip; those without a base or a later dropoff are
+    left out.  ``path`` takes the changes per moment in order; a busy base is
+    spread over tasks.
+    """
+    trips = (fhv.where("dispatching_base_num IS NOT NULL AND dropOff_datetime > pickup_datetime")
+             .drop("filename").distinct())
+    changes = (trips.select("dispatching_base_num", F.inline(F.array(
+        F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")), F.struct(F.col("dropOff_datetime").alias("at"), F.lit(-1).alias("change")))))
+        .groupBy("dispatching_base_num", "at").agg(F.sum("change").alias("change")))
+    under_way = running_total(in_stretches(changes, "dispatching_base_num", ["at"], path), "dispatching_base_num", "at", "change")
+    peaks = under_way.groupBy("dispatching_base_num").agg(F.min(F.struct((-F.col("total")).alias("total"), "at")).alias("peak"))
+    return (trips.groupBy("dispatching_base_num").agg(F.count("*").alias("trips")).join(peaks, "dispatching_base_num")
+            .select("dispatching_base_num", "trips", (-F.col("peak.total")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))
+
+
+def run_fhv_peak_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most for-hire trips each base had under way at once: the least number of vehicles it needs."""
+    return peak_trips(read_table(spark, base_dir, "fhv_trips"), f"{work_dir(spark, 'peak_trips')}/changes")
+
+
+def account_for_rows(raw: DataFrame, zones: DataFrame, service: str) -> DataFrame:
+    """What became of each delivered row of a service on its way into the trip facts, counted per file.
+
+    A row is without a vendor, a copy of the row kept for its vendor and
+    pickup time, a different trip lost to that row, kept but in an unknown
+    zone, or in the facts.
+    """
+    keys = ["VendorID", SERVICES[service]["pickup"]]
+    content = F.struct(*[c for c in raw.columns if c != "filename"])
+    kept = least_row_per_key(raw.where("VendorID IS NOT NULL"), keys)
+    known = known_zones(dim_zones(zones)).select("locationid").distinct()
+    ends = (kept.select("filename", whole_number("PULocationID").alias("pickup"), whole_number("DOLocationID").alias("dropoff"))
+            .join(known.toDF("pickup").withColumn("from_known", F.lit(1)), "pickup", "left")
+            .join(known.toDF("dropoff").withColumn("to_known", F.lit(1)), "dropoff", "left"))
+    stored = ends.groupBy("filename").agg(F.count("*").alias("kept"), F.count_if(F.expr("from_known + to_known = 2")).alias("in_facts"))
+    compared = raw.select("filename", *keys, content.alias("content")).join(kept.select(*keys, content.alias("kept_content")), keys, "left")
+    rows = compared.groupBy("filename").agg(
+        F.count("*").alias("rows_read"), F.count_if(F.col("VendorID").isNull()).alias("without_vendor"),
+        F.count_if(F.expr("content <=> kept_content")).alias("alike"))
+    none = F.lit(0)
+    kept_rows, in_facts = F.coalesce("kept", none), F.coalesce("in_facts", none)
+    return rows.join(stored, "filename", "left").select(
+        F.lit(service.capitalize()).alias("service_type"), "filename", "rows_read", "without_vendor", (F.col("alike") - kept_rows).alias("copies"),
+        (F.col("rows_read") - F.col("without_vendor") - F.col("alike")).alias("lost_trips"), (kept_rows - in_facts).alias("unknown_zone"), in_facts.alias("in_facts"))
+
+
+def run_trip_row_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file, how many rows reach the trip facts and why the others don't."""
+    zones = read_table(spark, base_dir, "taxi_zones")
+    green, yellow = (account_for_rows(read_table(spark, base_dir, f"{s}_trips"), zones, s) for s in ("green", "yellow"))
+    return green.unionByName(yellow)
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) stating what the reports return; the tests
 # compare the Spark jobs with it.
@@ -667,3 +730,35 @@ JOIN taxi_zones dz ON {_sql_id('t.DOLocationID')} = dz.locationid
 WHERE pz.zone = 'Orchard Row' AND NOT isnan(t.tip_amount)
   AND t.lpep_pickup_datetime >= TIMESTAMP '2019-10-01' AND t.lpep_pickup_datetime < TIMESTAMP '2019-11-01'
 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"""
+
+FHV_PEAK_TRIPS_SQL = """
+WITH trips AS (SELECT DISTINCT * EXCLUDE (filename) FROM fhv_trips
+               WHERE dispatching_base_num IS NOT NULL AND dropOff_datetime > pickup_datetime),
+changes AS (SELECT dispatching_base_num AS b, moment, sum(change) AS change FROM (
+    SELECT dispatching_base_num, pickup_datetime AS moment, 1 AS change FROM trips
+    UNION ALL SELECT dispatching_base_num, dropOff_datetime, -1 FROM trips) GROUP BY 1, 2),
+under_way AS (SELECT b, moment, sum(change) OVER (PARTITION BY b ORDER BY moment) AS n FROM changes),
+peaks AS (SELECT b, n, moment, row_number() OVER (PARTITION BY b ORDER BY n DESC, moment) AS place FROM under_way)
+SELECT b AS dispatching_base_num, (SELECT count(*) FROM trips WHERE dispatching_base_num = b) AS trips,
+       CAST(n AS BIGINT) AS peak_trips, moment AS peak_at
+FROM peaks WHERE place = 1"""
+
+
+def _sql_accounting(service: str, columns: list[str]) -> str:
+    pickup = SERVICES[service]["pickup"]
+    order = ", ".join(f"{c} NULLS FIRST" for c in [*columns, "filename"])
+    content = ", ".join(f"'{c}': {c}" for c in columns)
+    known = "(SELECT locationid FROM taxi_zones WHERE borough <> 'Unknown')"
+    return f"""
+SELECT '{service.capitalize()}' AS service_type, filename, count(*) AS rows_read, count(*) FILTER (WHERE VendorID IS NULL) AS without_vendor,
+       count(*) FILTER (WHERE place > 1 AND content IS NOT DISTINCT FROM kept) AS copies,
+       count(*) FILTER (WHERE place > 1 AND content IS DISTINCT FROM kept) AS lost_trips,
+       count(*) FILTER (WHERE place = 1 AND NOT known) AS unknown_zone, count(*) FILTER (WHERE place = 1 AND known) AS in_facts
+FROM (SELECT *, CASE WHEN VendorID IS NOT NULL THEN row_number() OVER w END AS place, first_value(content) OVER w AS kept,
+             coalesce({_sql_id('PULocationID')} IN {known} AND {_sql_id('DOLocationID')} IN {known}, false) AS known
+      FROM (SELECT *, {{{content}}} AS content FROM {service}_trips)
+      WINDOW w AS (PARTITION BY VendorID, {pickup} ORDER BY {order})) t
+GROUP BY filename"""
+
+
+TRIP_ROW_ACCOUNTING_SQL = f"{_sql_accounting('green', GREEN_COLUMNS)}\nUNION ALL{_sql_accounting('yellow', YELLOW_COLUMNS)}"
