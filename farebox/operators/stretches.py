@@ -8,9 +8,9 @@ carries over what the next ones need.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,11 +29,18 @@ def neighbours(stretches: DataFrame, key: str, order: Sequence[str]) -> DataFram
     return inside.unionByName(between).where("next IS NOT NULL")
 
 
-def running_total(stretches: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """``key``, ``order`` and ``total``: the sum of ``value`` over the key's rows up to each one; ``order`` has no ties."""
-    sums = stretches.groupBy(key, "stretch").agg(F.sum(value).alias("here"))
+def running(stretches: DataFrame, key: str, order: str, value: str, name: str, combine: Callable[[str], Column] = F.sum,
+            own: bool = True) -> DataFrame:
+    """Add column ``name``: ``value`` combined over the key's rows up to each one, which counts too unless ``own`` is false.
+
+    ``combine`` is ``F.sum`` or ``F.max``; without rows to combine the result is
+    null.  ``order`` must be unique within a key.
+    """
+    here = stretches.groupBy(key, "stretch").agg(combine(value).alias("_here"))
     earlier = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    before = sums.select(key, "stretch", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"))
-    so_far = F.sum(value).over(Window.partitionBy(key, "stretch").orderBy(order))
-    return (stretches.withColumn("so_far", so_far).join(before, [key, "stretch"])
-            .select(key, order, (F.col("before") + F.col("so_far")).alias("total")))
+    before = here.select(F.col(key).alias("_key"), F.col("stretch").alias("_stretch"), combine("_here").over(earlier).alias("_before"))
+    up_to = Window.partitionBy(key, "stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    rows = stretches.withColumn("_so_far", combine(value).over(up_to)).join(
+        before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("stretch") == F.col("_stretch")))
+    both = F.greatest("_before", "_so_far") if combine is F.max else F.col("_before") + F.col("_so_far")
+    return rows.select(*stretches.columns, F.coalesce(both, "_before", "_so_far").alias(name))

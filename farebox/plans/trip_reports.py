@@ -25,7 +25,7 @@ from farebox.functions import (
 from farebox.operators.quality import duplicate_report, null_counts
 from farebox.operators.relational import approx_percentiles, least_row_per_key
 from farebox.operators.storage import list_dir, materialize, rewrite_as_files, write_by_date
-from farebox.operators.stretches import in_stretches, running_total
+from farebox.operators.stretches import in_stretches, running
 from farebox.plans import models as models_sql
 from farebox.plans.models import (
     FARE_NAMES,
@@ -521,7 +521,7 @@ def peak_trips(fhv: DataFrame, path: str) -> DataFrame:
     changes = (trips.select("dispatching_base_num", F.inline(F.array(
         F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")), F.struct(F.col("dropOff_datetime").alias("at"), F.lit(-1).alias("change")))))
         .groupBy("dispatching_base_num", "at").agg(F.sum("change").alias("change")))
-    under_way = running_total(in_stretches(changes, "dispatching_base_num", ["at"], path), "dispatching_base_num", "at", "change")
+    under_way = running(in_stretches(changes, "dispatching_base_num", ["at"], path), "dispatching_base_num", "at", "change", "total")
     peaks = under_way.groupBy("dispatching_base_num").agg(F.min(F.struct((-F.col("total")).alias("total"), "at")).alias("peak"))
     return (trips.groupBy("dispatching_base_num").agg(F.count("*").alias("trips")).join(peaks, "dispatching_base_num")
             .select("dispatching_base_num", "trips", (-F.col("peak.total")).alias("peak_trips"), F.col("peak.at").alias("peak_at")))

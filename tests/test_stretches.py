@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import accumulate, pairwise
 
-from farebox.operators.stretches import in_stretches, neighbours, running_total
+from pyspark.sql import functions as F
+
+from farebox.operators.stretches import in_stretches, neighbours, running
 from farebox.session import sql_conf, work_dir
 
 
@@ -21,4 +23,7 @@ def test_a_busy_key_is_walked_in_stretches(spark):
     got = [(r["k"], r["this"]["at"], r["next"]["at"]) for r in neighbours(stretches, "k", ["at"]).collect()]
     assert set(got) == pairs and len(got) == len(pairs)
     totals = {(k, at, t) for k, ats in held.items() for at, t in zip(sorted(ats), accumulate(at % 7 - 3 for at in sorted(ats)), strict=True)}
-    assert {tuple(r) for r in running_total(stretches, "k", "at", "v").collect()} == totals
+    assert {tuple(r) for r in running(stretches, "k", "at", "v", "total").select("k", "at", "total").collect()} == totals
+    earlier = {(k, at, before) for k, ats in held.items() for at, before in zip(sorted(ats), [None, *sorted(ats)], strict=False)}
+    found = running(stretches, "k", "at", "at", "before", F.max, own=False)
+    assert {tuple(r) for r in found.select("k", "at", "before").collect()} == earlier
