@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from farebox.llm.text_scan import text_slices
 from farebox.llm.tokenizing import byte_symbols
@@ -33,6 +35,18 @@ SHORT_WIDTHS = (8, 16, 32)
 NO_MERGE = np.int64(1) << 40
 
 
+@lru_cache(maxsize=1)
+def later_characters() -> re.Pattern:
+    """Finds characters that Unicode 3.2 lacked.
+
+    What they are, and whether they have a lower case, depends on the Unicode
+    version that a library was built with.
+    """
+    known = np.array([unicodedata.ucd_3_2_0.category(chr(c)) != "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(known, prepend=True, append=True))
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist()) + "]")
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file (format of the tokenizers library)."""
 
@@ -54,6 +68,8 @@ class WordBpe:
             self.tokens[i] = token
         splits = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.word = regex.compile(splits[0])
+        self.normalizer = Tokenizer.from_file(path).normalizer
+        self.cutter = pre_tokenizers.Split(Regex(splits[0]), "removed", invert=True)
         self.at_added = regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")") if self.added else None
         self.known: dict[str, bytes] = {}
@@ -147,7 +163,12 @@ class WordBpe:
             self.known[words[i]] = np.array(self.merge_long(parts), "<u4").tobytes()
 
     def words(self, text: str) -> list[str]:
-        """Words of a text after normalisation (NFC, then lower case letter by letter)."""
+        """Words of a text after normalisation (NFC, then lower case letter by letter).
+
+        Texts with later characters are cut by the tokenizers library itself.
+        """
+        if not text.isascii() and later_characters().search(text):
+            return [word for word, _ in self.cutter.pre_tokenize_str(self.normalizer.normalize_str(text))]
         return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -246,11 +246,10 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
              .agg(F.min(F.struct(id_column, "text_key")).alias("first")).select("first.*"))
     alone = groups.where(F.col("component_id").isNull() | (F.col("n_shingles") == 0)).select(id_column, "text_key").distinct()
     marked = docs.withColumn("__text_key", F.unhex(F.md5(F.coalesce(text_column, F.lit("")).cast("binary"))))
-    kept = first.withColumn("single", F.lit(True)).union(alone.withColumn("single", F.lit(False)))
-    joined = marked.join(kept.withColumnRenamed(id_column, "__id"), marked[id_column].eqNullSafe(F.col("__id"))
-                         & (F.col("__text_key") == F.col("text_key")))
-    return (joined.where("single").dropDuplicates([id_column]).select(docs.columns)
-            .union(joined.where("NOT single").select(docs.columns)))
+    kept = first.withColumn("__single", F.lit(True)).union(alone.withColumn("__single", F.lit(False))).toDF("__id", "__key", "__single")
+    joined = marked.join(kept, F.col(id_column).eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")))
+    return (joined.where("__single").dropDuplicates([id_column]).select(docs.columns)
+            .union(joined.where("NOT __single").select(docs.columns)))
 
 
 def run_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
