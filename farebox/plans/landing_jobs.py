@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
 from farebox.sources.api import land_records, read_pages
-from farebox.sources.files import external_csv_table, read_typed_csv, source_file_name
+from farebox.sources.files import external_csv_table, incomplete_lines, read_typed_csv, source_file_name
 from farebox.sources.untyped_csv import UntypedCsvTable
 from farebox.session import work_dir
 
@@ -23,9 +23,14 @@ def load_typed_month(spark: SparkSession, csv_path: str, schema: str = YELLOW_SC
 
 
 def rows_per_file(spark: SparkSession, glob: str, schema: str = GREEN_SCHEMA,
-                  table: str = "green_tripdata_external") -> DataFrame:
-    """Row count and total amount per file of an external CSV table."""
+                  table: str = "green_tripdata_external", quarantine_path: str | None = None) -> DataFrame:
+    """Row count and total amount per file of an external CSV table.
+
+    The lines that the table leaves out are stored at ``quarantine_path``, if one is given.
+    """
     ext = external_csv_table(spark, table, glob, schema)
+    if quarantine_path:
+        incomplete_lines(spark, glob, schema).write.parquet(quarantine_path)
     return ext.groupBy(source_file_name(".gz", "source_file").alias("filename")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("total_amount_sum"))
 

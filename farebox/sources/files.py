@@ -76,7 +76,9 @@ def external_csv_table(spark: SparkSession, name: str, glob: str | Sequence[str]
     columns = [part.strip().split()[0] for part in schema.split(",")]
     df = (spark.read.schema(f"{schema}, {CORRUPT} string").option("header", "true")
           .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT).csv(glob))
+          .option("columnNameOfCorruptRecord", CORRUPT)
+          # With pruned columns Spark does not notice that a line ends early.
+          .option("columnPruning", "false").csv(glob))
     complete = F.col(CORRUPT).isNull() | (field_count(F.col(CORRUPT)) >= len(columns))
     table = df.filter(complete).select(*columns, F.col("_metadata.file_name").alias("source_file"))
     table.createOrReplaceTempView(name)

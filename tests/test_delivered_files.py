@@ -8,7 +8,7 @@ import gzip
 import pytest
 
 from farebox.operators.loads import day_ranges, on_days
-from farebox.plans import bikes
+from farebox.plans import bikes, landing_jobs
 from farebox.plans.delivered_loads import DeliveredTrips, load_deliveries
 from farebox.schemas import GREEN_COLUMNS
 from farebox.session import work_dir
@@ -109,3 +109,10 @@ def test_a_ride_with_one_bad_end_counts_at_the_other(spark):
     day = dt.date(2020, 2, 1)
     assert {tuple(r) for r in bikes.daily_flow(rides).collect()} == {
         ("1", day, 2, 1, -1), ("2", day, 0, 1, 1), ("412-A", dt.date(2020, 2, 2), 0, 1, 1)}
+
+
+def test_lines_left_out_of_an_external_table_are_stored(spark, tmp_path):
+    month_file(tmp_path / "green", "a.csv.gz", JANUARY, broken=["1,2019-01-06 10:00:00"])
+    counts = landing_jobs.rows_per_file(spark, f"{tmp_path}/green/*.gz", quarantine_path=str(tmp_path / "quarantine"))
+    assert [(r["filename"], r["rows"]) for r in counts.collect()] == [("a.csv", 3)]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [("1,2019-01-06 10:00:00", "a.csv.gz")]
