@@ -1,62 +1,51 @@
 """Mixing sources to target weights, in DataFrame operations throughout.
 
 The texts of a source are packed end to end into blocks of a fixed number of
-words.  The mix consists of shards of a fixed number of slots.  Each shard
-draws from a multinomial how many slots a source gets; the source's slots are
-numbered through all shards, and a pseudorandom permutation of its blocks turns
-slot numbers into blocks, so a block comes again only after all others came.
-
-All this is settled on word counts.  Then each text is cut once where its blocks
-begin, and the pieces go to the slots that they fill.
+words.  The mix consists of shards of a fixed number of slots.  A source gets
+slots in proportion to its target, and a pseudorandom permutation deals the
+slots of all sources out to the shards.  So every count of a source in a shard
+is drawn: the counts follow a multinomial, given that they add up to the target.
+
+A second permutation, one for each source, says in which turn a block is taken;
+it comes again only after all others came.  Both permutations are arithmetic on
+block numbers, so the plan of the mix is never stored: each text finds the slots
+of its own blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.stretches import in_stretches, running
 from farebox.session import read_table, work_dir
 
 BLOCK_WORDS, SHARD_SLOTS, MOST_REPEATS = 128, 1024, 3
-#: Texts per stretch of a source; stretches are packed side by side.
-STRETCH_ROWS = 20_000
+#: Least number of texts in a stretch of a source; stretches are packed side by side.
+STRETCH_ROWS = 1_000
 PERMUTATION_ROUNDS = 16
-#: Slots of the mix that one task fills.
-TASK_SLOTS = 100_000
 #: A word with the white space behind it.
 _WORD = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"
-#: Sources are configuration: each has a weight. More than this many are refused.
-MOST_SOURCES = 10_000
-
-
-@dataclass(frozen=True)
-class Source:
-    """A source with its size and target in words, and its number of blocks."""
 
-    name: str | None
-    size: int
-    target: float
-    blocks: int
+#: Gives a source's weight from its place in code point order (null last) and its name.
+Weight = Callable[[Column, Column], Column]
 
 
-def fill_targets(sizes: list[int], weights: list[float], most: float = MOST_REPEATS) -> list[float]:
-    """Share the sum of ``sizes`` by weight; what exceeds ``most`` times a size is shared among the rest."""
-    targets, open_, left = [0.0] * len(sizes), [i for i, s in enumerate(sizes) if s > 0], float(sum(sizes))
-    while open_:
-        share = left / sum(weights[i] for i in open_)
-        full = [i for i in open_ if share * weights[i] > most * sizes[i]]
-        if not full:
-            for i in open_:
-                targets[i] = share * weights[i]
+def fill_targets(sources: DataFrame, most: float = MOST_REPEATS) -> DataFrame:
+    """Add ``target``: the sum of ``size`` shared by ``weight``; what exceeds ``most`` times a size is shared among the rest."""
+    level, full_before = 0.0, -1
+    while True:
+        full = F.col("weight") * level > most * F.col("size")
+        now = sources.where("size > 0").agg(
+            F.count_if(full).alias("full"), F.sum("size").alias("all"), F.sum(F.when(full, F.col("size")).otherwise(0)).alias("held"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open")).first()
+        if now["open"] is None or now["full"] == full_before:
             break
-        for i in full:
-            targets[i] = most * float(sizes[i])
-            left -= targets[i]
-        open_ = [i for i in open_ if i not in full]
-    return targets
+        level, full_before = (now["all"] - most * now["held"]) / now["open"], now["full"]
+    return sources.withColumn("target", F.when(F.col("size") > 0, F.least(most * F.col("size"), F.col("weight") * level))
+                              .otherwise(0.0).cast("double"))
 
 
 def count_words(text: Column) -> Column:
@@ -85,129 +74,107 @@ def cut_text(text: Column, start: Column) -> Column:
     return F.regexp_extract_all(text, pattern, F.lit(0))
 
 
-def place_blocks(rows: DataFrame, stretches: int) -> DataFrame:
+def plan_sources(rows: DataFrame, weight: Weight, path: str) -> DataFrame:
+    """The sources of ``rows`` (``name``, ``size``), however many there are.
+
+    ``source`` is the place in code point order, ``blocks`` and ``slots`` are the
+    numbers of its blocks and of its slots in the mix, ``first`` counts the slots
+    of the sources before it, and ``stretches`` those that its texts are dealt to.
+    """
+    spark = rows.sparkSession
+    order = F.struct(F.col("name").isNull().alias("unnamed"), F.col("name")).alias("order")
+    totals = rows.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    ordered = in_stretches(totals.select(F.lit(0).alias("all"), order, "name", "size", "rows", F.lit(1).alias("one")),
+                           "all", ["order"], f"{path}/ordered-sources")
+    placed = (running(ordered, "all", "order", "one", "before", own=False).withColumn("source", F.coalesce("before", F.lit(0)).cast("long"))
+              .withColumn("weight", weight(F.col("source"), F.col("name")).cast("double")))
+    placed.write.parquet(f"{path}/weighed-sources")
+    blocks = F.ceil(F.col("size") / BLOCK_WORDS)
+    slots = F.least(MOST_REPEATS * F.col("blocks"), F.round(F.col("target") * F.col("blocks") / F.greatest("size", F.lit(1))).cast("long"))
+    planned = (fill_targets(spark.read.parquet(f"{path}/weighed-sources")).withColumn("blocks", blocks).withColumn("slots", slots)
+               .withColumn("stretches", 1 + F.floor(F.col("rows") / (STRETCH_ROWS + F.sqrt("rows")))))
+    (running(planned, "all", "order", "slots", "ahead", own=False)
+     .select("source", "name", F.col("size").alias("source_size"), "target", "blocks", "slots", F.coalesce("ahead", F.lit(0)).alias("first"),
+             "stretches").write.parquet(f"{path}/sources"))
+    return spark.read.parquet(f"{path}/sources")
+
+
+def place_texts(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Give every text its first word's position in its source (``start``).
 
     Texts are dealt to stretches by hash, so no source, however large, is
     numbered by one task.
     """
+    named = sources.select("source", F.col("name").alias("named"), "stretches")
+    dealt = (rows.join(named, F.col("name").eqNullSafe(F.col("named")))
+             .withColumn("stretch", F.pmod(F.xxhash64("id", "size"), F.col("stretches"))).drop("name", "named", "stretches"))
     own = Window.partitionBy("source", "stretch").orderBy("id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
-    dealt = rows.withColumn("stretch", F.pmod(F.xxhash64("id", "size"), F.lit(stretches)))
-    placed = dealt.withColumn("inner", F.coalesce(F.sum("size").over(own), F.lit(0)))
     ahead = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy("source", "stretch").agg(F.sum("size").alias("held"))
                .select("source", "stretch", F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("before")))
-    return placed.join(offsets, ["source", "stretch"]).withColumn("start", F.col("before") + F.col("inner"))
+    return (dealt.withColumn("inner", F.coalesce(F.sum("size").over(own), F.lit(0))).join(offsets, ["source", "stretch"])
+            .withColumn("start", F.col("before") + F.col("inner")).drop("stretch", "inner", "before"))
 
 
-def draw_blocks(spark: SparkSession, sources: list[Source], seed: int) -> DataFrame:
-    """The slots of the mix: ``shard``, ``source`` (index), ``slot`` and the ``block`` that fills it.
+def _turn(block: Column, seed: int) -> Column:
+    """The turn in which a block of column ``source`` is taken."""
+    return permute(block, F.col("blocks"), F.xxhash64("source", F.lit(seed)))
 
-    A source's expected slots per shard are split into a whole part, which every
-    shard gets, and a rest, which is drawn from a multinomial.
-    """
-    wanted = [s.target * s.blocks / s.size if s.size else 0.0 for s in sources]
-    total = sum(wanted)
-    shards = max(1, round(total / SHARD_SLOTS))
-    each = [w / shards for w in wanted]
-    whole = [int(e) for e in each]
-    rest = [e - w for e, w in zip(each, whole, strict=True)]
-    draws, bounds, reached = round(sum(rest)), [], 0.0
-    for r in rest:
-        reached += r
-        bounds.append(reached / max(sum(rest), 1e-12))
-    chance = (F.xxhash64("shard", "draw", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1))) / float(1 << 52)
-    at = F.least(F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("chance"))),
-                 F.lit(len(sources) - 1))
-    tasks = max(1, int(total / TASK_SLOTS))
-    all_shards = spark.range(0, shards, 1, tasks).withColumnRenamed("id", "shard")
-    drawn = (all_shards.select("shard", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
-             .withColumn("chance", chance).select("shard", at.alias("source")).groupBy("shard", "source").count()
-             if draws else all_shards.select("shard", F.lit(0).alias("source"), F.lit(0).alias("count")).where("false"))
-    fixed = all_shards.select("shard", F.posexplode(F.array(*[F.lit(w) for w in whole])).alias("source", "count"))
-    counts = fixed.unionByName(drawn).groupBy("shard", "source").agg(F.sum("count").alias("count")).where("count > 0")
-    before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counts.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    blocks = F.element_at(F.array(*[F.lit(s.blocks) for s in sources]), F.col("source") + 1).cast("long")
-    slots = (numbered.repartition(tasks, "shard").select("shard", "source", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
-             .withColumn("blocks", blocks).where(F.col("slot") < MOST_REPEATS * F.col("blocks")))
-    return slots.select("shard", "source", "slot",
-                        permute(F.col("slot") % F.col("blocks"), F.col("blocks"),
-                                F.xxhash64("source", F.lit(seed))).alias("block"))
+
+def _times(turn: Column) -> Column:
+    """How many slots the block with this turn fills."""
+    return F.greatest(F.lit(0), F.ceil((F.col("slots") - turn) / F.col("blocks")))
 
 
 def _text_marks(id_column: str, source_column: str, text_column: str) -> list[Column]:
-    """Two columns that tell texts apart, except for repeated rows."""
-    return [F.xxhash64(id_column, source_column).alias("mark"),
-            F.unhex(F.md5(F.coalesce(text_column, F.lit("")).cast("binary"))).alias("text_key")]
+    """Two hashes that together tell texts apart, except for repeated rows."""
+    return [F.xxhash64(id_column, source_column, text_column).alias("mark"),
+            F.xxhash64(text_column, source_column, id_column).alias("text_key")]
 
 
-def plan_mix(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int, id_column: str, source_column: str,
+def plan_mix(docs: DataFrame, weight: Weight, path: str, id_column: str, source_column: str,
              text_column: str) -> tuple[DataFrame, DataFrame]:
-    """Where every text lies in its source, and the slots of each block that it reaches.
-
-    Returns the texts (``start`` is the first word's position) and, for texts
-    with words, a row per block with the words ``held`` in it and its ``slots``
-    (null if the mix leaves the block out).
-    """
+    """Where every text lies in its source (see :func:`place_texts`), and the sources (see :func:`plan_sources`)."""
     spark = docs.sparkSession
-    path = work_dir(spark, "mix")
     docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("name"), count_words(F.col(text_column)).alias("size"),
                 *_text_marks(id_column, source_column, text_column)).write.parquet(f"{path}/sizes")
     rows = spark.read.parquet(f"{path}/sizes")
-    totals = rows.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    totals.sort(key=lambda r: (r["name"] is None, (r["name"] or "").encode()))
-    targets = fill_targets([r["size"] for r in totals], [weight(i, r["name"]) for i, r in enumerate(totals)])
-    sources = [Source(r["name"], r["size"], t, -(-r["size"] // BLOCK_WORDS)) for r, t in zip(totals, targets, strict=True)]
-    table = spark.createDataFrame([(i, s.name, s.size, s.target) for i, s in enumerate(sources)],
-                                  "source int, name string, source_size long, target double")
-    numbered = (rows.join(F.broadcast(table), rows["name"].eqNullSafe(table["name"]))
-                .select("id", table["name"], "source", "size", "source_size", "target", "mark", "text_key"))
-    stretches = max(1, max((r["rows"] for r in totals), default=0) // STRETCH_ROWS)
-    place_blocks(numbered, stretches).write.parquet(f"{path}/placed")
-    placed = spark.read.parquet(f"{path}/placed")
-
-    # Stored, so that Spark knows the size of what it joins.
-    if any(s.size for s in sources):
-        order = Window.partitionBy("shard").orderBy(F.xxhash64("source", "slot", F.lit(seed)), "source", "slot")
-        slots = draw_blocks(spark, sources, seed).withColumn("position", F.row_number().over(order) - 1)
-    else:
-        slots = spark.createDataFrame([], "shard long, source int, slot long, block long, position int")
-    (slots.groupBy("source", "block").agg(F.collect_list(F.struct("shard", "position")).alias("slots"))
-     .write.parquet(f"{path}/drawn"))
-    end = F.col("start") + F.col("size")
-    parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
-    held = F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    return placed, parts.withColumn("held", held).join(spark.read.parquet(f"{path}/drawn"), ["source", "block"], "left")
+    sources = plan_sources(rows, weight, path)
+    place_texts(rows, sources).write.parquet(f"{path}/placed")
+    return spark.read.parquet(f"{path}/placed"), sources
 
 
-def write_shards(docs: DataFrame, parts: DataFrame, path: str, id_column: str, source_column: str, text_column: str) -> None:
+def write_shards(docs: DataFrame, placed: DataFrame, sources: DataFrame, seed: int, path: str, id_column: str, source_column: str,
+                 text_column: str) -> None:
     """Cut the texts into blocks and write these to their slots.
 
-    A row is a slot: ``shard``, ``position`` in it, ``source`` (index), ``name``,
-    ``text`` and ``parts``, which has the ``start`` and ``words`` of each text in
-    the block.  A shard lies in one file, in order.  Texts keep their white
-    space; a line break parts two texts.
+    A row is a slot: ``shard``, ``position`` in it, ``source`` (its place),
+    ``name``, ``text`` and ``parts``, which has the ``start`` and ``words`` of
+    each text in the block.  A shard lies in one file, in order.  Texts keep
+    their white space; a line break parts two texts.
     """
-    wanted = (parts.groupBy("mark", "text_key", "source", "name", "start")
-              .agg(F.array_sort(F.collect_list(F.struct("block", "slots")))["slots"].alias("slots")))
+    total = sources.agg(F.sum("slots")).first()[0] or 1
+    wanted = (placed.where("size > 0").join(sources.where("slots > 0"), "source")
+              .select("mark", "text_key", "source", "name", "start", "blocks", "slots", "first"))
     texts = (docs.select(*_text_marks(id_column, source_column, text_column), F.col(text_column).alias("text"))
              .dropDuplicates(["mark", "text_key"]))
-    pieces = (texts.join(wanted, ["mark", "text_key"]).withColumn("pieces", cut_text(F.col("text"), F.col("start")))
-              .select("source", "name", "start", F.inline(F.arrays_zip("pieces", "slots")).alias("piece", "slots"))
-              .where("slots IS NOT NULL").withColumn("words", count_words(F.col("piece")))
-              .select("source", "name", "start", "words", "piece", F.inline("slots")))
-    (pieces.repartition("shard").groupBy("shard", "position", "source", "name")
+    block = F.floor(F.col("start") / BLOCK_WORDS) + F.col("at")
+    slot = permute(F.col("first") + F.col("turn") + F.col("again") * F.col("blocks"), F.lit(total), F.lit(seed))
+    pieces = (texts.join(wanted, ["mark", "text_key"])
+              .select("source", "name", "start", "blocks", "slots", "first", F.posexplode(cut_text(F.col("text"), F.col("start"))).alias("at", "piece"))
+              .withColumn("turn", _turn(block, seed)).where("turn < slots")
+              .withColumn("again", F.explode(F.sequence(F.lit(0), F.greatest(_times(F.col("turn")), F.lit(1)) - 1)))
+              .withColumn("slot", slot)
+              .select(F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), (F.col("slot") % SHARD_SLOTS).cast("int").alias("position"),
+                      "source", "name", "start", "piece"))
+    (pieces.repartition("shard").withColumn("words", count_words(F.col("piece"))).groupBy("shard", "position", "source", "name")
      .agg(F.array_sort(F.collect_list(F.struct("start", "words", "piece"))).alias("all"))
      .select("shard", "position", "source", "name", F.array_join("all.piece", "\n").alias("text"),
              F.arrays_zip(F.col("all.start").alias("start"), F.col("all.words").alias("words")).alias("parts"))
-     .sortWithinPartitions("shard", "position").write.parquet(path))
+     .sortWithinPartitions("shard", "position").write.option("compression", "zstd").parquet(path))
 
 
-def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int = 0, id_column: str = "doc_id",
+def mix_sources(docs: DataFrame, weight: Weight, seed: int = 0, id_column: str = "doc_id",
                 source_column: str = "source", text_column: str = "text", shards_path: str | None = None) -> DataFrame:
     """Mix the sources of ``docs`` by weight into as many words as they hold together.
 
@@ -215,27 +182,28 @@ def mix_sources(docs: DataFrame, weight: Callable[[int, str | None], float], see
     the shared work folder); see :func:`write_shards`.
 
     ``weight`` takes a source's place in code point order (null last) and its
-    name.  No source is repeated more than three times.  Returns one row per
-    text: the id column, ``source``, ``size`` (words), ``source_size``,
+    name, both as columns.  No source is repeated more than three times.  Returns
+    one row per text: the id column, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words that its source is to have in the mix) and ``taken`` (words
     of this text in the written shards, repeats counted).  Texts without words
     take part with size 0; repeated rows each have their own place; null ids are
     allowed.
     """
     spark = docs.sparkSession
-    path = shards_path or f"{work_dir(spark, 'mix')}/shards"
-    placed, parts = plan_mix(docs, weight, seed, id_column, source_column, text_column)
-    write_shards(docs, parts, path, id_column, source_column, text_column)
-    written = (spark.read.parquet(path).select("source", F.inline("parts")).groupBy("source", "start")
+    path = work_dir(spark, "mix")
+    shards = shards_path or f"{path}/shards"
+    placed, sources = plan_mix(docs, weight, path, id_column, source_column, text_column)
+    write_shards(docs, placed, sources, seed, shards, id_column, source_column, text_column)
+    written = (spark.read.parquet(shards).select("source", F.inline("parts")).groupBy("source", "start")
                .agg(F.sum("words").alias("taken")))
-    result = ["id", "name", "size", "source_size", "target"]
-    mixed = (placed.where("size > 0").join(written, ["source", "start"], "left")
-             .select(*result, F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-             .unionByName(placed.where("size = 0").select(*result, F.lit(0).cast("long").alias("taken"))))
-    return mixed.withColumnsRenamed({"id": id_column, "name": "source"})
+    taken = (placed.where("size > 0").join(written, ["source", "start"], "left").select("source", "id", "size", "taken")
+             .unionByName(placed.where("size = 0").select("source", "id", "size", F.lit(None).cast("long").alias("taken"))))
+    return taken.join(sources, "source").select(
+        F.col("id").alias(id_column), F.col("name").alias("source"), "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def repeat_to_targets(docs: DataFrame, weight: Callable[[int, str | None], float], seed: int = 0, id_column: str = "doc_id",
+def repeat_to_targets(docs: DataFrame, weight: Weight, seed: int = 0, id_column: str = "doc_id",
                       source_column: str = "source", text_column: str = "text") -> DataFrame:
     """Whole documents in the proportions of the mix; columns unchanged.
 
@@ -243,22 +211,25 @@ def repeat_to_targets(docs: DataFrame, weight: Callable[[int, str | None], float
     fraction is rounded up or down by a hash, so that sources still meet their
     targets.  Documents without words are left out.
     """
-    _, parts = plan_mix(docs, weight, seed, id_column, source_column, text_column)
-    taken = F.sum(F.col("held") * F.coalesce(F.array_size("slots"), F.lit(0)))
-    mixed = (parts.groupBy("source", "start", "id", "name", "size").agg(taken.alias("taken")).where("taken > 0")
-             .select(F.col("id").alias(id_column), F.col("name").alias("source"), "size", "taken"))
-    share = F.col("taken") / F.col("size")
-    chance = F.pmod(F.xxhash64(id_column, "source", "size", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    times = (mixed.withColumn("times", F.floor(share + chance).cast("int"))
-             .groupBy(F.col(id_column).alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"))
-             .agg(F.max("times").alias("__times")).where("__times > 0"))
-    matches = (docs[id_column].eqNullSafe(F.col("__id")) & docs[source_column].eqNullSafe(F.col("__source"))
-               & (count_words(docs[text_column]) == F.col("__size")))
-    return (docs.join(times, matches).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-            .select(docs.columns))
-
-
-def one_two_three(place: int, name: str | None) -> float:
+    placed, sources = plan_mix(docs, weight, work_dir(docs.sparkSession, "mix"), id_column, source_column, text_column)
+    end = F.col("start") + F.col("size")
+
+    def add(taken: Column, block: Column) -> Column:
+        held = F.least(end, (block + 1) * BLOCK_WORDS) - F.greatest(F.col("start"), block * BLOCK_WORDS)
+        return taken + held * _times(_turn(block, seed))
+
+    reached = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.greatest(end, F.col("start") + 1) - 1) / BLOCK_WORDS))
+    chance = F.pmod(F.xxhash64("mark", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    times = F.floor(F.aggregate(reached, F.lit(0).cast("long"), add) / F.col("size") + chance).cast("int")
+    wanted = (placed.where("size > 0").join(sources.where("slots > 0"), "source").select("mark", "text_key", times.alias("times"))
+              .groupBy(F.col("mark").alias("__mark"), F.col("text_key").alias("__key")).agg(F.max("times").alias("__times")).where("__times > 0"))
+    mark, key = _text_marks(id_column, source_column, text_column)
+    return (docs.withColumns({"__docs_mark": mark, "__docs_key": key})
+            .join(wanted, (F.col("__docs_mark") == F.col("__mark")) & (F.col("__docs_key") == F.col("__key")))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns))
+
+
+def one_two_three(place: Column, name: Column) -> Column:
     """Weights 1, 2, 3, repeating in the order of the sources."""
     return place % 3 + 1
 

@@ -210,8 +210,19 @@ def test_shards_hold_the_words_of_their_blocks(spark):
         assert {tuple(r["text"].split()) for r in rows if r["name"] == name} <= blocks
 
 
-def test_targets_stop_at_three_times_a_source():
-    assert mixing.fill_targets([100, 100, 1000], [1, 2, 3]) == [300 * 0 + 225.0, 300.0, 675.0]
+def test_targets_stop_at_three_times_a_source(spark):
+    sources = spark.createDataFrame([(100, 1.0), (100, 2.0), (1000, 3.0), (0, 1.0)], "size long, weight double")
+    assert [r["target"] for r in mixing.fill_targets(sources).collect()] == [225.0, 300.0, 675.0, 0.0]
+    assert mixing.fill_targets(sources.limit(0)).count() == 0
+
+
+def test_twenty_thousand_sources_meet_their_targets(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(128)), lambda i: F.concat(F.lit("w"), i)), " ")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.format_string("host%05d", F.col("id") % 20_000).alias("source"))
+    mixed = mixing.mix_sources(docs, mixing.one_two_three)
+    by_source = mixed.groupBy("source", "target", "source_size").agg(F.sum("taken").alias("taken"))
+    got = by_source.agg(F.count("*"), F.max(F.abs(F.col("taken") - F.col("target"))), F.sum("target")).first()
+    assert got[0] == 20_000 and got[1] <= 64 and abs(got[2] / (40_000 * 128) - 1) < 1e-9
 
 
 def test_toxic_sentences_are_found(spark):
