@@ -8,8 +8,8 @@ that loses most of its words with them is rejected.
 
 Copies must not make each other's lines look like furniture.  Equal texts of a
 host therefore count once, and so does a group of near copies.  These are found
-by their word n-grams, not by the lines they share: pages under the same menu
-share most lines too, and each of them counts.
+by signatures of their word n-grams, not by the lines they share: pages under
+the same menu share most lines too, and each of them counts.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.similarity_join import similar_groups
+from farebox.llm.components import connected_components
 from farebox.llm.text_scan import TextChunk, mix, sequence_hashes, text_chunks
 from farebox.session import read_table, work_dir
 
@@ -33,12 +33,16 @@ MAX_REPEATED_PERCENT = 30
 LINE_DOCUMENTS, LINE_SHARE = 50, 0.001
 #: A document is depleted if less than this share of its words remains.
 REMAINING_SHARE = 0.3
+#: A signature has this many bands of eight 8-bit minima, over n-grams of so many words.
+BANDS, NGRAM_WORDS = 16, 4
+#: Texts are near copies if this share of their minima is equal, which estimates the share of common n-grams.
+COPY_SHARE = 0.8
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
 _PROFILE = ("id {kind}, host string, text_key binary, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, lines array<struct<line:long,words:long>>")
+            "n_repeat_words long, lines array<struct<line:long,words:long>>, signature array<long>")
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -100,6 +104,49 @@ def _line_lists(chunk: TextChunk) -> pa.ListArray:
         [pa.array(lines[first].view(np.int64)), pa.array(total)], ["line", "words"]))
 
 
+def signatures(chunk: TextChunk) -> pa.Array:
+    """The signature of each text's word n-grams, a 64-bit integer for each band; null for texts too short to have any.
+
+    N-grams are dealt to bins by hash, and each bin keeps the last bits of its
+    smallest hash.  An empty bin takes the value of the next one that is filled.
+    """
+    bins = BANDS * 8
+    at, hashes = chunk.window_hashes(NGRAM_WORDS)
+    text_of = np.searchsorted(chunk.word_bounds, at, side="right") - 1
+    least = np.full(len(chunk) * bins, np.iinfo(np.uint64).max)
+    np.minimum.at(least, text_of * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes // np.uint64(bins))
+    least = least.reshape(len(chunk), bins)
+    filled = least != np.iinfo(np.uint64).max
+    where = np.where(np.tile(filled, 2), np.arange(2 * bins), 2 * bins)
+    source = np.minimum.accumulate(where[:, ::-1], axis=1)[:, ::-1][:, :bins] % bins
+    minima = np.take_along_axis(least, source, axis=1).astype(np.uint8)
+    return pa.array([row if any_ else None for row, any_ in zip(minima.view(np.int64), filled.any(axis=1), strict=True)],
+                    pa.list_(pa.int64()))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """Groups (``text_key``, ``component``) of the texts whose ``signature`` is nearly that of another.
+
+    Texts with an equal band are compared with one of them, the same for all, so
+    a large group costs a comparison a text and band.  Texts without near copies
+    are left out.
+    """
+    spark = texts.sparkSession
+    path = work_dir(spark, "near-copies")
+    texts.where("signature IS NOT NULL").select("text_key", "signature").dropDuplicates(["text_key"]).write.parquet(f"{path}/signatures")
+    signed = spark.read.parquet(f"{path}/signatures")
+    bands = signed.select("text_key", F.posexplode("signature").alias("at", "band"))
+    centres = bands.groupBy("at", "band").agg(F.min("text_key").alias("b"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    pairs = bands.join(centres, ["at", "band"]).where("text_key <> b").select(F.col("text_key").alias("a"), "b").distinct()
+    apart = F.zip_with("x", "y", lambda x, y: x.bitwiseXOR(y))
+    equal = F.aggregate(apart, F.lit(0), lambda n, bits: n + sum(
+        (F.shiftrightunsigned(bits, 8 * i).bitwiseAND(F.lit(255)) == 0).cast("int") for i in range(8)))
+    links = (pairs.join(signed.select(F.col("text_key").alias("a"), F.col("signature").alias("x")), "a")
+             .join(signed.select(F.col("text_key").alias("b"), F.col("signature").alias("y")), "b")
+             .where(equal >= COPY_SHARE * BANDS * 8).select("a", "b"))
+    return connected_components(links).withColumnRenamed("node", "text_key")
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text = batch.column(3)
@@ -107,8 +154,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             figures = text_figures(chunk)
             held = [batch.column(i).slice(chunk.first_row, len(chunk)) for i in range(3)]
             yield pa.RecordBatch.from_arrays(
-                [*held, *(pa.array(v.astype(np.int64)) for v in figures.values()), _line_lists(lower)],
-                ["id", "host", "text_key", *figures, "lines"])
+                [*held, *(pa.array(v.astype(np.int64)) for v in figures.values()), _line_lists(lower),
+                 signatures(lower)], ["id", "host", "text_key", *figures, "lines", "signature"])
 
 
 def _text_key(text: str):
@@ -142,9 +189,9 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str
     held = spark.read.parquet(f"{path}/frequent-lines")
 
     # Only lines that are frequent with every copy counted can be so without, so only their texts are compared.
-    compared = rows.join(held.select("text_key").distinct(), "text_key", "left_semi").select(F.col("text_key").alias("text_id"), "text")
-    groups = similar_groups(compared, "text_id").select("text_key", "component_id").distinct()
-    furniture = (held.join(groups, "text_key").groupBy("host", "line").agg(F.count_distinct("component_id").alias("count"))
+    groups = near_copies(profiles.join(held.select("text_key").distinct(), "text_key", "left_semi"))
+    furniture = (held.join(groups, "text_key", "left").groupBy("host", "line")
+                 .agg(F.count_distinct(F.coalesce("component", "text_key")).alias("count"))
                  .join(limits, "host").where("count > most").select("host", "line"))
     removed = (held.join(furniture, ["host", "line"]).groupBy("host", "text_key")
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))
@@ -153,7 +200,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", host_column: str
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     removed_words = F.coalesce("removed_words", F.lit(0))
     remaining = F.col("n_words") - removed_words
-    return (profiles.drop("lines").withColumn("host", F.coalesce("host", F.lit("")))
+    return (profiles.drop("lines", "signature").withColumn("host", F.coalesce("host", F.lit("")))
             .join(removed, ["host", "text_key"], "left")
             .select(F.col("id").alias(id_column), "host", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", base_failed.alias("base_failed"), removed_words.alias("removed_words"),

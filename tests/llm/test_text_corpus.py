@@ -288,6 +288,27 @@ def test_pages_that_are_mostly_menu_are_rejected(spark):
     assert {(r["base_failed"], r["removed_words"], r["kept"]) for r in got} == {(False, 30, False)}
 
 
+def test_signatures_estimate_common_ngrams():
+    base = words(60, 400)
+    texts = [" ".join(t) for t in (base, base + words(61, 20), base[:200] + words(62, 200), base[:3], [])]
+    chunk = next(text_chunks(pa.array(texts), lower=True))
+    first, near, half, short, empty = quality_rules.signatures(chunk).to_pylist()
+    equal = [np.mean(np.array(first).view(np.uint8) == np.array(other).view(np.uint8)) for other in (near, half)]
+    assert abs(equal[0] - 397 / 417) < 0.1 and abs(equal[1] - 197 / 597) < 0.15 and short is empty is None
+
+
+def test_near_copies_of_many_pages(spark):
+    menu = " ".join(words(70, 60))
+    rows = [(100 * page + k, f"{menu} {' '.join(words(71 + page, 60))} {' '.join(words(9_000 + 100 * page + k, 2))}") for page in range(5) for k in range(40)]
+    texts = [t for _, t in rows]
+    signed = quality_rules.signatures(next(text_chunks(pa.array(texts), lower=True))).to_pylist()
+    table = spark.createDataFrame([(str(i).encode(), s) for (i, _), s in zip(rows, signed, strict=True)], "text_key binary, signature array<long>")
+    got = {}
+    for r in quality_rules.near_copies(table).collect():
+        got.setdefault(bytes(r["component"]), set()).add(int(bytes(r["text_key"])))
+    assert sorted(map(min, got.values())) == [0, 100, 200, 300, 400] and sum(map(len, got.values())) == 200
+
+
 def test_pipeline_drops_copies_with_added_words(spark):
     base = words(50, 400)
     docs = documents(spark, [(1, " ".join(base), "s"), (2, " ".join(base + words(51, 72)), "s"), (3, " ".join(base + words(52, 90)), "s"),
