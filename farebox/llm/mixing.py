@@ -26,6 +26,8 @@ BLOCK_WORDS, SHARD_SLOTS, MOST_REPEATS = 128, 1024, 3
 #: Least number of texts in a stretch of a source; stretches are packed side by side.
 STRETCH_ROWS = 1_000
 PERMUTATION_ROUNDS = 16
+#: Shards are written once and read often, so they are packed tightly.
+SHARD_STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 #: A word with the white space behind it.
 _WORD = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"
 
@@ -108,7 +110,7 @@ def place_texts(rows: DataFrame, sources: DataFrame) -> DataFrame:
     named = sources.select("source", F.col("name").alias("named"), "stretches")
     dealt = (rows.join(named, F.col("name").eqNullSafe(F.col("named")))
              .withColumn("stretch", F.pmod(F.xxhash64("id", "size"), F.col("stretches"))).drop("name", "named", "stretches"))
-    own = Window.partitionBy("source", "stretch").orderBy("id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("source", "stretch").orderBy("id", "size", "mark").rowsBetween(Window.unboundedPreceding, -1)
     ahead = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (dealt.groupBy("source", "stretch").agg(F.sum("size").alias("held"))
                .select("source", "stretch", F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("before")))
@@ -127,9 +129,8 @@ def _times(turn: Column) -> Column:
 
 
 def _text_marks(id_column: str, source_column: str, text_column: str) -> list[Column]:
-    """Two hashes that together tell texts apart, except for repeated rows."""
-    return [F.xxhash64(id_column, source_column, text_column).alias("mark"),
-            F.xxhash64(text_column, source_column, id_column).alias("text_key")]
+    """Two hashes that together tell texts apart, except for repeated rows: of the whole row, and of its id."""
+    return [F.xxhash64(id_column, source_column, text_column).alias("mark"), F.xxhash64(id_column).alias("id_key")]
 
 
 def plan_mix(docs: DataFrame, weight: Weight, path: str, id_column: str, source_column: str,
@@ -137,7 +138,7 @@ def plan_mix(docs: DataFrame, weight: Weight, path: str, id_column: str, source_
     """Where every text lies in its source (see :func:`place_texts`), and the sources (see :func:`plan_sources`)."""
     spark = docs.sparkSession
     docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("name"), count_words(F.col(text_column)).alias("size"),
-                *_text_marks(id_column, source_column, text_column)).write.parquet(f"{path}/sizes")
+                _text_marks(id_column, source_column, text_column)[0]).write.parquet(f"{path}/sizes")
     rows = spark.read.parquet(f"{path}/sizes")
     sources = plan_sources(rows, weight, path)
     place_texts(rows, sources).write.parquet(f"{path}/placed")
@@ -148,30 +149,29 @@ def write_shards(docs: DataFrame, placed: DataFrame, sources: DataFrame, seed: i
                  text_column: str) -> None:
     """Cut the texts into blocks and write these to their slots.
 
-    A row is a slot: ``shard``, ``position`` in it, ``source`` (its place),
-    ``name``, ``text`` and ``parts``, which has the ``start`` and ``words`` of
-    each text in the block.  A shard lies in one file, in order.  Texts keep
+    A row is a slot: ``shard``, ``position`` in it, ``source`` (its place in code
+    point order), ``text`` and ``parts``, which has the ``start`` and ``words``
+    of each text in the block.  A shard lies in one file, in order.  Texts keep
     their white space; a line break parts two texts.
     """
     total = sources.agg(F.sum("slots")).first()[0] or 1
     wanted = (placed.where("size > 0").join(sources.where("slots > 0"), "source")
-              .select("mark", "text_key", "source", "name", "start", "blocks", "slots", "first"))
+              .select("mark", F.xxhash64("id").alias("id_key"), "source", "start", "blocks", "slots", "first"))
     texts = (docs.select(*_text_marks(id_column, source_column, text_column), F.col(text_column).alias("text"))
-             .dropDuplicates(["mark", "text_key"]))
+             .dropDuplicates(["mark", "id_key"]))
     block = F.floor(F.col("start") / BLOCK_WORDS) + F.col("at")
     slot = permute(F.col("first") + F.col("turn") + F.col("again") * F.col("blocks"), F.lit(total), F.lit(seed))
-    pieces = (texts.join(wanted, ["mark", "text_key"])
-              .select("source", "name", "start", "blocks", "slots", "first", F.posexplode(cut_text(F.col("text"), F.col("start"))).alias("at", "piece"))
+    pieces = (texts.join(wanted, ["mark", "id_key"])
+              .select("source", "start", "blocks", "slots", "first", F.posexplode(cut_text(F.col("text"), F.col("start"))).alias("at", "piece"))
               .withColumn("turn", _turn(block, seed)).where("turn < slots")
               .withColumn("again", F.explode(F.sequence(F.lit(0), F.greatest(_times(F.col("turn")), F.lit(1)) - 1)))
-              .withColumn("slot", slot)
-              .select(F.floor(F.col("slot") / SHARD_SLOTS).alias("shard"), (F.col("slot") % SHARD_SLOTS).cast("int").alias("position"),
-                      "source", "name", "start", "piece"))
-    (pieces.repartition("shard").withColumn("words", count_words(F.col("piece"))).groupBy("shard", "position", "source", "name")
-     .agg(F.array_sort(F.collect_list(F.struct("start", "words", "piece"))).alias("all"))
-     .select("shard", "position", "source", "name", F.array_join("all.piece", "\n").alias("text"),
+              .select(slot.alias("slot"), "source", "start", "piece"))
+    shard = F.floor(F.col("slot") / SHARD_SLOTS)
+    (pieces.repartition(shard).select(shard.alias("shard"), "slot", "source", F.struct("start", count_words(F.col("piece")).alias("words"), "piece").alias("part"))
+     .groupBy("shard", "slot", "source").agg(F.array_sort(F.collect_list("part")).alias("all"))
+     .select("shard", (F.col("slot") % SHARD_SLOTS).cast("int").alias("position"), "source", F.array_join("all.piece", "\n").alias("text"),
              F.arrays_zip(F.col("all.start").alias("start"), F.col("all.words").alias("words")).alias("parts"))
-     .sortWithinPartitions("shard", "position").write.option("compression", "zstd").parquet(path))
+     .sortWithinPartitions("shard", "position").write.options(**SHARD_STORAGE).parquet(path))
 
 
 def mix_sources(docs: DataFrame, weight: Weight, seed: int = 0, id_column: str = "doc_id",
@@ -221,8 +221,9 @@ def repeat_to_targets(docs: DataFrame, weight: Weight, seed: int = 0, id_column:
     reached = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.greatest(end, F.col("start") + 1) - 1) / BLOCK_WORDS))
     chance = F.pmod(F.xxhash64("mark", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     times = F.floor(F.aggregate(reached, F.lit(0).cast("long"), add) / F.col("size") + chance).cast("int")
-    wanted = (placed.where("size > 0").join(sources.where("slots > 0"), "source").select("mark", "text_key", times.alias("times"))
-              .groupBy(F.col("mark").alias("__mark"), F.col("text_key").alias("__key")).agg(F.max("times").alias("__times")).where("__times > 0"))
+    wanted = (placed.where("size > 0").join(sources.where("slots > 0"), "source")
+              .select("mark", F.xxhash64("id").alias("id_key"), times.alias("times"))
+              .groupBy(F.col("mark").alias("__mark"), F.col("id_key").alias("__key")).agg(F.max("times").alias("__times")).where("__times > 0"))
     mark, key = _text_marks(id_column, source_column, text_column)
     return (docs.withColumns({"__docs_mark": mark, "__docs_key": key})
             .join(wanted, (F.col("__docs_mark") == F.col("__mark")) & (F.col("__docs_key") == F.col("__key")))

@@ -203,11 +203,11 @@ def test_shards_hold_the_words_of_their_blocks(spark):
     rows = spark.read.parquet(path).collect()
     assert len({(r["shard"], r["position"]) for r in rows}) == len(rows)
     assert sum(len(r["text"].split()) for r in rows) == sum(r["taken"] for r in taken) > 0
-    for name in ("s0", "s1"):
+    for place, name in enumerate(("s0", "s1")):
         own = sorted((i, t) for i, t in [*texts.items(), (0, texts[0])] if f"s{i % 2}" == name)
         packed = [w for _, t in own for w in t.split()]
         blocks = {tuple(packed[k:k + 128]) for k in range(0, len(packed), 128)}
-        assert {tuple(r["text"].split()) for r in rows if r["name"] == name} <= blocks
+        assert {tuple(r["text"].split()) for r in rows if r["source"] == place} <= blocks
 
 
 def test_targets_stop_at_three_times_a_source(spark):
