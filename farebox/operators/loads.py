@@ -59,17 +59,38 @@ def on_days(target: DataFrame, ranges: Sequence[tuple], columns: Sequence[str])
     return target
 
 
-def earliest_source_rows(df: DataFrame, key: str, source_col: str) -> DataFrame:
+def late_copies(df: DataFrame, key: str, source_col: str) -> DataFrame:
+    """Keys that several sources hold (``_key``), each with the smallest of those sources (``_first``).
+
+    Only keys and the numbers of their sources are shuffled.  The distinct
+    sources, such as file names, pass through the Spark driver to be numbered
+    in order, since numbers are aggregated by hash and texts only after a sort.
+    """
+    kind = df.schema[source_col].dataType.simpleString()
+    sources = df.select(source_col).where(F.col(source_col).isNotNull()).distinct().sort(source_col).collect()
+    numbered = df.sparkSession.range(1).select(
+        F.posexplode(F.lit([s[0] for s in sources]).cast(f"array<{kind}>")).alias("_number", source_col))
+    held = (df.select(F.col(key).alias("_key"), source_col).join(numbered, source_col)
+            .groupBy("_key").agg(F.min("_number").alias("_number"), F.max("_number").alias("_last"))
+            .where("_number < _last"))
+    return held.join(numbered, "_number").select("_key", F.col(source_col).alias("_first"))
+
+
+def earliest_source_rows(df: DataFrame, key: str, source_col: str, late: DataFrame | None = None) -> DataFrame:
     """Rows whose ``source_col`` is the smallest among rows sharing ``key``.
 
     Loading sources one at a time in ``source_col`` order with an insert-only
     merge keeps exactly these rows: every copy inside the earliest source,
-    nothing from later ones.  The minimum per key is aggregated map-side, then
-    a left semi join keeps the matching rows; a hot key is split by adaptive
-    skew-join handling rather than gathered in one task.
+    nothing from later ones.  Rows without key or source are left out.
+
+    ``late`` is the result of :func:`late_copies` for ``df``.  Pass it stored:
+    Spark then knows its size and, while it is small enough to broadcast,
+    leaves the rows of ``df`` where they are.
     """
-    firsts = df.groupBy(key).agg(F.min(source_col).alias(source_col))
-    return df.join(firsts, [key, source_col], "left_semi").select(*df.columns)
+    if late is None:
+        late = late_copies(df, key, source_col)
+    again = (F.col(key) == F.col("_key")) & (F.col(source_col) > F.col("_first"))
+    return df.where(F.col(key).isNotNull() & F.col(source_col).isNotNull()).join(late, again, "left_anti")
 
 
 def upsert_latest(

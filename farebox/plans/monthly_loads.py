@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import fingerprint_binary, fingerprint_hex
-from farebox.operators.loads import day_ranges, earliest_source_rows, insert_new, on_days
+from farebox.operators.loads import day_ranges, earliest_source_rows, insert_new, late_copies, on_days
 from farebox.operators.quality import reconcile_counts
 from farebox.operators.storage import (
     VersionedTable,
@@ -163,13 +163,22 @@ class MonthlyLoader:
         """Load many files at once, as if loaded one by one in file-name order.
 
         A fingerprint is kept only from the earliest file holding it, all its
-        copies there; then the insert-only merge against the target makes a
-        rerun add nothing.
+        copies there, and only if the target lacks it, so a rerun adds nothing.
+        Both are found from the fingerprints alone, as 16 bytes each; the rows
+        themselves stay where they are unless very many are to be left out.
         """
         staged = self.stage(rows)
         self.ensure_tables(staged)
-        first = earliest_source_rows(staged, "unique_row_id", "filename")
-        return self._append_counted(insert_new(self._target(), first, ["unique_row_id"]))
+        short = F.col("unique_row_id") if self.binary else F.unhex("unique_row_id")
+        batch = staged.withColumn("_id", short)
+        if not self._target().isEmpty():
+            unseen = insert_new(self._target().select(short.alias("_id")), batch.select("_id"), ["_id"]).distinct()
+            unseen = self.spark.read.parquet(replace_table(unseen, f"{self.target}_unseen"))
+            if unseen.isEmpty():
+                return 0
+            batch = batch.join(unseen, "_id", "left_semi")
+        late = self.spark.read.parquet(replace_table(late_copies(batch, "_id", "filename"), f"{self.target}_late"))
+        return self._append_counted(earliest_source_rows(batch, "_id", "filename", late).select(*staged.columns))
 
 
 SERVICE_SCHEMAS = {"green": GREEN_SCHEMA, "yellow": YELLOW_SCHEMA}

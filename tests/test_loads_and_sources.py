@@ -14,6 +14,7 @@ from farebox.sources.api import read_pages
 from farebox.sources.files import read_seed_csv, read_typed_csv
 from farebox.sources.jdbc import load_and_verify
 from tests import rows as R
+from tests.test_plans import plan_of
 
 T = dt.datetime(2019, 12, 31, 23, 0, 0)
 
@@ -59,6 +60,20 @@ def test_backfill_equals_serial_loads(spark):
     assert sorted(map(tuple, bulk.read().collect())) == sorted(map(tuple, serial.read().collect()))
 
 
+def test_backfill_shuffles_fingerprints_not_rows(spark, monkeypatch):
+    frames = [_month(spark, "yellow_tripdata_2019-01.csv", [("1", 0, "1", "1"), ("2", 5, "3", "4")]),
+              _month(spark, "yellow_tripdata_2019-02.csv", [("1", 0, "1", "1"), ("6", 9, "9", "9")]),
+              _month(spark, "yellow_tripdata_2019-03.csv", [("2", 5, "3", "4"), ("7", 1, "2", "2")])]
+    loader = monthly_loads.MonthlyLoader(spark, tempfile.mkdtemp(prefix="farebox-backfill-"), "yellow")
+    append, plans = loader._append_counted, []
+    monkeypatch.setattr(loader, "_append_counted", lambda rows: plans.append(plan_of(rows)) or append(rows))
+    two = frames[0].unionByName(frames[1])
+    assert loader.backfill(two) == 3
+    assert loader.backfill(two) == 0
+    assert loader.backfill(two.unionByName(frames[2])) == 1
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_pending_files_and_manifest(spark):
     listing = spark.createDataFrame(
         [("fhv_tripdata_2019-01.csv.gz", "u1", "fhv"), ("fhv_tripdata_2019-02.csv.gz", "u2", "fhv"),
