@@ -27,6 +27,9 @@ from farebox.sources.files import CORRUPT, NO_NULL_TEXT
 LEDGER = ("load_number long, service string, filename string, folder string, rows_read long, rows_inserted long, "
           "rows_skipped long, lines_quarantined long, loaded_at timestamp")
 
+#: Size of the row groups of a parsed file.
+ROW_GROUP_BYTES = 16 << 20
+
 
 class DeliveredTrips:
     """The trip table of one service under ``root``; one writer at a time is assumed."""
@@ -62,26 +65,37 @@ class DeliveredTrips:
         return (self.spark.read.parquet(*paths).where(F.col(CORRUPT).isNotNull())
                 .select(F.col(CORRUPT).alias("raw_line"), "filename"))
 
-    def _parse(self, csv_path: str, filename: str, path: str) -> DataFrame:
-        """The file's lines in the table's shape; those that don't parse keep their raw text."""
+    def parse(self, csv_path: str, filename: str) -> str:
+        """Store the file's lines in the table's shape and return their folder; those that don't parse keep their raw text.
+
+        This needs no earlier load, so several files may be parsed at once.
+        """
+        folder = uuid.uuid4().hex
         lines = (self.spark.read.schema(f"{SERVICE_SCHEMAS[self.service]}, {CORRUPT} string").option("header", "true")
                  .option("nullValue", NO_NULL_TEXT).option("mode", "PERMISSIVE")
                  .option("columnNameOfCorruptRecord", CORRUPT).csv(csv_path))
-        lines.select(fingerprint_hex(*fingerprint_fields(self.service)).alias("unique_row_id"),
-                     F.lit(filename).alias("filename"), *self.columns, CORRUPT).write.parquet(path)
-        return self.spark.read.parquet(path)
+        # A gzip file becomes a single Parquet file, which later tasks share by its row groups.
+        (lines.select(fingerprint_hex(*fingerprint_fields(self.service)).alias("unique_row_id"),
+                      F.lit(filename).alias("filename"), *self.columns, CORRUPT)
+         .write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{self.root}/loads/{folder}/parsed"))
+        return folder
 
     def load(self, csv_path: str, filename: str) -> int:
         """Load one delivered CSV file (plain or gzip); returns the number of rows inserted.
 
         A row is inserted if no row stored before this load has its
         fingerprint, so copies inside the file all are and a second load of the
-        file inserts nothing.  The table is read only on the days of the file's
-        pickups.
+        file inserts nothing.
+        """
+        return self.insert(self.parse(csv_path, filename), filename)
+
+    def insert(self, folder: str, filename: str) -> int:
+        """The second half of a load: insert the new rows of a parsed file.
+
+        The table is read only on the days of the file's pickups.
         """
-        folder = uuid.uuid4().hex
         path = f"{self.root}/loads/{folder}"
-        parsed = self._parse(csv_path, filename, f"{path}/parsed")
+        parsed = self.spark.read.parquet(f"{path}/parsed")
         rows = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
         new = rows
         if any(inserted for _, _, inserted in self.loads):
@@ -104,17 +118,24 @@ def load_deliveries(spark: SparkSession, folders: Mapping[str, str], root: str)
 
     ``folders`` maps a service to the folder of its files, ``*.csv`` or
     ``*.csv.gz``.  The tables of the services don't depend on each other, so
-    they are fed side by side.  A later run goes on with the files that came
-    since, or that a broken run did not get to.
+    they are fed side by side.  A gzip file is read by a single task; files are
+    therefore parsed side by side too, as many as there are cores, and only
+    their rows are inserted one file after the other.  A later run goes on with
+    the files that came since, or that a broken run did not get to.
     """
 
     def feed(service: str) -> None:
         trips = DeliveredTrips(spark, root, service)
         done = {filename for filename, _, _ in trips.loads}
-        for file in sorted(list_dir(spark, folders[service])):
-            name = file.removesuffix(".gz")
-            if name.endswith(".csv") and name not in done:
-                trips.load(f"{folders[service]}/{file}", name)
+        files = {file: file.removesuffix(".gz") for file in sorted(list_dir(spark, folders[service]))}
+        due = {file: name for file, name in files.items() if name.endswith(".csv") and name not in done}
+        parsers = ThreadPoolExecutor(max(2, spark.sparkContext.defaultParallelism))
+        try:
+            parsed = parsers.map(lambda file: trips.parse(f"{folders[service]}/{file}", due[file]), due)
+            for name, folder in zip(due.values(), parsed, strict=True):
+                trips.insert(folder, name)
+        finally:
+            parsers.shutdown(cancel_futures=True)
 
     with ThreadPoolExecutor(len(folders)) as pool:
         list(pool.map(feed, folders))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import threading
 
 import pytest
 
@@ -59,6 +60,18 @@ def test_a_load_that_dies_before_its_log_entry_leaves_nothing(spark, tmp_path, m
     assert DeliveredTrips(spark, root, "green").read().count() == 4
 
 
+def test_files_are_parsed_side_by_side(spark, tmp_path, monkeypatch):
+    folders, root = deliver(spark, tmp_path)
+    both, parse = threading.Barrier(2, timeout=60), DeliveredTrips.parse
+
+    def parse_together(*args):
+        both.wait()
+        return parse(*args)
+
+    monkeypatch.setattr(DeliveredTrips, "parse", parse_together)
+    assert {tuple(r) for r in load_deliveries(spark, folders, root).collect()} == LOADED
+
+
 def test_only_the_days_of_a_batch_are_read(spark, tmp_path):
     start = dt.datetime(2019, 12, 30, 12)
     stored = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(-400, 400)], "at timestamp_ntz")
