@@ -8,11 +8,14 @@ the ids of pieces it has met and asks the tokenizers library only for new ones.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import regex
 
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in a vocabulary file.
 
@@ -27,11 +30,28 @@ def byte_symbols() -> list[str]:
 #: How byte-level tokenizers cut a text into pieces.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of ASCII characters only, in the faster module.
+ASCII_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 #: Pieces that a worker remembers before it starts afresh, and the longest ones kept.
 CACHE_PIECES, CACHE_PIECE_CHARS = 500_000, 64
 
 
+class KnownPieces(dict):
+    """Ids of pieces; those of a new one come from ``learn`` and are kept unless it is very long."""
+
+    def __init__(self, known: dict[str, bytes], learn: Callable[[str], bytes]):
+        super().__init__(known)
+        self.learn = learn
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.learn(piece)
+        if len(piece) <= CACHE_PIECE_CHARS:
+            self[piece] = ids
+        return ids
+
+
 class PieceTokenizer:
     """Ids of whole texts, equal to the library's ``encode(text, add_special_tokens=False)``."""
 
@@ -53,33 +73,25 @@ class PieceTokenizer:
         self.at_added = regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")") if self.added else None
         self.letters = dict(enumerate(byte_symbols()))
-        self.known: dict[str, bytes] = dict(self.added)
+        self.known = KnownPieces(self.added, self._learn)
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces, from the library's model."""
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        return {p: np.array([t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))], "<u4").tobytes()
-                for p in pieces}
+    def _learn(self, piece: str) -> bytes:
+        """Ids of a new piece, from the library's model."""
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-        cut = []
+        if len(self.known) > CACHE_PIECES:
+            self.known = KnownPieces(self.added, self._learn)
+        ids_of, encoded = self.known.__getitem__, []
         for text in texts:
+            cut = (ASCII_PIECES if text.isascii() else PIECES).findall
             parts = self.at_added.split(text) if self.at_added else [text]
-            cut.append([p for part in parts for p in ([part] if part in self.added else PIECES.findall(part))])
-        if len(self.known) > CACHE_PIECES:
-            self.known = dict(self.added)
-        known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        if new:
-            known.update(self._learn(new))
-        ids = [b"".join([known[p] for p in pieces]) for pieces in cut]
-        for p in new:
-            if len(p) > CACHE_PIECE_CHARS:
-                del known[p]
-        return ids
+            encoded.append(b"".join([b"".join(map(ids_of, [part] if part in self.added else cut(part))) for part in parts]))
+        return encoded
 
 
 @lru_cache(maxsize=2)

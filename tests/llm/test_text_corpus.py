@@ -30,6 +30,7 @@ from farebox.llm import (
     vector_search,
 )
 from farebox.llm.text_scan import text_chunks
+from farebox.llm.tokenizing import load_tokenizer
 from farebox.session import work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -68,6 +69,15 @@ def test_packing_round_trip(bits):
     assert len(file.document(0)) == 0 and (file.document(2) == ids[4_000:]).all()
 
 
+def test_piece_by_piece_ids_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["".join(map(chr, range(128))) * 2, "it's  we'll \x1c\x1f 12a\n\n b ", "", "x" * 200, "a<|endoftext|> é\u00a0 b"]
+    want = [np.array(tokenizer("byte_bpe_50k.json").encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder = load_tokenizer(path)
+    assert encoder.encode(texts) == encoder.encode(texts) == want
+    assert "x" * 200 not in encoder.known and "it" in encoder.known
+
+
 def test_packed_documents_are_in_order(spark, odd):
     path = work_dir(spark, "test-packing")
     packing.write_packed(odd, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, ids_per_file=50)
